@@ -15,6 +15,9 @@ from tabfit.session import checkpoint_root
 # Dictionaries up to this many entries are broadcast when applied to rows;
 # larger ones are joined with a shuffle (where AQE splits hot keys).
 BROADCAST_DICTIONARY_ROWS = 1_000_000
+# Dictionaries up to this many entries are numbered by one window task;
+# larger ones with the distributed range sort of ``ordered_positions``.
+SMALL_DICTIONARY_ROWS = 100_000
 
 
 def assemble_features(
@@ -69,6 +72,7 @@ def frequency_index(
     text: Column | None = None,
     rows: str = "rows",
     out: str = "label_index",
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Label dictionary: each distinct non-null value mapped to 0.0, 1.0, ...
 
@@ -76,7 +80,9 @@ def frequency_index(
     text (``text``, by default the value cast to string), ascending by code
     point, so '10.5' precedes '9.5'. Returns ``(col, rows, out)``. Counting
     is a partial-then-final aggregate, so a value holding most of the rows
-    costs no more than any other; numbering is distributed.
+    costs no more than any other. A dictionary of at most ``small_rows``
+    entries (counted first) is numbered in one task; a larger one by a
+    distributed range sort.
     """
     key_text = as_column(text) if text is not None else F.col(col).cast("string")
     counts = (
@@ -85,7 +91,13 @@ def frequency_index(
         .agg(F.count(F.lit(1)).alias(rows))
         .withColumn("_text", key_text)
     )
-    numbered = ordered_positions(counts, [F.desc(rows), F.asc("_text")], "_pos")
+    order = [F.desc(rows), F.asc("_text")]
+    limit = SMALL_DICTIONARY_ROWS if small_rows is None else small_rows
+    if counts.count() <= limit:
+        # A checked-small dictionary is numbered in one task.
+        numbered = counts.withColumn("_pos", F.row_number().over(Window.orderBy(*order)) - 1)
+    else:
+        numbered = ordered_positions(counts, order, "_pos")
     return numbered.select(col, rows, F.col("_pos").cast("double").alias(out))
 
 

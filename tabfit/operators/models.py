@@ -21,6 +21,10 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,41 @@ from tabfit.session import spread
 SEED = 5043
 
 
+@contextmanager
+def training_frame(train: DataFrame, features: str, label: str | None) -> Iterator[DataFrame]:
+    """The training rows reduced to features (and label), kept for the fit's passes.
+
+    Iterative fits read their input many times (statistics, splits, one pass
+    per iteration or tree level). Keeping just the two columns they use,
+    spread over the cluster's cores and spilled to disk when memory is
+    short, means each pass reads compact cached blocks instead of
+    recomputing the scan, cleaning and feature assembly. Released after
+    the fit.
+    """
+    cols = [features] if label is None else [features, label]
+    kept = spread(train.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _fit(estimator, train: DataFrame, features: str, label: str | None):
+    with training_frame(train, features, label) as kept:
+        return estimator.fit(kept)
+
+
+def with_class_count(df: DataFrame, label: str, classes: int) -> DataFrame:
+    """Declare the number of classes of a label column (values 0 .. classes-1).
+
+    Classifiers then size their outputs for every class, even one missing
+    from the training rows, and skip a pass that would find the largest
+    label.
+    """
+    meta = {"ml_attr": {"type": "nominal", "num_vals": int(classes), "name": label}}
+    return df.withColumn(label, F.col(label).alias(label, metadata=meta))
+
+
 def fit_logistic(
     train: DataFrame,
     features: str = "features",
@@ -53,7 +92,7 @@ def fit_logistic(
         family=family,
         **params,
     )
-    return lr.fit(spread(train))
+    return _fit(lr, train, features, label)
 
 
 def fit_forest(
@@ -74,7 +113,7 @@ def fit_forest(
         maxDepth=max_depth,
         **params,
     )
-    return rf.fit(spread(train))
+    return _fit(rf, train, features, label)
 
 
 def fit_linear(
@@ -95,7 +134,7 @@ def fit_linear(
         elasticNetParam=elastic_net,
         **params,
     )
-    return lin.fit(spread(train))
+    return _fit(lin, train, features, label)
 
 
 def fit_kmeans(
@@ -108,7 +147,7 @@ def fit_kmeans(
 ) -> KMeansModel:
     """Euclidean k-means (k-means|| initialisation)."""
     km = KMeans(featuresCol=features, k=k, maxIter=max_iter, seed=seed, **params)
-    return km.fit(spread(df))
+    return _fit(km, df, features, None)
 
 
 def score_rows(model, df: DataFrame) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from tabfit.functions import all_present
 from tabfit.operators.cleaning import binarize_label, cast_double, drop_marker_rows, parse_records
 from tabfit.operators.models import fit_forest, fit_logistic
-from tabfit.plans.workflows import binary_report, fit_and_score, keyed_sides, one_row, quality_report
+from tabfit.plans.workflows import (
+    binary_report,
+    classifier_report,
+    fit_and_score,
+    keyed_sides,
+    one_row,
+)
 from tabfit.sources import read_table
 from tabfit.plans._sql import decimal_number, present
 
@@ -77,10 +83,11 @@ def malignancy_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed, rejected = parse_intake_lines(lines)
     log.info("biopsy intake: %d lines rejected", rejected.count())
     records = binarize_label(parsed, "class", MALIGNANT)
-    sides = keyed_sides(records, F.lit(True), "line_id", 0.7, SEED)
     lines_in = lines.count()
-    _, scored = fit_and_score(sides, SCORES, fit_logistic)
-    r = binary_report(scored)
+    cols = ["line_id", "label"] + SCORES
+    with keyed_sides(records, F.lit(True), "line_id", 0.7, SEED, columns=cols) as sides:
+        _, scored = fit_and_score(sides, SCORES, fit_logistic)
+        r = binary_report(scored)
     return one_row(
         spark,
         [lines_in, sides.rows_kept, sides.train_rows, sides.test_rows,
@@ -97,13 +104,13 @@ def malignancy_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     df = cast_double(raw.withColumn("_marker", marker), ["bare_nuclei"])
     df = binarize_label(df, "class", MALIGNANT)
     kept = ~F.col("_marker") & all_present(df, SCORES)
-    sides = keyed_sides(df, kept, "sample_id", 0.7, SEED, drop=["_marker"])
-    _, scored = fit_and_score(sides, SCORES, fit_forest)
-    f1, _ = quality_report(scored)
-    area = binary_report(scored).roc_auc
+    cols = ["sample_id", "label"] + SCORES
+    with keyed_sides(df, kept, "sample_id", 0.7, SEED, columns=cols) as sides:
+        _, scored = fit_and_score(sides, SCORES, fit_forest)
+        f1, _, report = classifier_report(scored)
     return one_row(
         spark,
-        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, area],
+        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, report.roc_auc],
         "rows_in bigint, rows_kept bigint, train_rows bigint, test_rows bigint, "
         "weighted_f1 double, roc_auc double",
     )

@@ -7,6 +7,7 @@ space instead of the hyphen make distinct classes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
 from tabfit.operators.features import frequency_index, index_column
@@ -36,14 +37,16 @@ def species_sides(spark: SparkSession, base_dir: str) -> tuple[Sides, int]:
     kept = raw.filter(all_present(raw, MEASUREMENTS + ["species"]))
     dictionary = frequency_index(kept, "species")
     labelled, classes = index_column(kept, dictionary, "species")
-    return keyed_sides(labelled, all_present(labelled), KEY, 0.7, SEED), classes
+    cols = [KEY, "label"] + MEASUREMENTS
+    return keyed_sides(labelled, F.lit(True), KEY, 0.7, SEED, columns=cols), classes
 
 
 def species_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multiclass random forest on the four measurements; hold-out weighted F1."""
     sides, classes = species_sides(spark, base_dir)
-    _, scored = fit_and_score(sides, MEASUREMENTS, fit_forest)
-    f1, acc = quality_report(scored)
+    with sides:
+        _, scored = fit_and_score(sides, MEASUREMENTS, fit_forest, classes=classes)
+        f1, acc = quality_report(scored)
     return one_row(
         spark,
         [sides.rows_kept, classes, sides.train_rows, sides.test_rows, f1, acc],
@@ -55,10 +58,12 @@ def species_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 def species_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multinomial elastic-net logistic regression; hold-out weighted F1."""
     sides, classes = species_sides(spark, base_dir)
-    model, scored = fit_and_score(
-        sides, MEASUREMENTS, lambda train: fit_logistic(train, family="multinomial")
-    )
-    f1, acc = quality_report(scored)
+    with sides:
+        model, scored = fit_and_score(
+            sides, MEASUREMENTS, lambda train: fit_logistic(train, family="multinomial"),
+            classes=classes,
+        )
+        f1, acc = quality_report(scored)
     return one_row(
         spark,
         [classes, sides.train_rows, sides.test_rows, f1, acc, nonzero_coefficients(model)],

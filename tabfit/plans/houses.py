@@ -7,7 +7,6 @@ decimal, many ties, rare nulls and a few extreme outliers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
 from tabfit.operators.features import assemble_features, frequency_index, index_column
@@ -21,6 +20,7 @@ from tabfit.operators.models import (
 )
 from tabfit.operators.profiling import describe_columns, first_rows
 from tabfit.plans.workflows import Sides, keyed_sides, log_coefficients, one_row
+from tabfit.session import written
 from tabfit.sources import read_table
 
 
@@ -52,46 +52,58 @@ def price_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequency_index(house_sales(spark, base_dir), TARGET)
 
 
-def price_sides(spark: SparkSession, base_dir: str) -> Sides:
-    """Complete sales (features and price), split 70/30 by sale."""
+def price_sides(spark: SparkSession, base_dir: str, keep: bool = True) -> Sides:
+    """Complete sales (features and price), split 70/30 by sale.
+
+    With ``keep`` a narrow copy of the rows is kept for the job's passes
+    (release it with a ``with`` block).
+    """
     df = house_sales(spark, base_dir)
-    return keyed_sides(df, all_present(df, FEATURES + [TARGET]), KEY, 0.7, SEED)
+    cols = [KEY, TARGET] + FEATURES if keep else None
+    return keyed_sides(df, all_present(df, FEATURES + [TARGET]), KEY, 0.7, SEED, columns=cols)
 
 
-def _fit(spark: SparkSession, base_dir: str):
-    sides = price_sides(spark, base_dir)
+def _fit(sides: Sides):
     train = assemble_features(sides.train, FEATURES)
     model = fit_linear(train, label=TARGET)
     log_coefficients("house price linear", model, FEATURES)
-    return sides, train, model
+    return train, model
 
 
 def price_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training and hold-out RMSE and R squared of the elastic-net price model."""
-    sides, train, model = _fit(spark, base_dir)
-    test = assemble_features(sides.test, FEATURES)
-    train_q = regression_quality(model.transform(train), TARGET).select(F.lit("train").alias("split"), "*")
-    test_q = regression_quality(model.transform(test), TARGET).select(F.lit("test").alias("split"), "*")
-    return train_q.unionByName(test_q)
+    with price_sides(spark, base_dir) as sides:
+        train, model = _fit(sides)
+        test = assemble_features(sides.test, FEATURES)
+        rows = [
+            (side,) + tuple(regression_quality(model.transform(frame), TARGET).first())
+            for side, frame in (("train", train), ("test", test))
+        ]
+    return spark.createDataFrame(rows, "split string, rows bigint, rmse double, r2 double")
 
 
 def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and coefficients of the price model, one term per row."""
-    _, _, model = _fit(spark, base_dir)
+    with price_sides(spark, base_dir) as sides:
+        _, model = _fit(sides)
     return model_coefficients(spark, model, FEATURES)
 
 
 def linear_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regularized training objective at each solver iteration."""
-    _, _, model = _fit(spark, base_dir)
+    with price_sides(spark, base_dir) as sides:
+        _, model = _fit(sides)
     return training_history(spark, model)
 
 
 def price_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Actual price, prediction and residual of each hold-out sale."""
-    sides, _, model = _fit(spark, base_dir)
-    scored = model.transform(assemble_features(sides.test, FEATURES))
-    return residuals(scored, TARGET).select(KEY, TARGET, "prediction", "residual")
+    """Actual price, prediction and residual of each hold-out sale (written to
+    the checkpoint folder before the kept input is released)."""
+    with price_sides(spark, base_dir) as sides:
+        _, model = _fit(sides)
+        scored = model.transform(assemble_features(sides.test, FEATURES))
+        out = residuals(scored, TARGET).select(KEY, TARGET, "prediction", "residual")
+        return written(out)
 
 
 def price_rank_linear(spark: SparkSession, base_dir: str) -> DataFrame:

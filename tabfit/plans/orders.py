@@ -40,9 +40,9 @@ def order_value_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Is an order high-value? Logistic model on its line features, split by order."""
     orders = order_features(read_table(spark, base_dir, "lineitem"))
     kept = all_present(orders, ["total_qty", "max_discount", "revenue"])
-    sides = keyed_sides(orders, kept, KEY, 0.7, SEED)
-    _, scored = fit_and_score(sides, FEATURES, fit_logistic)
-    r = binary_report(scored)
+    with keyed_sides(orders, kept, KEY, 0.7, SEED, columns=[KEY, "label"] + FEATURES) as sides:
+        _, scored = fit_and_score(sides, FEATURES, fit_logistic)
+        r = binary_report(scored)
     return one_row(
         spark,
         [sides.rows_kept, sides.train_rows, sides.test_rows, r.tn, r.fp, r.fn, r.tp,

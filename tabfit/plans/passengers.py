@@ -9,6 +9,7 @@ as raw text. Every job here takes ``(spark, base_dir)``, reads
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tabfit.operators.cleaning import (
     select_columns,
 )
 from tabfit.operators.features import assemble_features, features_array, frequency_index, index_column
-from tabfit.operators.metrics import confusion_counts, regression_quality, roc_auc
+from tabfit.operators.metrics import regression_quality, roc_auc
 from tabfit.operators.models import (
     feature_importances,
     fit_forest,
@@ -31,6 +32,7 @@ from tabfit.operators.models import (
     model_coefficients,
     score_rows,
     total_iterations,
+    with_class_count,
 )
 from tabfit.operators.profiling import missing_profile
 from tabfit.operators.splitting import keyed_split, random_split
@@ -43,6 +45,7 @@ from tabfit.plans.workflows import (
     one_row,
     quality_report,
 )
+from tabfit.session import written
 from tabfit.sources import cache_table, publish_view, read_table
 from tabfit.plans._sql import decimal_number, key_fraction, present
 
@@ -174,6 +177,31 @@ def cached_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per passenger: its most recently recorded version.
+
+    Re-sent copies collapse and later corrections replace earlier values, so
+    models can train on one current row per passenger. The latest row is
+    chosen by a max-by aggregate, computed partially in every partition
+    before the shuffle: a passenger with many copies costs no more than one
+    with a single row, and no group is ever gathered in one place.
+    """
+    df = passengers(spark, base_dir)
+    rest = [c for c in df.columns if c != KEY]
+    latest = df.groupBy(KEY).agg(F.max_by(F.struct(*rest), "recorded_at").alias("_latest"))
+    return latest.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in rest])
+
+
+def survival_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, survivors and survival share per ticket class and sex."""
+    df = passengers(spark, base_dir)
+    return df.groupBy("pclass", "sex").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("label").cast("bigint").alias("survivors"),
+        F.avg(F.col("label").cast("double")).alias("survival_share"),
+    )
+
+
 # ---------------------------------------------------------------- splits and features
 
 
@@ -208,6 +236,9 @@ def label_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- logistic survival
 
+# Columns the survival jobs carry past cleaning: key, output columns, label.
+ROW_COLUMNS = [KEY, "recorded_at", "label"]
+
 
 def _logistic_flags(raw: DataFrame) -> tuple[DataFrame, Column]:
     """Fare converted, a helper marker column, and the logistic job's keep test.
@@ -226,23 +257,28 @@ def logistic_rows(raw: DataFrame) -> DataFrame:
     return df.filter(kept).drop("_marker")
 
 
-def logistic_sides(spark: SparkSession, base_dir: str) -> Sides:
-    """Rows of the logistic job, cleaned and split 70/30 by passenger."""
+def logistic_sides(spark: SparkSession, base_dir: str, keep: bool = True) -> Sides:
+    """Rows of the logistic job, cleaned and split 70/30 by passenger.
+
+    With ``keep`` a narrow copy of the rows is kept for the job's passes
+    (release it with a ``with`` block); without, every pass reads the table.
+    """
     df, kept = _logistic_flags(passengers(spark, base_dir))
-    return keyed_sides(df, kept, KEY, 0.7, SEED, drop=["_marker"])
+    cols = ROW_COLUMNS + LOGISTIC_FEATURES if keep else None
+    return keyed_sides(df, kept, KEY, 0.7, SEED, columns=cols)
 
 
-def _logistic(spark: SparkSession, base_dir: str):
-    sides = logistic_sides(spark, base_dir)
+def _logistic(sides: Sides):
     model, scored = fit_and_score(sides, LOGISTIC_FEATURES, fit_logistic)
     log_coefficients("survival logistic", model, LOGISTIC_FEATURES)
-    return sides, model, scored
+    return model, scored
 
 
 def survival_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic-net logistic survival model: hold-out confusion counts, ratios, ROC area."""
-    sides, _, scored = _logistic(spark, base_dir)
-    r = binary_report(scored)
+    with logistic_sides(spark, base_dir) as sides:
+        _, scored = _logistic(sides)
+        r = binary_report(scored)
     return one_row(
         spark,
         [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows,
@@ -254,23 +290,29 @@ def survival_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and the 13 coefficients of the survival logistic model."""
-    sides = logistic_sides(spark, base_dir)
-    model = fit_logistic(assemble_features(sides.train, LOGISTIC_FEATURES))
+    with logistic_sides(spark, base_dir) as sides:
+        train = with_class_count(assemble_features(sides.train, LOGISTIC_FEATURES), "label", 2)
+        model = fit_logistic(train)
     return model_coefficients(spark, model, LOGISTIC_FEATURES)
 
 
 def logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Margins, survival probability and predicted class of hold-out rows."""
-    _, _, scored = _logistic(spark, base_dir)
+    """Margins, survival probability and predicted class of hold-out rows.
+
+    The scored rows are written to the checkpoint folder before the job's
+    kept copy of the input is released, so reading them re-runs nothing.
+    """
     margin = F.col("raw")[1]
-    return scored.select(
-        KEY, "recorded_at", "label",
-        margin.alias("margin"),
-        F.col("raw")[0].alias("raw_0"),
-        margin.alias("raw_1"),
-        F.col("prob")[1].alias("probability_1"),
-        "prediction",
-    )
+    with logistic_sides(spark, base_dir) as sides:
+        _, scored = _logistic(sides)
+        return written(scored.select(
+            KEY, "recorded_at", "label",
+            margin.alias("margin"),
+            F.col("raw")[0].alias("raw_0"),
+            margin.alias("raw_1"),
+            F.col("prob")[1].alias("probability_1"),
+            "prediction",
+        ))
 
 
 def logistic_indexed_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,18 +321,17 @@ def logistic_indexed_label(spark: SparkSession, base_dir: str) -> DataFrame:
     The original job trained on the raw label but evaluated against its
     frequency index; the two agree only while 0 is the commoner value.
     """
-    sides, _, scored = _logistic(spark, base_dir)
-    kept = sides.train.unionByName(sides.test)
-    dictionary = frequency_index(kept, "label")
-    agrees = dictionary.agg(
-        F.coalesce(F.bool_and(F.col("label_index") == F.col("label")), F.lit(True))
-    ).first()[0]
-    evaluated, _ = index_column(scored, dictionary, "label", out="label_index")
-    counts = confusion_counts(evaluated, "label_index").first()
-    area = roc_auc(evaluated, F.col("raw")[1], "label_index").area
+    with logistic_sides(spark, base_dir) as sides:
+        _, scored = _logistic(sides)
+        dictionary = frequency_index(sides.train.unionByName(sides.test), "label")
+        agrees = dictionary.agg(
+            F.coalesce(F.bool_and(F.col("label_index") == F.col("label")), F.lit(True))
+        ).first()[0]
+        evaluated, _ = index_column(scored, dictionary, "label", out="label_index")
+        r = binary_report(evaluated, "label_index")
     return one_row(
         spark,
-        [bool(agrees), counts["tn"], counts["fp"], counts["fn"], counts["tp"], area],
+        [bool(agrees), r.tn, r.fp, r.fn, r.tp, r.roc_auc],
         "indexed_agrees boolean, tn bigint, fp bigint, fn bigint, tp bigint, roc_auc double",
     )
 
@@ -298,21 +339,35 @@ def logistic_indexed_label(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forests
 
 
-def forest_sides(spark: SparkSession, base_dir: str, weight: float = 0.69) -> Sides:
-    """Complete rows after dropping alive and deck, split by passenger."""
+def _forest_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     df = with_numeric_fare(drop_columns(passengers(spark, base_dir), REDUNDANT_COLUMNS))
-    df = df.withColumn("label", F.col("label").cast("double"))
-    return keyed_sides(df, all_present(df), KEY, weight, SEED)
+    return df.withColumn("label", F.col("label").cast("double"))
+
+
+def forest_sides(
+    spark: SparkSession, base_dir: str, weight: float = 0.69, keep: bool = True
+) -> Sides:
+    """Complete rows after dropping alive and deck, split by passenger.
+
+    ``keep`` as in :func:`logistic_sides`.
+    """
+    df = _forest_frame(spark, base_dir)
+    cols = ROW_COLUMNS + FOREST_FEATURES if keep else None
+    return keyed_sides(df, all_present(df), KEY, weight, SEED, columns=cols)
+
+
+def _forest_quality(sides: Sides, features: list[str]) -> list:
+    _, scored = fit_and_score(sides, features, fit_forest)
+    f1, acc = quality_report(scored)
+    return [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc]
 
 
 def survival_forest_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest on seven features over complete rows; hold-out weighted F1."""
-    sides = forest_sides(spark, base_dir)
-    _, scored = fit_and_score(sides, FOREST_FEATURES, fit_forest)
-    f1, acc = quality_report(scored)
+    with forest_sides(spark, base_dir) as sides:
+        row = _forest_quality(sides, FOREST_FEATURES)
     return one_row(
-        spark,
-        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc],
+        spark, row,
         "rows_in bigint, rows_kept bigint, train_rows bigint, test_rows bigint, "
         "weighted_f1 double, accuracy double",
     )
@@ -320,14 +375,12 @@ def survival_forest_complete(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survival_forest_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest on twelve slots that keeps rows incomplete outside them."""
-    df = with_numeric_fare(drop_columns(passengers(spark, base_dir), REDUNDANT_COLUMNS))
-    df = df.withColumn("label", F.col("label").cast("double"))
-    sides = keyed_sides(df, all_present(df, ALL_ROWS_SLOTS), KEY, 0.69, SEED)
-    _, scored = fit_and_score(sides, ALL_ROWS_SLOTS, fit_forest)
-    f1, acc = quality_report(scored)
+    df = _forest_frame(spark, base_dir)
+    cols = ROW_COLUMNS + ALL_ROWS_SLOTS
+    with keyed_sides(df, all_present(df, ALL_ROWS_SLOTS), KEY, 0.69, SEED, columns=cols) as sides:
+        row = _forest_quality(sides, ALL_ROWS_SLOTS)
     return one_row(
-        spark,
-        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc],
+        spark, row,
         "rows_in bigint, rows_used bigint, train_rows bigint, test_rows bigint, "
         "weighted_f1 double, accuracy double",
     )
@@ -335,63 +388,70 @@ def survival_forest_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forest_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity-decrease importance of each slot of the complete-rows forest."""
-    sides = forest_sides(spark, base_dir)
-    model = fit_forest(assemble_features(sides.train, FOREST_FEATURES))
+    with forest_sides(spark, base_dir) as sides:
+        train = with_class_count(assemble_features(sides.train, FOREST_FEATURES), "label", 2)
+        model = fit_forest(train)
     return feature_importances(spark, model, FOREST_FEATURES)
 
 
 def forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tree votes, class-1 probability and prediction of hold-out rows."""
-    sides = forest_sides(spark, base_dir)
-    _, scored = fit_and_score(sides, FOREST_FEATURES, fit_forest)
-    return scored.select(
-        KEY, "recorded_at", "label",
-        F.col("raw")[0].alias("raw_0"),
-        F.col("raw")[1].alias("raw_1"),
-        F.col("prob")[1].alias("probability_1"),
-        "prediction",
-    )
+    """Tree votes, class-1 probability and prediction of hold-out rows (written
+    to the checkpoint folder, as in :func:`logistic_scores`)."""
+    with forest_sides(spark, base_dir) as sides:
+        _, scored = fit_and_score(sides, FOREST_FEATURES, fit_forest)
+        return written(scored.select(
+            KEY, "recorded_at", "label",
+            F.col("raw")[0].alias("raw_0"),
+            F.col("raw")[1].alias("raw_1"),
+            F.col("prob")[1].alias("probability_1"),
+            "prediction",
+        ))
 
 
 def forest_depth_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted F1 of the complete-rows forest at depth 4 and depth 5, same split."""
-    sides = forest_sides(spark, base_dir)
-    train = assemble_features(sides.train, FOREST_FEATURES).cache()
-    test = assemble_features(sides.test, FOREST_FEATURES)
     rows = []
-    try:
+    with forest_sides(spark, base_dir) as sides:
+        train = with_class_count(assemble_features(sides.train, FOREST_FEATURES), "label", 2)
+        test = assemble_features(sides.test, FOREST_FEATURES)
         for depth in (4, 5):
             model = fit_forest(train, max_depth=depth)
             f1, acc = quality_report(score_rows(model, test))
             rows.append((depth, sides.test_rows, f1, acc))
-    finally:
-        train.unpersist()
     return spark.createDataFrame(
         rows, "max_depth int, test_rows bigint, weighted_f1 double, accuracy double"
     )
 
 
-def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def _candidate_quality(kept: DataFrame, cand) -> tuple:
+    feats = list(cand["features"])
+    drop = ["alive"] + ([] if "deck" in feats else ["deck"])
+    df = kept.drop(*drop)
+    cond = all_present(df, feats) if cand["keep_incomplete"] else all_present(df)
+    with keyed_sides(
+        df, cond, KEY, float(cand["train_weight"]), SEED, columns=[KEY, "label"] + feats
+    ) as sides:
+        row = _forest_quality(sides, feats)
+    return (cand["set_id"], *row[1:])
+
+
+def feature_set_comparison(
+    spark: SparkSession, base_dir: str, concurrent_fits: int = 4
+) -> DataFrame:
     """One random-forest fit per candidate feature set; hold-out weighted F1 of each.
 
     Candidates come from the ``feature_sets`` table (a small list of model
-    configurations). The passenger table is read once and kept for all fits.
+    configurations, collected as parameters). The passenger table is read
+    once and kept for all fits; up to ``concurrent_fits`` fits run at the
+    same time so their Spark jobs share the cluster.
     """
     candidates = read_table(spark, base_dir, "feature_sets").orderBy("set_id").collect()
     base = with_numeric_fare(passengers(spark, base_dir)).withColumn(
         "label", F.col("label").cast("double")
     )
-    rows = []
     with cache_table(base) as kept:
-        for cand in candidates:
-            feats = list(cand["features"])
-            drop = ["alive"] + ([] if "deck" in feats else ["deck"])
-            df = kept.drop(*drop)
-            cond = all_present(df, feats) if cand["keep_incomplete"] else all_present(df)
-            sides = keyed_sides(df, cond, KEY, float(cand["train_weight"]), SEED)
-            _, scored = fit_and_score(sides, feats, fit_forest)
-            f1, acc = quality_report(scored)
-            rows.append((cand["set_id"], sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc))
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            rows = list(pool.map(lambda cand: _candidate_quality(kept, cand), candidates))
     return spark.createDataFrame(
         rows,
         "set_id bigint, rows_used bigint, train_rows bigint, test_rows bigint, "
@@ -401,11 +461,11 @@ def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survival_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic-net linear fit of the 0/1 label; training-side summary."""
-    sides = forest_sides(spark, base_dir)
-    train = assemble_features(sides.train, FOREST_FEATURES)
-    model = fit_linear(train)
-    log_coefficients("survival linear", model, FOREST_FEATURES)
-    q = regression_quality(model.transform(train), "label").first()
+    with forest_sides(spark, base_dir) as sides:
+        train = assemble_features(sides.train, FOREST_FEATURES)
+        model = fit_linear(train)
+        log_coefficients("survival linear", model, FOREST_FEATURES)
+        q = regression_quality(model.transform(train), "label").first()
     return one_row(
         spark,
         [sides.train_rows, total_iterations(model), q["rmse"], q["r2"]],
@@ -519,3 +579,14 @@ r AS (
 )
 SELECT label, rows, label_index, label_index = label AS same_as_value FROM r
 """
+
+PASSENGER_LATEST_RECORDS_SQL = """
+SELECT * FROM passengers
+QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY recorded_at DESC) = 1
+"""
+
+PASSENGER_SURVIVAL_BY_GROUP_SQL = """
+SELECT pclass, sex, count(*) AS rows, CAST(sum(label) AS BIGINT) AS survivors,
+       avg(CAST(label AS DOUBLE)) AS survival_share
+FROM passengers GROUP BY pclass, sex
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.operators.features import assemble_features
-from tabfit.operators.models import fit_logistic, score_rows
+from tabfit.operators.models import fit_logistic, score_rows, with_class_count
 from tabfit.plans import biopsies as B
 from tabfit.plans import passengers as P
 from tabfit.session import scratch_dir
@@ -65,8 +65,9 @@ def passenger_scorer(spark: SparkSession, base_dir: str):
     The function cleans rows as the batch job does, assembles the 13
     features and scores them; it works on batch and streaming frames.
     """
-    sides = P.logistic_sides(spark, base_dir)
-    model = fit_logistic(assemble_features(sides.train, P.LOGISTIC_FEATURES))
+    with P.logistic_sides(spark, base_dir) as sides:
+        train = assemble_features(sides.train, P.LOGISTIC_FEATURES)
+        model = fit_logistic(with_class_count(train, "label", 2))
 
     def score(rows: DataFrame) -> DataFrame:
         clean = P.logistic_rows(rows)

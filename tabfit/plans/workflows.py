@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabfit.operators.features import assemble_features
 from tabfit.operators.metrics import class_quality, confusion_counts, roc_auc
-from tabfit.operators.models import SEED, score_rows
+from tabfit.operators.models import SEED, score_rows, with_class_count
 from tabfit.operators.splitting import training_side
 
 log = logging.getLogger("tabfit")
@@ -20,7 +20,11 @@ log = logging.getLogger("tabfit")
 
 @dataclass
 class Sides:
-    """Cleaned rows split into training and test sides, with their counts."""
+    """Cleaned rows split into training and test sides, with their counts.
+
+    Used as a context manager, the narrow kept copy of the rows (if any) is
+    released on leaving the block.
+    """
 
     rows_in: int
     rows_kept: int
@@ -28,6 +32,18 @@ class Sides:
     test_rows: int
     train: DataFrame
     test: DataFrame
+    kept: DataFrame | None = None
+
+    def __enter__(self) -> "Sides":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
+
+    def release(self) -> None:
+        if self.kept is not None:
+            self.kept.unpersist()
+            self.kept = None
 
 
 def keyed_sides(
@@ -37,16 +53,28 @@ def keyed_sides(
     weight: float = 0.7,
     seed: int = SEED,
     drop: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
 ) -> Sides:
     """Flag kept rows and their side, and count all four totals in one pass.
 
     ``kept`` is the cleaning predicate; rows failing it are on neither side.
     The side depends only on ``key`` (see ``tabfit.operators.splitting``).
     ``drop`` names helper columns the predicate needed, removed afterwards.
+
+    With ``columns``, only those columns and the two flags are kept (in
+    memory, spilling to disk) after one scan of the input; the counts, the
+    fit and the scoring then read that narrow copy instead of scanning and
+    cleaning the source again. Release it by using the result in a
+    ``with`` block.
     """
     flagged = df.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn(
         "_train", training_side(key, weight, seed)
     )
+    cached = None
+    if columns is not None:
+        names = list(dict.fromkeys(columns))
+        cached = flagged.select(*names, "_kept", "_train").persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = cached
     k, t = F.col("_kept"), F.col("_train")
     c = flagged.agg(
         F.count(F.lit(1)).alias("rows_in"),
@@ -54,11 +82,12 @@ def keyed_sides(
         F.count_if(k & t).alias("train_rows"),
         F.count_if(k & ~t).alias("test_rows"),
     ).first()
-    train = flagged.filter(k & t).drop("_kept", "_train", *drop)
-    test = flagged.filter(k & ~t).drop("_kept", "_train", *drop)
+    hidden = ["_kept", "_train"] + [d for d in drop if d in flagged.columns]
+    train = flagged.filter(k & t).drop(*hidden)
+    test = flagged.filter(k & ~t).drop(*hidden)
     return Sides(
         int(c["rows_in"]), int(c["rows_kept"]), int(c["train_rows"]), int(c["test_rows"]),
-        train, test,
+        train, test, cached,
     )
 
 
@@ -66,9 +95,18 @@ def fit_and_score(
     sides: Sides,
     features: Sequence[str],
     fit: Callable[[DataFrame], object],
+    classes: int | None = 2,
+    label: str = "label",
 ) -> tuple[object, DataFrame]:
-    """Assemble features, fit on the training side and score the test side."""
-    model = fit(assemble_features(sides.train, features))
+    """Assemble features, fit on the training side and score the test side.
+
+    ``classes`` declares the label's class count to the classifier (2 for
+    survival or malignancy); pass None for regression targets.
+    """
+    train = assemble_features(sides.train, features)
+    if classes is not None:
+        train = with_class_count(train, label, classes)
+    model = fit(train)
     scored = score_rows(model, assemble_features(sides.test, features))
     return model, scored
 
@@ -110,6 +148,19 @@ def quality_report(scored: DataFrame, label: str = "label") -> tuple[float | Non
     return row["weighted_f1"], row["accuracy"]
 
 
+def classifier_report(
+    scored: DataFrame, label: str = "label"
+) -> tuple[float | None, float | None, BinaryReport]:
+    """Weighted F1, accuracy and the binary report, from one kept copy of the scores."""
+    kept = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        f1, acc = quality_report(kept, label)
+        report = binary_report(kept, label)
+    finally:
+        kept.unpersist()
+    return f1, acc, report
+
+
 def one_row(spark: SparkSession, values: Sequence, schema: str) -> DataFrame:
     """A one-row result table with an explicit schema."""
     return spark.createDataFrame([tuple(values)], schema)

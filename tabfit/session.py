@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,15 +45,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tabfit-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give iterative fits at least one partition per core.
 
@@ -71,6 +61,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used for local-mode scratch space only)."""
-    os.makedirs(local_path(path), exist_ok=True)
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the written copy.
+
+    Cuts the lineage: reading the result re-runs nothing, so inputs kept in
+    memory for the job can be released first, and a lost executor costs a
+    re-read of files rather than a re-run of the job.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -19,8 +19,9 @@ def test_assemble_repeats_and_booleans(spark):
 
 def test_frequency_index_ties_by_text(spark):
     df = spark.createDataFrame([(9.0,), (10.0,), (42.0,), (42.0,), (None,)], "v double")
-    got = {r.v: (r.rows, r.label_index) for r in frequency_index(df, "v").collect()}
-    assert got == {42.0: (2, 0.0), 10.0: (1, 1.0), 9.0: (1, 2.0)}
+    for small in (None, 0):
+        got = {r.v: (r.rows, r.label_index) for r in frequency_index(df, "v", small_rows=small).collect()}
+        assert got == {42.0: (2, 0.0), 10.0: (1, 1.0), 9.0: (1, 2.0)}
 
 
 def test_frequency_index_strings_by_code_point(spark):

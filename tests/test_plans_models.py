@@ -46,7 +46,7 @@ def test_logistic_reports_agree(spark, folder):
 def test_forests(spark, folder):
     complete = passengers.survival_forest_complete(spark, folder).first()
     assert complete.rows_kept == complete.train_rows + complete.test_rows
-    base = passengers.forest_sides(spark, folder).test.agg(F.avg("label")).first()[0]
+    base = passengers.forest_sides(spark, folder, keep=False).test.agg(F.avg("label")).first()[0]
     assert complete.weighted_f1 > 1 - 2 * base * (1 - base) - 0.05
     assert complete.accuracy > max(base, 1 - base)
     all_rows = passengers.survival_forest_all_rows(spark, folder).first()
@@ -73,7 +73,7 @@ def test_feature_sets_and_linear(spark, folder):
     complete = passengers.survival_forest_complete(spark, folder).first()
     assert sets[2].weighted_f1 == complete.weighted_f1
     lin = passengers.survival_linear(spark, folder).first()
-    var = passengers.forest_sides(spark, folder).train.agg(F.var_pop("label")).first()[0]
+    var = passengers.forest_sides(spark, folder, keep=False).train.agg(F.var_pop("label")).first()[0]
     assert lin.iterations <= 10
     assert math.isclose(lin.rmse ** 2, (1 - lin.r2) * var, rel_tol=1e-6)
 

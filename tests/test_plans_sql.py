@@ -25,6 +25,8 @@ CASES = [
     (passengers.split_by_key, passengers.PASSENGER_KEYED_SPLIT_SQL),
     (passengers.feature_arrays, passengers.PASSENGER_FEATURE_ARRAYS_SQL),
     (passengers.label_dictionary, passengers.PASSENGER_LABEL_DICTIONARY_SQL),
+    (passengers.latest_records, passengers.PASSENGER_LATEST_RECORDS_SQL),
+    (passengers.survival_by_group, passengers.PASSENGER_SURVIVAL_BY_GROUP_SQL),
     (houses.first_sales, houses.FIRST_HOUSE_SALES_SQL),
     (houses.describe_sales, houses.HOUSE_SALES_SUMMARY_SQL),
     (houses.price_dictionary, houses.PRICE_DICTIONARY_SQL),
