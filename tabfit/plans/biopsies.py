@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
 from tabfit.operators.cleaning import binarize_label, cast_double, drop_marker_rows, parse_records
-from tabfit.operators.models import fit_forest, fit_logistic
+from tabfit.operators.models import fit_forest
 from tabfit.plans.workflows import (
-    binary_report,
     classifier_report,
     fit_and_score,
     keyed_sides,
+    logistic_workflow,
     one_row,
 )
 from tabfit.sources import read_table
@@ -81,19 +81,14 @@ def malignancy_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic malignancy model from raw intake lines; hold-out counts and ROC area."""
     lines = biopsy_lines(spark, base_dir)
     parsed, rejected = parse_intake_lines(lines)
+    lines_in = lines.count()
     log.info("biopsy intake: %d lines rejected", rejected.count())
     records = binarize_label(parsed, "class", MALIGNANT)
-    lines_in = lines.count()
-    cols = ["line_id", "label"] + SCORES
-    with keyed_sides(records, F.lit(True), "line_id", 0.7, SEED, columns=cols) as sides:
-        _, scored = fit_and_score(sides, SCORES, fit_logistic)
-        r = binary_report(scored)
-    return one_row(
-        spark,
-        [lines_in, sides.rows_kept, sides.train_rows, sides.test_rows,
-         r.tn, r.fp, r.fn, r.tp, r.accuracy, r.roc_auc],
-        "lines_in bigint, lines_kept bigint, train_rows bigint, test_rows bigint, tn bigint, "
-        "fp bigint, fn bigint, tp bigint, accuracy double, roc_auc double",
+    report = logistic_workflow(records, SCORES, "label", "line_id", kept=F.lit(True), seed=SEED)
+    return report.select(
+        F.lit(lines_in).cast("bigint").alias("lines_in"),
+        F.col("rows_kept").alias("lines_kept"),
+        "train_rows", "test_rows", "tn", "fp", "fn", "tp", "accuracy", "roc_auc",
     )
 
 

@@ -6,6 +6,8 @@ decimal, many ties, rare nulls and a few extreme outliers.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.functions import all_present
@@ -19,11 +21,20 @@ from tabfit.operators.models import (
     training_history,
 )
 from tabfit.operators.profiling import describe_columns, first_rows
-from tabfit.plans.workflows import Sides, keyed_sides, log_coefficients, one_row
+from tabfit.plans.workflows import (
+    Sides,
+    keyed_sides,
+    linear_workflow,
+    log_coefficients,
+    log_history,
+    one_row,
+)
 from tabfit.session import written
 from tabfit.sources import read_table
 
 
+log = logging.getLogger("tabfit")
+
 SEED = 5043
 KEY = "sale_id"
 TARGET = "price"
@@ -67,19 +78,13 @@ def _fit(sides: Sides):
     train = assemble_features(sides.train, FEATURES)
     model = fit_linear(train, label=TARGET)
     log_coefficients("house price linear", model, FEATURES)
+    log_history("house price linear", model)
     return train, model
 
 
 def price_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training and hold-out RMSE and R squared of the elastic-net price model."""
-    with price_sides(spark, base_dir) as sides:
-        train, model = _fit(sides)
-        test = assemble_features(sides.test, FEATURES)
-        rows = [
-            (side,) + tuple(regression_quality(model.transform(frame), TARGET).first())
-            for side, frame in (("train", train), ("test", test))
-        ]
-    return spark.createDataFrame(rows, "split string, rows bigint, rmse double, r2 double")
+    return linear_workflow(house_sales(spark, base_dir), FEATURES, TARGET, KEY, weight=0.7, seed=SEED)
 
 
 def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +124,12 @@ def price_rank_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     data = assemble_features(ranked, FEATURES)
     model = fit_linear(data, label="rank")
     log_coefficients("house price rank linear", model, FEATURES)
-    q = regression_quality(model.transform(data), "rank").first()
+    log_history("house price rank linear", model)
+    scored = residuals(model.transform(data), "rank")
+    if log.isEnabledFor(logging.INFO):
+        shown = scored.select(KEY, "rank", "prediction", "residual").take(20)
+        log.info("house price rank linear: first residuals %s", [tuple(r) for r in shown])
+    q = regression_quality(scored, "rank").first()
     return one_row(
         spark,
         [q["rows"], distinct, float(distinct - 1), total_iterations(model), q["rmse"], q["r2"]],

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
-from tabfit.operators.models import fit_logistic
-from tabfit.plans.workflows import binary_report, fit_and_score, keyed_sides, one_row
+from tabfit.plans.workflows import logistic_workflow
 from tabfit.sources import read_table
 
 SEED = 5043
@@ -40,13 +39,8 @@ def order_value_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Is an order high-value? Logistic model on its line features, split by order."""
     orders = order_features(read_table(spark, base_dir, "lineitem"))
     kept = all_present(orders, ["total_qty", "max_discount", "revenue"])
-    with keyed_sides(orders, kept, KEY, 0.7, SEED, columns=[KEY, "label"] + FEATURES) as sides:
-        _, scored = fit_and_score(sides, FEATURES, fit_logistic)
-        r = binary_report(scored)
-    return one_row(
-        spark,
-        [sides.rows_kept, sides.train_rows, sides.test_rows, r.tn, r.fp, r.fn, r.tp,
-         r.accuracy, r.roc_auc],
-        "orders bigint, train_rows bigint, test_rows bigint, tn bigint, fp bigint, fn bigint, "
-        "tp bigint, accuracy double, roc_auc double",
+    report = logistic_workflow(orders, FEATURES, "label", KEY, kept=kept, weight=0.7, seed=SEED)
+    return report.select(
+        F.col("rows_kept").alias("orders"), "train_rows", "test_rows", "tn", "fp", "fn", "tp",
+        "accuracy", "roc_auc",
     )

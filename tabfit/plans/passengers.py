@@ -9,7 +9,6 @@ as raw text. Every job here takes ``(spark, base_dir)``, reads
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +38,12 @@ from tabfit.operators.splitting import keyed_split, random_split
 from tabfit.plans.workflows import (
     Sides,
     binary_report,
+    compare_feature_sets,
     fit_and_score,
+    forest_workflow,
     keyed_sides,
     log_coefficients,
+    logistic_workflow,
     one_row,
     quality_report,
 )
@@ -276,16 +278,8 @@ def _logistic(sides: Sides):
 
 def survival_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic-net logistic survival model: hold-out confusion counts, ratios, ROC area."""
-    with logistic_sides(spark, base_dir) as sides:
-        _, scored = _logistic(sides)
-        r = binary_report(scored)
-    return one_row(
-        spark,
-        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows,
-         r.tn, r.fp, r.fn, r.tp, r.accuracy, r.error_rate, r.roc_auc],
-        "rows_in bigint, rows_kept bigint, train_rows bigint, test_rows bigint, tn bigint, "
-        "fp bigint, fn bigint, tp bigint, accuracy double, error_rate double, roc_auc double",
-    )
+    df, kept = _logistic_flags(passengers(spark, base_dir))
+    return logistic_workflow(df, LOGISTIC_FEATURES, "label", KEY, kept=kept, weight=0.7, seed=SEED)
 
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,34 +350,18 @@ def forest_sides(
     return keyed_sides(df, all_present(df), KEY, weight, SEED, columns=cols)
 
 
-def _forest_quality(sides: Sides, features: list[str]) -> list:
-    _, scored = fit_and_score(sides, features, fit_forest)
-    f1, acc = quality_report(scored)
-    return [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc]
-
-
 def survival_forest_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest on seven features over complete rows; hold-out weighted F1."""
-    with forest_sides(spark, base_dir) as sides:
-        row = _forest_quality(sides, FOREST_FEATURES)
-    return one_row(
-        spark, row,
-        "rows_in bigint, rows_kept bigint, train_rows bigint, test_rows bigint, "
-        "weighted_f1 double, accuracy double",
-    )
+    df = _forest_frame(spark, base_dir)
+    return forest_workflow(df, FOREST_FEATURES, "label", KEY, kept=all_present(df), weight=0.69)
 
 
 def survival_forest_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest on twelve slots that keeps rows incomplete outside them."""
     df = _forest_frame(spark, base_dir)
-    cols = ROW_COLUMNS + ALL_ROWS_SLOTS
-    with keyed_sides(df, all_present(df, ALL_ROWS_SLOTS), KEY, 0.69, SEED, columns=cols) as sides:
-        row = _forest_quality(sides, ALL_ROWS_SLOTS)
-    return one_row(
-        spark, row,
-        "rows_in bigint, rows_used bigint, train_rows bigint, test_rows bigint, "
-        "weighted_f1 double, accuracy double",
-    )
+    kept = all_present(df, ALL_ROWS_SLOTS)
+    out = forest_workflow(df, ALL_ROWS_SLOTS, "label", KEY, kept=kept, weight=0.69)
+    return out.withColumnRenamed("rows_kept", "rows_used")
 
 
 def forest_importances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,39 +401,31 @@ def forest_depth_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _candidate_quality(kept: DataFrame, cand) -> tuple:
-    feats = list(cand["features"])
-    drop = ["alive"] + ([] if "deck" in feats else ["deck"])
-    df = kept.drop(*drop)
-    cond = all_present(df, feats) if cand["keep_incomplete"] else all_present(df)
-    with keyed_sides(
-        df, cond, KEY, float(cand["train_weight"]), SEED, columns=[KEY, "label"] + feats
-    ) as sides:
-        row = _forest_quality(sides, feats)
-    return (cand["set_id"], *row[1:])
-
-
 def feature_set_comparison(
     spark: SparkSession, base_dir: str, concurrent_fits: int = 4
 ) -> DataFrame:
     """One random-forest fit per candidate feature set; hold-out weighted F1 of each.
 
     Candidates come from the ``feature_sets`` table (a small list of model
-    configurations, collected as parameters). The passenger table is read
-    once and kept for all fits; up to ``concurrent_fits`` fits run at the
-    same time so their Spark jobs share the cluster.
+    configurations, collected as parameters). alive is always left out and
+    deck unless listed. The passenger table is read once and kept for all
+    fits; up to ``concurrent_fits`` fits run at the same time.
     """
-    candidates = read_table(spark, base_dir, "feature_sets").orderBy("set_id").collect()
-    base = with_numeric_fare(passengers(spark, base_dir)).withColumn(
-        "label", F.col("label").cast("double")
-    )
-    with cache_table(base) as kept:
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            rows = list(pool.map(lambda cand: _candidate_quality(kept, cand), candidates))
-    return spark.createDataFrame(
-        rows,
-        "set_id bigint, rows_used bigint, train_rows bigint, test_rows bigint, "
-        "weighted_f1 double, accuracy double",
+    candidates = [
+        {
+            "name": row["set_id"],
+            "features": list(row["features"]),
+            "keep_incomplete": bool(row["keep_incomplete"]),
+            "weight": float(row["train_weight"]),
+            "drop": ["alive"] + ([] if "deck" in row["features"] else ["deck"]),
+        }
+        for row in read_table(spark, base_dir, "feature_sets").orderBy("set_id").collect()
+    ]
+    base = with_numeric_fare(passengers(spark, base_dir))
+    out = compare_feature_sets(base, candidates, "label", KEY, SEED, concurrent_fits)
+    return out.select(
+        F.col("candidate").cast("bigint").alias("set_id"),
+        "rows_used", "train_rows", "test_rows", "weighted_f1", "accuracy",
     )
 
 

@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.functions import all_present
 from tabfit.operators.features import assemble_features
-from tabfit.operators.metrics import class_quality, confusion_counts, roc_auc
-from tabfit.operators.models import SEED, score_rows, with_class_count
+from tabfit.operators.metrics import class_quality, confusion_counts, regression_quality, roc_auc
+from tabfit.operators.models import (
+    SEED,
+    fit_forest,
+    fit_linear,
+    fit_logistic,
+    score_rows,
+    with_class_count,
+)
 from tabfit.operators.splitting import training_side
+from tabfit.sources import cache_table
 
 log = logging.getLogger("tabfit")
 
@@ -73,6 +84,9 @@ def keyed_sides(
     cached = None
     if columns is not None:
         names = list(dict.fromkeys(columns))
+        # Not re-partitioned here: the fit spreads its own two-column input,
+        # so jobs with the same training rows train on identical partitions
+        # whatever other columns they carry.
         cached = flagged.select(*names, "_kept", "_train").persist(StorageLevel.MEMORY_AND_DISK)
         flagged = cached
     k, t = F.col("_kept"), F.col("_train")
@@ -171,3 +185,161 @@ def log_coefficients(what: str, model, names: Sequence[str]) -> None:
     coefs = model.coefficients.toArray().tolist()
     terms = ", ".join(f"{n}={v:.6g}" for n, v in zip(names, coefs))
     log.info("%s: intercept=%.6g %s", what, model.intercept, terms)
+
+
+def log_history(what: str, model) -> None:
+    """Log a fitted model's objective value per solver iteration."""
+    history = ", ".join(f"{v:.6g}" for v in model.summary.objectiveHistory)
+    log.info("%s: %d iterations, objective history [%s]", what, model.summary.totalIterations, history)
+
+
+# ---------------------------------------------------------------- generic workflows
+
+BINARY_SCHEMA = (
+    "rows_in bigint, rows_kept bigint, train_rows bigint, test_rows bigint, tn bigint, "
+    "fp bigint, fn bigint, tp bigint, accuracy double, error_rate double, roc_auc double"
+)
+QUALITY_SCHEMA = (
+    "rows_in bigint, rows_kept bigint, train_rows bigint, test_rows bigint, "
+    "weighted_f1 double, accuracy double"
+)
+
+
+def _sides_for(
+    df: DataFrame, features: Sequence[str], label: str, key: str,
+    kept: Column | None, weight: float, seed: int,
+) -> Sides:
+    if kept is None:
+        kept = all_present(df, list(features) + [label])
+    return keyed_sides(df, kept, key, weight, seed, columns=[key, label] + list(features))
+
+
+def logistic_workflow(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    kept: Column | None = None,
+    weight: float = 0.7,
+    seed: int = SEED,
+    **params,
+) -> DataFrame:
+    """Clean, split by key, fit elastic-net logistic regression, evaluate on hold-out.
+
+    ``kept`` is the cleaning predicate (default: no null or NaN among the
+    features and label); ``label`` must hold 0.0/1.0. Returns one row:
+    rows in and kept, split sizes, confusion counts, hit and miss ratios
+    and the ROC area of the margin.
+    """
+    data = df.withColumn(label, F.col(label).cast("double"))
+    with _sides_for(data, features, label, key, kept, weight, seed) as sides:
+        fit = partial(fit_logistic, label=label, **params)
+        model, scored = fit_and_score(sides, features, fit, label=label)
+        log_coefficients(f"logistic regression of {label}", model, features)
+        r = binary_report(scored, label)
+    return one_row(
+        df.sparkSession,
+        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows,
+         r.tn, r.fp, r.fn, r.tp, r.accuracy, r.error_rate, r.roc_auc],
+        BINARY_SCHEMA,
+    )
+
+
+def forest_workflow(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    kept: Column | None = None,
+    weight: float = 0.69,
+    seed: int = SEED,
+    classes: int = 2,
+    **params,
+) -> DataFrame:
+    """Clean, split by key, fit a random forest, report hold-out weighted F1.
+
+    Returns one row: rows in and kept, split sizes, weighted F1, accuracy.
+    """
+    data = df.withColumn(label, F.col(label).cast("double"))
+    with _sides_for(data, features, label, key, kept, weight, seed) as sides:
+        fit = partial(fit_forest, label=label, seed=seed, **params)
+        _, scored = fit_and_score(sides, features, fit, classes=classes, label=label)
+        f1, acc = quality_report(scored, label)
+    return one_row(
+        df.sparkSession,
+        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc],
+        QUALITY_SCHEMA,
+    )
+
+
+def linear_workflow(
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    key: str,
+    kept: Column | None = None,
+    weight: float = 0.7,
+    seed: int = SEED,
+    holdout: bool = True,
+    **params,
+) -> DataFrame:
+    """Clean, split by key, fit elastic-net linear regression, report fit quality.
+
+    One row per side ('train', and 'test' with ``holdout``): rows, RMSE and
+    R squared on that side. Without ``holdout`` the model is fitted on every
+    kept row and only the in-sample row is returned.
+    """
+    data = df.withColumn(target, F.col(target).cast("double"))
+    side_weight = weight if holdout else 1.0
+    with _sides_for(data, features, target, key, kept, side_weight, seed) as sides:
+        train = assemble_features(sides.train, features)
+        model = fit_linear(train, label=target, **params)
+        log_coefficients(f"linear regression of {target}", model, features)
+        log_history(f"linear regression of {target}", model)
+        frames = [("train", train)]
+        if holdout:
+            frames.append(("test", assemble_features(sides.test, features)))
+        rows = [
+            (name,) + tuple(regression_quality(model.transform(frame), target).first())
+            for name, frame in frames
+        ]
+    return df.sparkSession.createDataFrame(rows, "split string, rows bigint, rmse double, r2 double")
+
+
+def compare_feature_sets(
+    df: DataFrame,
+    candidates: Sequence[dict],
+    label: str,
+    key: str,
+    seed: int = SEED,
+    concurrent_fits: int = 4,
+) -> DataFrame:
+    """One random-forest fit per candidate; hold-out weighted F1 of each.
+
+    A candidate is a dict with ``name``, ``features`` (slot order, repeats
+    allowed), ``keep_incomplete`` (drop rows missing a listed feature only,
+    instead of rows missing any column), ``weight`` (training share) and
+    ``drop`` (columns left out before the completeness test). The
+    input is kept once for all fits; up to ``concurrent_fits`` run at once.
+    """
+    data = df.withColumn(label, F.col(label).cast("double"))
+
+    def one(kept_df: DataFrame, cand: dict) -> tuple:
+        feats = list(cand["features"])
+        rows = kept_df.drop(*cand.get("drop", ()))
+        cond = all_present(rows, feats) if cand.get("keep_incomplete") else all_present(rows)
+        with keyed_sides(rows, cond, key, float(cand.get("weight", 0.7)), seed,
+                         columns=[key, label] + feats) as sides:
+            _, scored = fit_and_score(sides, feats, partial(fit_forest, label=label), label=label)
+            f1, acc = quality_report(scored, label)
+        return (str(cand["name"]), sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc)
+
+    with cache_table(data) as kept_df:
+        kept_df.count()  # one read of the input, shared by every candidate
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            rows = list(pool.map(lambda c: one(kept_df, c), candidates))
+    return df.sparkSession.createDataFrame(
+        rows,
+        "candidate string, rows_used bigint, train_rows bigint, test_rows bigint, "
+        "weighted_f1 double, accuracy double",
+    )

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -55,10 +56,13 @@ def csv_headerless(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one row per line, in a single string column ``value``.
 
-    Header lines are kept. Line ends (LF, CRLF) are removed; everything else,
-    including spaces and empty lines, is kept.
+    Header lines are kept. Lines end at a line feed; a carriage return just
+    before it belongs to the line end and is removed. Everything else,
+    including spaces, empty lines and a carriage return inside a line, is
+    kept.
     """
-    return spark.read.text(path).select("value")
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
 def publish_view(df: DataFrame, name: str) -> str:

@@ -131,3 +131,32 @@ def test_streams_equal_batch(spark, folder):
     scored = streams.passenger_scoring_stream(spark, folder)
     logistic = passengers.survival_logistic(spark, folder).first()
     assert scored.count() == logistic.rows_kept
+
+
+def test_kmeans_cost_is_near_best_of_other_seeds(spark, folder):
+    from pyspark.ml.clustering import KMeans
+
+    from tabfit.operators.features import assemble_features
+
+    ours = sum(c.wssse for c in clustering.point_clusters(spark, folder).collect())
+    data = assemble_features(clustering.complete_points(spark, folder), clustering.COORDINATES).cache()
+    others = []
+    for seed in (1, 2, 3, 4):
+        model = KMeans(k=3, maxIter=20, seed=seed).fit(data)
+        others.append(model.summary.trainingCost)
+    data.unpersist()
+    assert ours <= 1.05 * min(others + [ours])
+
+
+def test_embedding_cost_below_single_centre(spark, folder):
+    vectors = clustering.usable_embeddings(spark, folder)
+    total = sum(c.wssse for c in clustering.embedding_clusters(spark, folder).collect())
+    n = vectors.count()
+    mean = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col").alias("m"))
+    spread = (
+        vectors.select(F.posexplode("vector"))
+        .join(mean, "pos")
+        .agg(F.sum((F.col("col") - F.col("m")) ** 2))
+        .first()[0]
+    )
+    assert n > 0 and total <= spread

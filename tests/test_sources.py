@@ -35,8 +35,9 @@ def test_headerless_and_text_lines(spark, workdir):
     assert df.columns == ["_c0", "_c1", "_c2"]
     assert [tuple(r) for r in df.collect()] == [("5.1", "3.5", "flos-aurea"), ("4.9", None, "  FLOS ")]
     lines_dir = os.path.join(workdir, "lines")
-    write(lines_dir, "l.txt", "head\r\n a \r\n\r\nlast\r\n")
-    assert [r.value for r in text_lines(spark, lines_dir).collect()] == ["head", " a ", "", "last"]
+    write(lines_dir, "l.txt", "head\r\n a \r\n\r\nmid\rline\nlast\r\n")
+    got = [r.value for r in text_lines(spark, lines_dir).collect()]
+    assert got == ["head", " a ", "", "mid\rline", "last"]
 
 
 def test_shared_view_visible_from_other_session(spark):
