@@ -121,7 +121,8 @@ BIOPSY_SCORES_AS_DOUBLE_SQL = f"SELECT sample_id, {_TYPED_SCORES} FROM biopsies"
 BIOPSIES_WITHOUT_MARKER_ROWS_SQL = "SELECT * FROM biopsies WHERE bare_nuclei IS DISTINCT FROM '?'"
 
 BIOPSY_MALIGNANCY_LABEL_SQL = (
-    "SELECT sample_id, class, CASE WHEN class = 4 THEN 1.0 ELSE 0.0 END AS label FROM biopsies"
+    "SELECT sample_id, class, CAST(CASE WHEN class = 4 THEN 1 ELSE 0 END AS DOUBLE) AS label "
+    "FROM biopsies"
 )
 
 _FIELDS = ", ".join(f"{decimal_number(f'parts[{i + 2}]')} AS {n}" for i, n in enumerate(RECORD_FIELDS))
