@@ -72,24 +72,26 @@ def keyed_sides(
     The side depends only on ``key`` (see ``tabfit.operators.splitting``).
     ``drop`` names helper columns the predicate needed, removed afterwards.
 
-    With ``columns``, only those columns and the two flags are kept (in
-    memory, spilling to disk) after one scan of the input; the counts, the
-    fit and the scoring then read that narrow copy instead of scanning and
-    cleaning the source again. Release it by using the result in a
-    ``with`` block.
+    With ``columns``, the one scan that cleans the source also fills a
+    compact copy kept in memory (spilling to disk): the two flags for every
+    row and ``columns`` for kept rows only (dropped rows hold nulls, which
+    the columnar cache stores almost for free). The counts, the fit, the
+    scoring and the metrics then read that copy instead of the source.
+    Release it by using the result in a ``with`` block.
     """
     flagged = df.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn(
         "_train", training_side(key, weight, seed)
     )
+    k, t = F.col("_kept"), F.col("_train")
     cached = None
     if columns is not None:
-        names = list(dict.fromkeys(columns))
         # Not re-partitioned here: the fit spreads its own two-column input,
         # so jobs with the same training rows train on identical partitions
         # whatever other columns they carry.
-        cached = flagged.select(*names, "_kept", "_train").persist(StorageLevel.MEMORY_AND_DISK)
+        names = list(dict.fromkeys(columns))
+        narrow = flagged.select(*[F.when(k, F.col(n)).alias(n) for n in names], k, t)
+        cached = narrow.persist(StorageLevel.MEMORY_AND_DISK)
         flagged = cached
-    k, t = F.col("_kept"), F.col("_train")
     c = flagged.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(k).alias("rows_kept"),
@@ -97,11 +99,9 @@ def keyed_sides(
         F.count_if(k & ~t).alias("test_rows"),
     ).first()
     hidden = ["_kept", "_train"] + [d for d in drop if d in flagged.columns]
-    train = flagged.filter(k & t).drop(*hidden)
-    test = flagged.filter(k & ~t).drop(*hidden)
     return Sides(
         int(c["rows_in"]), int(c["rows_kept"]), int(c["train_rows"]), int(c["test_rows"]),
-        train, test, cached,
+        flagged.filter(k & t).drop(*hidden), flagged.filter(k & ~t).drop(*hidden), cached,
     )
 
 
