@@ -2,7 +2,7 @@
 
 Fits run on the executors through MLlib (each iteration is a distributed
 aggregate); only coefficients, tree ensembles and centres reach the driver.
-Defaults are those of the original jobs: 10 iterations, regularization 0.3
+Defaults are those of the survival, price and tumour jobs: 10 iterations, regularization 0.3
 and elastic-net mix 0.8 for the linear models; 20 trees of depth 5 with
 Gini impurity, 32 bins and seed 5043 for the forest; k-means with 20
 iterations.

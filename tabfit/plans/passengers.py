@@ -56,7 +56,7 @@ log = logging.getLogger("tabfit")
 KEY = "passenger_id"
 SEED = 5043
 
-# Feature lists of the original survival jobs, in slot order.
+# Feature lists of the survival models, in slot order.
 LOGISTIC_FEATURES = [
     "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "class", "who",
     "adult_male", "deck", "embark_town", "alone",
@@ -312,8 +312,9 @@ def logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def logistic_indexed_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluate the survival model against the frequency-indexed label.
 
-    The original job trained on the raw label but evaluated against its
-    frequency index; the two agree only while 0 is the commoner value.
+    Training on the raw label but evaluating against its frequency index
+    gives the right cells only while 0 is the commoner value; otherwise the
+    true and false cells swap. This job shows which case the data is in.
     """
     with logistic_sides(spark, base_dir) as sides:
         _, scored = _logistic(sides)
