@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tabfit.functions import as_column
 from tabfit.session import checkpoint_root
 
-# Dictionaries up to this many entries are broadcast when applied to rows;
-# larger ones are joined with a shuffle (where AQE splits hot keys).
-BROADCAST_DICTIONARY_ROWS = 1_000_000
+# Dictionaries up to this many entries are broadcast when applied to rows
+# (a few megabytes at most); larger ones are joined with a shuffle, where
+# adaptive execution splits partitions of hot keys.
+BROADCAST_DICTIONARY_ROWS = 100_000
 # Dictionaries up to this many entries are numbered by one window task;
 # larger ones with the distributed range sort of ``ordered_positions``.
 SMALL_DICTIONARY_ROWS = 100_000

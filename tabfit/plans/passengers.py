@@ -282,6 +282,18 @@ def survival_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return logistic_workflow(df, LOGISTIC_FEATURES, "label", KEY, kept=kept, weight=0.7, seed=SEED)
 
 
+def latest_survival_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The survival logistic job on each passenger's latest record only.
+
+    Copies and superseded versions are removed first (see
+    :func:`latest_records`), so each passenger counts once and with its
+    corrected values; comparing with :func:`survival_logistic` shows how
+    much repeats and stale rows move the hold-out metrics.
+    """
+    df, kept = _logistic_flags(latest_records(spark, base_dir))
+    return logistic_workflow(df, LOGISTIC_FEATURES, "label", KEY, kept=kept, weight=0.7, seed=SEED)
+
+
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and the 13 coefficients of the survival logistic model."""
     with logistic_sides(spark, base_dir) as sides:

@@ -22,6 +22,14 @@ def test_survival_logistic(spark, folder):
     assert r.roc_auc is None or 0.5 < r.roc_auc <= 1.0
 
 
+def test_latest_records_logistic(spark, folder):
+    latest = passengers.latest_survival_logistic(spark, folder).first()
+    everything = passengers.survival_logistic(spark, folder).first()
+    distinct = passengers.passengers(spark, folder).select("passenger_id").distinct().count()
+    assert latest.rows_in == distinct <= everything.rows_in
+    assert latest.tn + latest.fp + latest.fn + latest.tp == latest.test_rows
+
+
 def test_logistic_reports_agree(spark, folder):
     coefs = passengers.logistic_coefficients(spark, folder).collect()
     assert [c.term for c in coefs] == ["intercept"] + passengers.LOGISTIC_FEATURES
