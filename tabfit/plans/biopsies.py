@@ -111,6 +111,36 @@ def malignancy_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def malignancy_forest_by_patient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The malignancy forest judged per patient rather than per sample.
+
+    Cleaning, the split by patient and the forest are those of
+    :func:`malignancy_forest`. Test samples are grouped by ``sample_id``: a
+    patient is malignant when any of their samples is, and is predicted
+    malignant when any sample is, that is when the highest class-1
+    probability among their samples exceeds 0.5. The grouping is a
+    partial-then-final aggregate, so a patient with very many samples costs
+    no more than one with a single sample. Returns one row: patients,
+    weighted F1, accuracy and the ROC area of that highest probability.
+    """
+    raw = biopsies(spark, base_dir)
+    marker = raw["bare_nuclei"].eqNullSafe(F.lit("?"))
+    df = binarize_label(cast_double(raw.withColumn("_marker", marker), ["bare_nuclei"]), "class", MALIGNANT)
+    kept = ~F.col("_marker") & all_present(df, SCORES)
+    cols = ["sample_id", "label"] + SCORES
+    with keyed_sides(df, kept, "sample_id", 0.7, SEED, columns=cols) as sides:
+        _, scored = fit_and_score(sides, SCORES, fit_forest)
+        patients = scored.groupBy("sample_id").agg(
+            F.max("label").alias("label"), F.max(F.col("prob")[1]).alias("score")
+        ).withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+        f1, acc, report = classifier_report(patients.withColumn("raw", F.array(-F.col("score"), F.col("score"))))
+        count = patients.count()
+    return one_row(
+        spark, [count, f1, acc, report.roc_auc],
+        "patients bigint, weighted_f1 double, accuracy double, roc_auc double",
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _TYPED_SCORES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" if c != "bare_nuclei"

@@ -319,25 +319,45 @@ def compare_feature_sets(
     A candidate is a dict with ``name``, ``features`` (slot order, repeats
     allowed), ``keep_incomplete`` (drop rows missing a listed feature only,
     instead of rows missing any column), ``weight`` (training share) and
-    ``drop`` (columns left out before the completeness test). The
-    input is kept once for all fits; up to ``concurrent_fits`` run at once.
+    ``drop`` (columns left out before the completeness test).
+
+    The input is scanned once: that scan evaluates every candidate's
+    cleaning test and split side as boolean flags, and only the key, the
+    label, the features some candidate uses and those flags are kept in
+    memory (spilling to disk). Each candidate then filters the compact copy.
+    Up to ``concurrent_fits`` fits run at once on the shared session.
     """
     data = df.withColumn(label, F.col(label).cast("double"))
-
-    def one(kept_df: DataFrame, cand: dict) -> tuple:
+    flags = []
+    for i, cand in enumerate(candidates):
         feats = list(cand["features"])
-        rows = kept_df.drop(*cand.get("drop", ()))
+        rows = data.drop(*cand.get("drop", ()))
         cond = all_present(rows, feats) if cand.get("keep_incomplete") else all_present(rows)
-        with keyed_sides(rows, cond, key, float(cand.get("weight", 0.7)), seed,
-                         columns=[key, label] + feats) as sides:
-            _, scored = fit_and_score(sides, feats, partial(fit_forest, label=label), label=label)
-            f1, acc = quality_report(scored, label)
+        side = training_side(key, float(cand.get("weight", 0.7)), seed)
+        flags += [F.coalesce(cond, F.lit(False)).alias(f"_kept{i}"), side.alias(f"_train{i}")]
+    used = list(dict.fromkeys([key, label] + [f for c in candidates for f in c["features"]]))
+
+    def one(compact: DataFrame, i: int, cand: dict) -> tuple:
+        feats = list(cand["features"])
+        k, t = F.col(f"_kept{i}"), F.col(f"_train{i}")
+        c = compact.agg(
+            F.count_if(k).alias("kept"),
+            F.count_if(k & t).alias("train"),
+            F.count_if(k & ~t).alias("test"),
+        ).first()
+        rows = compact.select(key, label, *dict.fromkeys(feats), k.alias("_k"), t.alias("_t"))
+        sides = Sides(
+            int(compact_rows), int(c["kept"]), int(c["train"]), int(c["test"]),
+            rows.filter("_k AND _t").drop("_k", "_t"), rows.filter("_k AND NOT _t").drop("_k", "_t"),
+        )
+        _, scored = fit_and_score(sides, feats, partial(fit_forest, label=label), label=label)
+        f1, acc = quality_report(scored, label)
         return (str(cand["name"]), sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc)
 
-    with cache_table(data) as kept_df:
-        kept_df.count()  # one read of the input, shared by every candidate
+    with cache_table(data.select(*used, *flags)) as compact:
+        compact_rows = compact.count()  # the one scan of the input
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            rows = list(pool.map(lambda c: one(kept_df, c), candidates))
+            rows = list(pool.map(lambda ic: one(compact, *ic), enumerate(candidates)))
     return df.sparkSession.createDataFrame(
         rows,
         "candidate string, rows_used bigint, train_rows bigint, test_rows bigint, "

@@ -108,6 +108,9 @@ def test_biopsy_and_flower_models(spark, folder):
     assert lr.lines_kept == lr.train_rows + lr.test_rows <= lr.lines_in
     rf = biopsies.malignancy_forest(spark, folder).first()
     assert rf.weighted_f1 > 0.8 and rf.roc_auc > 0.9
+    by_patient = biopsies.malignancy_forest_by_patient(spark, folder).first()
+    patients = biopsies.biopsies(spark, folder).select("sample_id").distinct().count()
+    assert 0 < by_patient.patients <= patients and by_patient.weighted_f1 > 0.8
     fr = flowers.species_forest(spark, folder).first()
     assert fr.classes >= 3 and fr.weighted_f1 > 0.8
     fl = flowers.species_logistic(spark, folder).first()
