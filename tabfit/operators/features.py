@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions import as_column
-from tabfit.session import checkpoint_root
+from tabfit.session import written
 
 # Dictionaries up to this many entries are broadcast when applied to rows
 # (a few megabytes at most); larger ones are joined with a shuffle, where
@@ -50,9 +50,7 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], out: str = "positi
     plus its place within the partition. The order must be total (no ties)
     for positions to be repeatable.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    ranked = df.orderBy(*order).checkpoint(eager=True)
+    ranked = written(df.orderBy(*order))
     tagged = ranked.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
@@ -86,7 +84,9 @@ def frequency_index(
     distributed range sort.
     """
     key_text = as_column(text) if text is not None else F.col(col).cast("string")
-    counts = (
+    # Counted once and written: the size check and the numbering both read
+    # the written counts instead of aggregating the source twice.
+    counts = written(
         df.filter(F.col(col).isNotNull())
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias(rows))
