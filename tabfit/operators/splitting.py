@@ -21,8 +21,12 @@ TEST = "test"
 
 
 def training_side(key: str | Column, weight: float = 0.7, seed: int = 5043) -> Column:
-    """True for rows whose key falls on the training side."""
-    return key_fraction(key, seed) < F.lit(float(weight))
+    """True for rows whose key falls on the training side.
+
+    Never null: a row without a key goes to the test side, so every row is
+    on exactly one side.
+    """
+    return F.coalesce(key_fraction(key, seed) < F.lit(float(weight)), F.lit(False))
 
 
 def keyed_split(

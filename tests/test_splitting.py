@@ -28,3 +28,9 @@ def test_random_split_covers_input(spark):
     assert sorted(r.id for r in rows) == list(range(10000))
     n_train = sum(1 for r in rows if r.part == "train")
     assert abs(n_train - 7000) <= 4 * math.sqrt(0.21 * 10000)
+
+
+def test_null_keys_go_to_test(spark):
+    df = spark.createDataFrame([(None,), (1,)], "key bigint")
+    parts = [r.part for r in keyed_split(df, "key").orderBy("key").collect()]
+    assert parts[0] == "test" and len(parts) == 2
