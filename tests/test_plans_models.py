@@ -135,6 +135,19 @@ def test_order_value(spark, folder):
     assert r.roc_auc > 0.8
 
 
+def test_streams_resume_without_repeats(spark, folder, tmp_path):
+    work = str(tmp_path / "scores")
+    first = streams.passenger_scoring_stream(spark, folder, work_dir=work).count()
+    again = streams.passenger_scoring_stream(spark, folder, work_dir=work).count()
+    assert first == again == passengers.survival_logistic(spark, folder).first().rows_kept
+    lines = str(tmp_path / "lines")
+    parsed, rejected = streams.intake_lines_stream(spark, folder, work_dir=lines)
+    counts = (parsed.count(), rejected.count())
+    parsed, rejected = streams.intake_lines_stream(spark, folder, work_dir=lines)
+    assert (parsed.count(), rejected.count()) == counts
+    assert sum(counts) == biopsies.biopsy_lines(spark, folder).count()
+
+
 def test_streams_equal_batch(spark, folder):
     parsed = streams.parsed_lines_stream(spark, folder)
     batch = biopsies.parsed_lines(spark, folder)
