@@ -126,3 +126,13 @@ def index_column(
     joined = df.drop(out).join(lookup, on=col, how="left")
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(size), "name": out}}
     return joined.withColumn(out, F.col(out).alias(out, metadata=meta)), int(size)
+
+
+def index_labels(df: DataFrame, col: str, out: str = "label") -> DataFrame:
+    """Replace values of ``col`` by their frequency rank, as a new column ``out``.
+
+    The dictionary is built from ``df`` itself (:func:`frequency_index`) and
+    attached with :func:`index_column`; null values get a null index.
+    """
+    indexed, _ = index_column(df, frequency_index(df, col), col, out=out)
+    return indexed

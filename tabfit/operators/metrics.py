@@ -77,6 +77,13 @@ def class_quality(
     )
 
 
+def weighted_f1(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
+    """One row: the weighted F1 of :func:`class_quality`."""
+    return class_quality(scored, label, prediction).select("weighted_f1")
+
+
 @dataclass(frozen=True)
 class CurveArea:
     """A curve area with the class counts it was computed from."""
@@ -151,6 +158,16 @@ def regression_quality(
     )
 
 
+def rmse(scored: DataFrame, target: str, prediction: str = "prediction") -> DataFrame:
+    """One row: rows and root mean squared residual (dividing by rows)."""
+    return regression_quality(scored, target, prediction).select("rows", "rmse")
+
+
+def r_squared(scored: DataFrame, target: str, prediction: str = "prediction") -> DataFrame:
+    """One row: rows and the share of the target's population variance explained."""
+    return regression_quality(scored, target, prediction).select("rows", "r2")
+
+
 def assign_clusters(
     df: DataFrame,
     centres: Sequence[Sequence[float]],

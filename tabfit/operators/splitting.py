@@ -68,3 +68,22 @@ def random_split(
         labelled = piece.withColumn(part, F.lit(name))
         out = labelled if out is None else out.unionByName(labelled)
     return out
+
+
+def train_test_split(
+    df: DataFrame,
+    weights: Sequence[float] = (0.7, 0.3),
+    seed: int = 5043,
+    key: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Split into ``(train, test)``.
+
+    With ``key`` the split is keyed (repeatable, keys kept together, the
+    training share is ``weights[0]`` over the weights' sum); without, it is
+    Spark's seeded ``randomSplit``.
+    """
+    if key is not None:
+        share = float(weights[0]) / float(sum(weights))
+        return split_by_key(df, key, share, seed)
+    train, test = df.randomSplit(list(weights), seed)
+    return train, test

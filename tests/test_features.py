@@ -7,6 +7,7 @@ from tabfit.operators.features import (
     features_array,
     frequency_index,
     index_column,
+    index_labels,
     ordered_positions,
 )
 
@@ -50,3 +51,9 @@ def test_index_column_attaches_labels_and_class_count(spark):
     assert indexed.schema["label"].metadata["ml_attr"]["num_vals"] == 3
     indexed_big, _ = index_column(df, dictionary, "s", max_broadcast_rows=0)
     assert sorted(map(tuple, indexed_big.collect()), key=str) == sorted(map(tuple, indexed.collect()), key=str)
+
+
+def test_index_labels(spark):
+    df = spark.createDataFrame([(9.0,), (10.0,), (42.0,), (42.0,)], "v double")
+    got = sorted((r.v, r.label) for r in index_labels(df, "v").collect())
+    assert got == [(9.0, 2.0), (10.0, 1.0), (42.0, 0.0), (42.0, 0.0)]

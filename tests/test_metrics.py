@@ -12,8 +12,11 @@ from tabfit.operators.metrics import (
     confusion_counts,
     kmeans_cost,
     pr_auc,
+    r_squared,
     regression_quality,
+    rmse,
     roc_auc,
+    weighted_f1,
 )
 
 
@@ -88,3 +91,11 @@ def test_cluster_cost_and_assignment(spark):
     assert assigned[-1].cluster == 0 and assigned[-1].sq_distance == 625.0
     sizes = cluster_sizes(assign_clusters(df, centres + [(500.0, 500.0)], cols=["x", "y"]), centres + [(500.0, 500.0)]).collect()
     assert [(r.cluster, r.size) for r in sizes] == [(0, 3), (1, 2), (2, 2), (3, 0)]
+
+
+def test_named_metric_tables(spark):
+    df = spark.createDataFrame(cells(4, 1, 2, 3), "label double, prediction double")
+    assert math.isclose(weighted_f1(df).first()[0], 0.696969696969697)
+    reg = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0)], "y double, prediction double")
+    assert rmse(reg, "y").first().rmse == math.sqrt(0.5)
+    assert r_squared(reg, "y").first().r2 == 0.5

@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tabfit.operators.splitting import keyed_split, random_split, split_by_key
+from tabfit.operators.splitting import keyed_split, random_split, split_by_key, train_test_split
 
 
 def test_keyed_split_is_stable_and_keeps_keys_together(spark):
@@ -34,3 +34,12 @@ def test_null_keys_go_to_test(spark):
     df = spark.createDataFrame([(None,), (1,)], "key bigint")
     parts = [r.part for r in keyed_split(df, "key").orderBy("key").collect()]
     assert parts[0] == "test" and len(parts) == 2
+
+
+def test_train_test_split_both_ways(spark):
+    df = spark.range(5000).withColumn("key", F.col("id") % 1000)
+    train, test = train_test_split(df, (0.7, 0.3), 5043, key="key")
+    kt, ke = split_by_key(df, "key", 0.7, 5043)
+    assert (train.count(), test.count()) == (kt.count(), ke.count())
+    a, b = train_test_split(df, (0.7, 0.3), 5043)
+    assert a.count() + b.count() == 5000 and a.join(b, "id").count() == 0
