@@ -151,15 +151,19 @@ def fit_kmeans(
 
 
 def score_rows(model, df: DataFrame) -> DataFrame:
-    """Append ``rawPrediction``, ``probability`` and ``prediction``.
+    """Append the model's outputs: ``prediction``, and for classifiers
+    ``rawPrediction`` and ``probability``.
 
-    The two vector columns are also returned as ``raw`` and ``prob``
-    arrays of doubles, which any SQL engine can read.
+    A classifier's two vector columns are also returned as ``raw`` and
+    ``prob`` arrays of doubles, which any SQL engine can read.
     """
     scored = model.transform(df)
-    return scored.withColumn("raw", vector_to_array(F.col("rawPrediction"))).withColumn(
-        "prob", vector_to_array(F.col("probability"))
-    )
+    arrays = {
+        out: vector_to_array(F.col(src))
+        for src, out in (("rawPrediction", "raw"), ("probability", "prob"))
+        if src in scored.columns
+    }
+    return scored.withColumns(arrays) if arrays else scored
 
 
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

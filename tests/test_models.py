@@ -56,6 +56,7 @@ def test_linear_objective_never_rises(spark):
     rows = [(float(a), float(b), float(3 * a - 2 * b + rng.normal())) for a, b in rng.normal(size=(500, 2))]
     df = assemble_features(spark.createDataFrame(rows, "a double, b double, y double"), ["a", "b"])
     model = fit_linear(df, label="y")
+    assert "raw" not in score_rows(model, df).columns
     hist = [r.objective for r in training_history(spark, model).collect()]
     assert len(hist) == model.summary.totalIterations + 1
     assert all(b <= a * (1 + 1e-9) for a, b in zip(hist, hist[1:]))
