@@ -233,14 +233,17 @@ def logistic_workflow(
     """
     data = df.withColumn(label, F.col(label).cast("double"))
     with _sides_for(data, features, label, key, kept, weight, seed) as sides:
+        counts = [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows]
+        if sides.train_rows == 0:
+            # No training rows: no model, so every result is undefined.
+            return one_row(df.sparkSession, counts + [None] * 7, BINARY_SCHEMA)
         fit = partial(fit_logistic, label=label, **params)
         model, scored = fit_and_score(sides, features, fit, label=label)
         log_coefficients(f"logistic regression of {label}", model, features)
         r = binary_report(scored, label)
     return one_row(
         df.sparkSession,
-        [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows,
-         r.tn, r.fp, r.fn, r.tp, r.accuracy, r.error_rate, r.roc_auc],
+        counts + [r.tn, r.fp, r.fn, r.tp, r.accuracy, r.error_rate, r.roc_auc],
         BINARY_SCHEMA,
     )
 
@@ -262,9 +265,11 @@ def forest_workflow(
     """
     data = df.withColumn(label, F.col(label).cast("double"))
     with _sides_for(data, features, label, key, kept, weight, seed) as sides:
-        fit = partial(fit_forest, label=label, seed=seed, **params)
-        _, scored = fit_and_score(sides, features, fit, classes=classes, label=label)
-        f1, acc = quality_report(scored, label)
+        f1 = acc = None
+        if sides.train_rows > 0:
+            fit = partial(fit_forest, label=label, seed=seed, **params)
+            _, scored = fit_and_score(sides, features, fit, classes=classes, label=label)
+            f1, acc = quality_report(scored, label)
     return one_row(
         df.sparkSession,
         [sides.rows_in, sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc],
@@ -292,6 +297,12 @@ def linear_workflow(
     data = df.withColumn(target, F.col(target).cast("double"))
     side_weight = weight if holdout else 1.0
     with _sides_for(data, features, target, key, kept, side_weight, seed) as sides:
+        if sides.train_rows == 0:
+            names = ["train", "test"] if holdout else ["train"]
+            rows = [(n, 0 if n == "train" else sides.test_rows, None, None) for n in names]
+            return df.sparkSession.createDataFrame(
+                rows, "split string, rows bigint, rmse double, r2 double"
+            )
         train = assemble_features(sides.train, features)
         model = fit_linear(train, label=target, **params)
         log_coefficients(f"linear regression of {target}", model, features)
@@ -350,8 +361,11 @@ def compare_feature_sets(
             int(compact_rows), int(c["kept"]), int(c["train"]), int(c["test"]),
             rows.filter("_k AND _t").drop("_k", "_t"), rows.filter("_k AND NOT _t").drop("_k", "_t"),
         )
-        _, scored = fit_and_score(sides, feats, partial(fit_forest, label=label), label=label)
-        f1, acc = quality_report(scored, label)
+        f1 = acc = None
+        if sides.train_rows > 0:
+            fit = partial(fit_forest, label=label, seed=seed)
+            _, scored = fit_and_score(sides, feats, fit, label=label)
+            f1, acc = quality_report(scored, label)
         return (str(cand["name"]), sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc)
 
     with cache_table(data.select(*used, *flags)) as compact:

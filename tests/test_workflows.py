@@ -57,8 +57,20 @@ def test_compare_feature_sets(table):
         {"name": "a_twice", "features": ["a", "a"], "keep_incomplete": True, "weight": 0.7},
         {"name": "complete", "features": ["c"], "keep_incomplete": False, "weight": 0.5,
          "drop": ["b"]},
+        {"name": "no_training", "features": ["a"], "keep_incomplete": True, "weight": 0.0},
     ]
     rows = {r.candidate: r for r in compare_feature_sets(table, candidates, "label", "key").collect()}
     assert rows["ab"].rows_used == 2700 and rows["a_twice"].rows_used == 3000
     assert rows["complete"].rows_used == 3000
     assert rows["ab"].weighted_f1 > rows["complete"].weighted_f1
+    assert rows["no_training"].train_rows == 0 and rows["no_training"].weighted_f1 is None
+
+
+def test_workflows_without_training_rows(table):
+    empty = table.limit(0)
+    lr = logistic_workflow(empty, ["a", "b"], "label", "key").first()
+    assert (lr.rows_in, lr.train_rows, lr.accuracy, lr.roc_auc) == (0, 0, None, None)
+    rf = forest_workflow(empty, ["a"], "label", "key").first()
+    assert (rf.rows_in, rf.weighted_f1) == (0, None)
+    lin = linear_workflow(empty, ["a"], "y", "key").collect()
+    assert [(r.split, r.rows, r.rmse) for r in lin] == [("train", 0, None), ("test", 0, None)]
