@@ -81,3 +81,42 @@ def test_rule_revenue_and_fixed_centres(features):
     centres = [(2.0, 50.0), (4.0, 100.0), (7.0, 180.0)]
     cost = kmeans_cost(features, centres, cols=["n_lines", "total_qty"]).first().cost
     assert round(cost) == 9287027
+
+
+def test_parse_order_lines(spark, folder):
+    from tabfit.operators.cleaning import parse_records
+
+    k = F.col("o_orderkey")
+    orders = read_table(spark, folder, "orders")
+    # Made-up intake text: id, price text with markers and gaps, class code.
+    price_txt = (
+        F.when(k % 43 == 0, F.lit("?"))
+        .when(k % 47 == 0, F.lit(None))
+        .otherwise(F.col("o_totalprice").cast("decimal(18,2)").cast("string"))
+    )
+    lines = orders.select(
+        k.alias("line_id"),
+        F.concat_ws(
+            ",", k.cast("string"), F.coalesce(price_txt, F.lit("")), (k % 2 * 2 + 2).cast("string")
+        ).alias("value"),
+    )
+    parsed, rejected = parse_records(lines, ["price", "class"], keep=["line_id"], marker_field=None)
+    assert (parsed.count(), rejected.count()) == (14339, 661)
+    assert parsed.filter(~F.col("class").isin(2.0, 4.0)).count() == 0
+
+
+def test_workflows_on_document_quality(spark, folder):
+    from tabfit.plans.workflows import forest_workflow, logistic_workflow
+
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels")
+    symbols = F.length(F.regexp_replace("text", r"[\p{L}\s]", ""))
+    table = docs.join(labels, "doc_id").select(
+        "doc_id", "n_chars",
+        (symbols / F.col("n_chars")).alias("symbol_ratio"),
+        F.col("quality").cast("double").alias("label"),
+    )
+    rf = forest_workflow(table, ["n_chars", "symbol_ratio"], "label", "doc_id", weight=0.7).first()
+    assert (rf.rows_in, rf.test_rows) == (399, 129) and rf.weighted_f1 > 0.9
+    lr = logistic_workflow(table, ["n_chars", "symbol_ratio"], "label", "doc_id").first()
+    assert lr.test_rows == 129 and lr.roc_auc > 0.85
