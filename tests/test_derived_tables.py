@@ -120,3 +120,40 @@ def test_workflows_on_document_quality(spark, folder):
     assert (rf.rows_in, rf.test_rows) == (399, 129) and rf.weighted_f1 > 0.9
     lr = logistic_workflow(table, ["n_chars", "symbol_ratio"], "label", "doc_id").first()
     assert lr.test_rows == 129 and lr.roc_auc > 0.85
+
+
+def test_csv_round_trips(spark, folder, workdir):
+    from tabfit.sources import csv_headerless, csv_inferred
+
+    k = F.col("o_orderkey")
+    orders = read_table(spark, folder, "orders")
+    # Faults made up for the test, placed by key (as in the cleaning test).
+    dirty = orders.select(
+        k.alias("order_id"),
+        F.when(k % 43 == 0, F.lit("?"))
+        .when(k % 47 == 0, F.lit(None))
+        .otherwise(F.col("o_totalprice").cast("decimal(18,2)").cast("string"))
+        .alias("price_txt"),
+        F.when(k % 5 == 0, F.lit(None).cast("double"))
+        .when(k % 53 == 0, F.lit(float("nan")))
+        .otherwise(F.col("o_totalprice"))
+        .alias("price"),
+        F.when(k % 4 == 0, F.col("o_orderpriority")).alias("priority"),
+    )
+    dirty.write.option("header", True).csv(f"{workdir}/with_header")
+    dirty.write.csv(f"{workdir}/no_header")
+
+    def same(a, b):
+        def norm(rows):
+            cells = (tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows)
+            return sorted(cells, key=lambda r: r[0])
+
+        return norm(a.collect()) == norm(b.collect())
+
+    back = csv_inferred(spark, f"{workdir}/with_header").withColumn(
+        "order_id", F.col("order_id").cast("bigint")
+    )
+    assert back.columns == dirty.columns and same(back, dirty)
+    raw = csv_headerless(spark, f"{workdir}/no_header")
+    assert raw.columns == ["_c0", "_c1", "_c2", "_c3"]
+    assert raw.count() == 15000 and dict(raw.dtypes)["_c2"] == "string"
