@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions import all_present, as_column, decimal_text_to_double, to_double
+from tabfit.functions import all_present, decimal_text_to_double, to_double
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -120,8 +120,3 @@ def parse_records(
     )
     rejected = staged.filter(~F.col("_ok")).select(*keep, F.col(value))
     return parsed, rejected
-
-
-def with_label(df: DataFrame, label: str | Column, out: str = "label") -> DataFrame:
-    """Add or replace a double label column."""
-    return df.withColumn(out, as_column(label).cast("double"))
