@@ -72,6 +72,36 @@ def species_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def normalised_species(col: str = "species"):
+    """Species text with case, surrounding spaces and a no-break space for
+    the hyphen made uniform; 'unknown' (a missing-label marker) becomes null."""
+    text = F.regexp_replace(F.lower(F.btrim(F.col(col))), "\u00a0", "-")
+    return F.when(text != F.lit("unknown"), text)
+
+
+def normalised_species_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The species forest on normalised species text.
+
+    Case and padding variants of one species join its class and 'unknown'
+    rows are left out; everything else (features, split by flower, forest
+    settings, metrics) is as in :func:`species_forest`, so the two results
+    show what label cleaning is worth.
+    """
+    raw = flowers(spark, base_dir).withColumn("species", normalised_species())
+    kept = raw.filter(all_present(raw, MEASUREMENTS + ["species"]))
+    labelled, classes = index_column(kept, frequency_index(kept, "species"), "species")
+    cols = [KEY, "label"] + MEASUREMENTS
+    with keyed_sides(labelled, F.lit(True), KEY, 0.7, SEED, columns=cols) as sides:
+        _, scored = fit_and_score(sides, MEASUREMENTS, fit_forest, classes=classes)
+        f1, acc = quality_report(scored)
+    return one_row(
+        spark,
+        [sides.rows_kept, classes, sides.train_rows, sides.test_rows, f1, acc],
+        "rows_kept bigint, classes bigint, train_rows bigint, test_rows bigint, "
+        "weighted_f1 double, accuracy double",
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 
 SPECIES_DICTIONARY_SQL = """

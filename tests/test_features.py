@@ -57,3 +57,13 @@ def test_index_labels(spark):
     df = spark.createDataFrame([(9.0,), (10.0,), (42.0,), (42.0,)], "v double")
     got = sorted((r.v, r.label) for r in index_labels(df, "v").collect())
     assert got == [(9.0, 2.0), (10.0, 1.0), (42.0, 0.0), (42.0, 0.0)]
+
+
+def test_normalised_species(spark):
+    from tabfit.plans.flowers import normalised_species
+
+    # Made-up species spellings: case, padding, a no-break space, the unknown marker.
+    values = ["flos-aurea", " FLOS-AUREA ", "Flos\u00a0aurea", "unknown", None]
+    df = spark.createDataFrame([(v,) for v in values], "species string")
+    got = [r[0] for r in df.select(normalised_species()).collect()]
+    assert got == ["flos-aurea", "flos-aurea", "flos-aurea", None, None]

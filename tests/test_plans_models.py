@@ -113,6 +113,8 @@ def test_biopsy_and_flower_models(spark, folder):
     assert 0 < by_patient.patients <= patients and by_patient.weighted_f1 > 0.8
     fr = flowers.species_forest(spark, folder).first()
     assert fr.classes >= 3 and fr.weighted_f1 > 0.8
+    norm = flowers.normalised_species_forest(spark, folder).first()
+    assert norm.classes <= fr.classes and norm.weighted_f1 > 0.8
     fl = flowers.species_logistic(spark, folder).first()
     assert fl.classes == fr.classes and 0 <= fl.nonzero_coefficients <= fl.classes * 4
 
