@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +11,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the session uses for checkpoints.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``SparkContext.setCheckpointDir``). When neither is set and the session
-    runs in local mode, a fresh temporary folder is used and registered, so a
-    laptop session works out of the box. On a cluster an unset checkpoint
-    folder is an error: a machine-local folder would not be visible to the
-    executors.
+    ``SparkContext.setCheckpointDir``). When neither is set, a folder inside
+    the session's warehouse (``spark.sql.warehouse.dir``) is used, which all
+    executors can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="tabfit-checkpoints-")
-        sc.setCheckpointDir(local)
-        return sc.getCheckpointDir() or local
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -45,6 +36,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tabfit-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    As ``written``, for large intermediate tables: the files are columnar and
+    compressed. They stay until the owner of the checkpoint folder clears it.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give iterative fits at least one partition per core.
 
