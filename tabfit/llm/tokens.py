@@ -25,14 +25,16 @@ class Encoder:
     bounds the memory; when it is reached, the lookup starts afresh.
     """
 
-    def __init__(self, path: str, words_kept: int = 1_200_000) -> None:
+    def __init__(self, path: str, words_kept: int = 1_600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.border, self.border_id = next(
             (token.content, at) for at, token in self.tokenizer.get_added_tokens_decoder().items() if token.special
         )
         self.words_kept = words_kept
+        # ids of words that stand alone, and of words after a space
         self.known: dict[str, bytes] = {}
+        self.after: dict[str, bytes] = {}
         # tokenizers that drop white space give a word the same ids with and without it
         self.spaced = self._ids([" a"]) != self._ids(["a"])
 
@@ -55,35 +57,36 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        missing = words - self.known.keys()
-        if len(self.known) + len(missing) > self.words_kept:
-            self.known.clear()
+    def _learn(self, words: set[str], known: dict[str, bytes], lead: str = "") -> None:
+        missing = words - known.keys()
+        if len(known) + len(missing) > self.words_kept:
+            known.clear()
             missing = words
         marked = [word for word in missing if "<|" in word]
         clean = list(missing.difference(marked))
-        self.known.update(zip(clean, self._ids(clean), strict=True))
-        self.known.update(zip(marked, self._plain(marked), strict=True))
+        known.update(zip(clean, self._ids([lead + word for word in clean]), strict=True))
+        known.update(zip(marked, self._plain([lead + word for word in marked]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text."""
+        alone, after = self.known.__getitem__, self.after.__getitem__
         if not self.spaced:
             split = [text.replace("\n", " ").split(" ") for text in texts]
-        else:
-            # a space before a character belongs to its word, a line break before one stands alone
-            split = []
-            for text in texts:
-                words: list[str] = []
-                for number, line in enumerate(LINE.split(text)):
-                    if number:
-                        words.append("\n")
-                    first, *rest = WORD.split(line)
-                    words.append(first)
-                    words += [" " + word for word in rest]
-                split.append(words)
-        self._learn(set().union(*split))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+            self._learn(set().union(*split), self.known)
+            return [b"".join(map(alone, words)) for words in split]
+        # a line break before a character stands alone, a space before one belongs to its word
+        lines = [[_spaced_words(line) for line in LINE.split(text)] for text in texts]
+        self._learn({"\n"}.union(words[0] for text in lines for words in text), self.known)
+        self._learn(set().union(*(words[1:] for text in lines for words in text)), self.after, " ")
+        return [
+            alone("\n").join([alone(words[0]) + b"".join(map(after, words[1:])) for words in text]) for text in lines
+        ]
+
+
+def _spaced_words(line: str) -> list[str]:
+    """Parts of a line between spaces that a character follows."""
+    words = line.split()
+    return words if words and " ".join(words) == line else WORD.split(line)
 
 
 @lru_cache(maxsize=2)
