@@ -60,7 +60,7 @@ def splitters(measured: DataFrame, shards: int, tolerance: float = 0.001, probes
             for n in range(1, probes + 1)
         ]
         tried = np.unique(np.array(steps, np.int64))
-        size = _below(measured, tried - 1)[:, 0]  # rows whose place is smaller than the candidate
+        size = _below(measured, tried)[:, 0]  # rows whose place is smaller than the candidate
         for at in np.flatnonzero(rough):
             inside = (tried > low[at]) & (tried < high[at])
             for place, bytes_ in zip(tried[inside], size[inside], strict=True):
@@ -91,7 +91,7 @@ def balanced_shards(docs: DataFrame, key: str, text: str, shards: int = 16, tole
     # each shard is numbered in several even parts, as places are spread evenly
     each = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
     starts = [a + (b - a) * n // each for a, b in zip(borders, borders[1:], strict=False) for n in range(each)]
-    before = _below(measured, np.array(starts, np.int64) - 1)[:, 1].tolist()
+    before = _below(measured, np.array(starts, np.int64))[:, 1].tolist()
     parts = spark.createDataFrame(
         [(n, n // each, before[n] - before[n - n % each]) for n in range(len(starts))],
         "part int, shard int, first long",

@@ -153,9 +153,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bytes occur in several surroundings, one row of each. The first and last
     row keep their keys: their other neighbour is in another range.
     """
-    table = pa.Table.from_batches(batches)
-    if not len(table):
+    held = [batch for batch in batches if len(batch)]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     head, tail = table["head"].to_numpy(), table["tail"].to_numpy()
     order = multikey_order(head, tail)
     head, tail = head[order], tail[order]
