@@ -12,14 +12,6 @@ from pyspark.sql import functions as F
 from tabfit.functions import as_column
 from tabfit.session import written
 
-# Dictionaries up to this many entries are broadcast when applied to rows
-# (a few megabytes at most); larger ones are joined with a shuffle, where
-# adaptive execution splits partitions of hot keys.
-BROADCAST_DICTIONARY_ROWS = 100_000
-# Dictionaries up to this many entries are numbered by one window task;
-# larger ones with the distributed range sort of ``ordered_positions``.
-SMALL_DICTIONARY_ROWS = 100_000
-
 
 def assemble_features(
     df: DataFrame, cols: Sequence[str], out: str = "features", handle_invalid: str = "error"
@@ -71,7 +63,6 @@ def frequency_index(
     text: Column | None = None,
     rows: str = "rows",
     out: str = "label_index",
-    small_rows: int | None = None,
 ) -> DataFrame:
     """Label dictionary: each distinct non-null value mapped to 0.0, 1.0, ...
 
@@ -79,26 +70,17 @@ def frequency_index(
     text (``text``, by default the value cast to string), ascending by code
     point, so '10.5' precedes '9.5'. Returns ``(col, rows, out)``. Counting
     is a partial-then-final aggregate, so a value holding most of the rows
-    costs no more than any other. A dictionary of at most ``small_rows``
-    entries (counted first) is numbered in one task; a larger one by a
-    distributed range sort.
+    costs no more than any other. Entries are numbered by a distributed range
+    sort, however many there are.
     """
     key_text = as_column(text) if text is not None else F.col(col).cast("string")
-    # Counted once and written: the size check and the numbering both read
-    # the written counts instead of aggregating the source twice.
-    counts = written(
+    counts = (
         df.filter(F.col(col).isNotNull())
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias(rows))
         .withColumn("_text", key_text)
     )
-    order = [F.desc(rows), F.asc("_text")]
-    limit = SMALL_DICTIONARY_ROWS if small_rows is None else small_rows
-    if counts.count() <= limit:
-        # A checked-small dictionary is numbered in one task.
-        numbered = counts.withColumn("_pos", F.row_number().over(Window.orderBy(*order)) - 1)
-    else:
-        numbered = ordered_positions(counts, order, "_pos")
+    numbered = ordered_positions(counts, [F.desc(rows), F.asc("_text")], "_pos")
     return numbered.select(col, rows, F.col("_pos").cast("double").alias(out))
 
 
@@ -108,21 +90,16 @@ def index_column(
     col: str,
     index: str = "label_index",
     out: str = "label",
-    max_broadcast_rows: int = BROADCAST_DICTIONARY_ROWS,
 ) -> tuple[DataFrame, int]:
     """Attach the dictionary index of ``col`` to every row, as column ``out``.
 
-    The dictionary's size is counted first: up to ``max_broadcast_rows``
-    entries it is broadcast (no shuffle of the rows); beyond that it is a
-    shuffled join. The label column carries class-count metadata, so MLlib
+    Spark chooses the join by the dictionary's size. The label column carries class-count metadata, so MLlib
     classifiers know every class even if the training side lacks one.
     Returns ``(indexed rows, number of classes)``. Values missing from the
     dictionary get a null index.
     """
     size = dictionary.count()
     lookup = dictionary.select(F.col(col), F.col(index).alias(out))
-    if size <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
     joined = df.drop(out).join(lookup, on=col, how="left")
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(size), "name": out}}
     return joined.withColumn(out, F.col(out).alias(out, metadata=meta)), int(size)

@@ -28,8 +28,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.session import spread
-
 SEED = 5043
 
 
@@ -37,15 +35,14 @@ SEED = 5043
 def training_frame(train: DataFrame, features: str, label: str | None) -> Iterator[DataFrame]:
     """The training rows reduced to features (and label), kept for the fit's passes.
 
-    Iterative fits read their input many times (statistics, splits, one pass
-    per iteration or tree level). Keeping just the two columns they use,
-    spread over the cluster's cores and spilled to disk when memory is
-    short, means each pass reads compact cached blocks instead of
-    recomputing the scan, cleaning and feature assembly. Released after
-    the fit.
+    Linear and clustering fits read their input many times. Keeping just the
+    two columns they use, spilled to disk when memory is short, means each
+    pass reads compact cached blocks instead of recomputing the scan, cleaning
+    and feature assembly. The rows keep the input's own partitions, so results
+    do not depend on the number of cores. Released after the fit.
     """
     cols = [features] if label is None else [features, label]
-    kept = spread(train.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield kept
     finally:
@@ -113,7 +110,8 @@ def fit_forest(
         maxDepth=max_depth,
         **params,
     )
-    return _fit(rf, train, features, label)
+    # forests keep their own compact copy of the rows
+    return rf.fit(train.select(features, label))
 
 
 def fit_linear(

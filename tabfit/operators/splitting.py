@@ -3,8 +3,8 @@
 ``keyed_split`` is the default: the side of a row depends only on its key
 and the seed, so it is repeatable across runs, partitionings and retries,
 and all rows sharing a key (repeats, corrections, samples of one patient)
-land on the same side. ``random_split`` reproduces Spark's seeded
-``randomSplit``, whose assignment depends on partitioning.
+land on the same side. ``random_split`` draws sides at random from a seed;
+its assignment depends on partitioning.
 """
 
 from __future__ import annotations
@@ -57,17 +57,19 @@ def random_split(
     part: str = "part",
     names: Sequence[str] = (TRAIN, TEST),
 ) -> DataFrame:
-    """Seeded random split without a key, as ``DataFrame.randomSplit``.
+    """Seeded random split without a key, in one projection.
 
     Each input row appears in exactly one part; part sizes are approximate.
     The same seed, data and partitioning give the same assignment.
     """
-    pieces = df.randomSplit(list(weights), seed)
-    out = None
-    for name, piece in zip(names, pieces):
-        labelled = piece.withColumn(part, F.lit(name))
-        out = labelled if out is None else out.unionByName(labelled)
-    return out
+    drawn, below, side = F.col("_drawn"), 0.0, F.lit(names[len(weights) - 1])
+    borders = []
+    for weight in weights[:-1]:
+        below += weight / sum(weights)
+        borders.append(below)
+    for name, border in reversed(list(zip(names, borders))):
+        side = F.when(drawn < border, F.lit(name)).otherwise(side)
+    return df.withColumn("_drawn", F.rand(seed)).withColumn(part, side).drop("_drawn")
 
 
 def train_test_split(

@@ -7,8 +7,6 @@ Intake lines are comma-separated text: an id, nine scores and the class.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from tabfit.functions import all_present
 from tabfit.operators.cleaning import binarize_label, cast_double, drop_marker_rows, parse_records
 from tabfit.operators.models import fit_forest
 from tabfit.plans.workflows import (
+    Sides,
     classifier_report,
     fit_and_score,
     keyed_sides,
@@ -25,8 +24,6 @@ from tabfit.plans.workflows import (
 from tabfit.sources import read_table
 from tabfit.plans._sql import decimal_number, present
 
-log = logging.getLogger("tabfit")
-
 SEED = 5043
 MALIGNANT = 4
 # Score columns in file order (fields 1-9 of an intake line); field 10 is the class.
@@ -71,20 +68,21 @@ def parse_intake_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Intake lines turned into typed records; rejected lines are counted and logged."""
-    parsed, rejected = parse_intake_lines(biopsy_lines(spark, base_dir))
-    log.info("biopsy intake: %d lines rejected", rejected.count())
-    return parsed
+    """Intake lines turned into typed records."""
+    return parse_intake_lines(biopsy_lines(spark, base_dir))[0]
 
 
 def malignancy_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logistic malignancy model from raw intake lines; hold-out counts and ROC area."""
+    """Logistic malignancy model from raw intake lines; hold-out counts and ROC area.
+
+    The number of lines that do not parse is printed.
+    """
     lines = biopsy_lines(spark, base_dir)
-    parsed, rejected = parse_intake_lines(lines)
-    lines_in = lines.count()
-    log.info("biopsy intake: %d lines rejected", rejected.count())
+    parsed, _ = parse_intake_lines(lines)
     records = binarize_label(parsed, "class", MALIGNANT)
     report = logistic_workflow(records, SCORES, "label", "line_id", kept=F.lit(True), seed=SEED)
+    lines_in = lines.count()  # read from the file's row counts, without parsing
+    print(f"biopsy intake: {lines_in - report.first()['rows_kept']} of {lines_in} lines rejected")
     return report.select(
         F.lit(lines_in).cast("bigint").alias("lines_in"),
         F.col("rows_kept").alias("lines_kept"),
@@ -92,15 +90,19 @@ def malignancy_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def malignancy_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Random-forest malignancy model on the typed table, split by patient."""
+def malignancy_sides(spark: SparkSession, base_dir: str) -> Sides:
+    """Complete samples without the missing-value marker, split by patient."""
     raw = biopsies(spark, base_dir)
     marker = raw["bare_nuclei"].eqNullSafe(F.lit("?"))
     df = cast_double(raw.withColumn("_marker", marker), ["bare_nuclei"])
     df = binarize_label(df, "class", MALIGNANT)
     kept = ~F.col("_marker") & all_present(df, SCORES)
-    cols = ["sample_id", "label"] + SCORES
-    with keyed_sides(df, kept, "sample_id", 0.7, SEED, columns=cols) as sides:
+    return keyed_sides(df, kept, "sample_id", 0.7, SEED, columns=["sample_id", "label"] + SCORES)
+
+
+def malignancy_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random-forest malignancy model on the typed table, split by patient."""
+    with malignancy_sides(spark, base_dir) as sides:
         _, scored = fit_and_score(sides, SCORES, fit_forest)
         f1, _, report = classifier_report(scored)
     return one_row(
@@ -123,18 +125,15 @@ def malignancy_forest_by_patient(spark: SparkSession, base_dir: str) -> DataFram
     no more than one with a single sample. Returns one row: patients,
     weighted F1, accuracy and the ROC area of that highest probability.
     """
-    raw = biopsies(spark, base_dir)
-    marker = raw["bare_nuclei"].eqNullSafe(F.lit("?"))
-    df = binarize_label(cast_double(raw.withColumn("_marker", marker), ["bare_nuclei"]), "class", MALIGNANT)
-    kept = ~F.col("_marker") & all_present(df, SCORES)
-    cols = ["sample_id", "label"] + SCORES
-    with keyed_sides(df, kept, "sample_id", 0.7, SEED, columns=cols) as sides:
+    with malignancy_sides(spark, base_dir) as sides:
         _, scored = fit_and_score(sides, SCORES, fit_forest)
-        patients = scored.groupBy("sample_id").agg(
+        patients = scored and scored.groupBy("sample_id").agg(
             F.max("label").alias("label"), F.max(F.col("prob")[1]).alias("score")
-        ).withColumn("prediction", (F.col("score") > 0.5).cast("double"))
-        f1, acc, report = classifier_report(patients.withColumn("raw", F.array(-F.col("score"), F.col("score"))))
-        count = patients.count()
+        ).withColumn("prediction", (F.col("score") > 0.5).cast("double")).withColumn(
+            "raw", F.array(-F.col("score"), F.col("score"))
+        )
+        f1, acc, report = classifier_report(patients)
+        count = 0 if scored is None else report.tn + report.fp + report.fn + report.tp
     return one_row(
         spark, [count, f1, acc, report.roc_auc],
         "patients bigint, weighted_f1 double, accuracy double, roc_auc double",

@@ -31,9 +31,8 @@ def species_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequency_index(flowers(spark, base_dir), "species")
 
 
-def species_sides(spark: SparkSession, base_dir: str) -> tuple[Sides, int]:
+def species_sides(raw: DataFrame) -> tuple[Sides, int]:
     """Complete rows labelled by species rank over the kept rows, split by flower."""
-    raw = flowers(spark, base_dir)
     kept = raw.filter(all_present(raw, MEASUREMENTS + ["species"]))
     dictionary = frequency_index(kept, "species")
     labelled, classes = index_column(kept, dictionary, "species")
@@ -41,23 +40,28 @@ def species_sides(spark: SparkSession, base_dir: str) -> tuple[Sides, int]:
     return keyed_sides(labelled, F.lit(True), KEY, 0.7, SEED, columns=cols), classes
 
 
-def species_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Multiclass random forest on the four measurements; hold-out weighted F1."""
-    sides, classes = species_sides(spark, base_dir)
+def _forest_report(raw: DataFrame) -> DataFrame:
+    """Fit the species forest on a table of flowers and report its hold-out quality."""
+    sides, classes = species_sides(raw)
     with sides:
         _, scored = fit_and_score(sides, MEASUREMENTS, fit_forest, classes=classes)
         f1, acc = quality_report(scored)
     return one_row(
-        spark,
+        raw.sparkSession,
         [sides.rows_kept, classes, sides.train_rows, sides.test_rows, f1, acc],
         "rows_kept bigint, classes bigint, train_rows bigint, test_rows bigint, "
         "weighted_f1 double, accuracy double",
     )
 
 
+def species_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multiclass random forest on the four measurements; hold-out weighted F1."""
+    return _forest_report(flowers(spark, base_dir))
+
+
 def species_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multinomial elastic-net logistic regression; hold-out weighted F1."""
-    sides, classes = species_sides(spark, base_dir)
+    sides, classes = species_sides(flowers(spark, base_dir))
     with sides:
         model, scored = fit_and_score(
             sides, MEASUREMENTS, lambda train: fit_logistic(train, family="multinomial"),
@@ -66,7 +70,7 @@ def species_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
         f1, acc = quality_report(scored)
     return one_row(
         spark,
-        [classes, sides.train_rows, sides.test_rows, f1, acc, nonzero_coefficients(model)],
+        [classes, sides.train_rows, sides.test_rows, f1, acc, model and nonzero_coefficients(model)],
         "classes bigint, train_rows bigint, test_rows bigint, weighted_f1 double, "
         "accuracy double, nonzero_coefficients int",
     )
@@ -87,19 +91,7 @@ def normalised_species_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     settings, metrics) is as in :func:`species_forest`, so the two results
     show what label cleaning is worth.
     """
-    raw = flowers(spark, base_dir).withColumn("species", normalised_species())
-    kept = raw.filter(all_present(raw, MEASUREMENTS + ["species"]))
-    labelled, classes = index_column(kept, frequency_index(kept, "species"), "species")
-    cols = [KEY, "label"] + MEASUREMENTS
-    with keyed_sides(labelled, F.lit(True), KEY, 0.7, SEED, columns=cols) as sides:
-        _, scored = fit_and_score(sides, MEASUREMENTS, fit_forest, classes=classes)
-        f1, acc = quality_report(scored)
-    return one_row(
-        spark,
-        [sides.rows_kept, classes, sides.train_rows, sides.test_rows, f1, acc],
-        "rows_kept bigint, classes bigint, train_rows bigint, test_rows bigint, "
-        "weighted_f1 double, accuracy double",
-    )
+    return _forest_report(flowers(spark, base_dir).withColumn("species", normalised_species()))
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -6,13 +6,11 @@ decimal, many ties, rare nulls and a few extreme outliers.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
-from tabfit.operators.features import assemble_features, frequency_index, index_column
-from tabfit.operators.metrics import regression_quality
+from tabfit.operators.features import assemble_features, frequency_index
 from tabfit.operators.models import (
     fit_linear,
     model_coefficients,
@@ -21,20 +19,18 @@ from tabfit.operators.models import (
     training_history,
 )
 from tabfit.operators.profiling import describe_columns, first_rows
+from tabfit.operators.splitting import training_side
 from tabfit.plans.workflows import (
     Sides,
+    fit_linear_sides,
     keyed_sides,
     linear_workflow,
-    log_coefficients,
-    log_history,
     one_row,
+    rank_target,
 )
-from tabfit.session import written
 from tabfit.sources import read_table
 
 
-log = logging.getLogger("tabfit")
-
 SEED = 5043
 KEY = "sale_id"
 TARGET = "price"
@@ -74,69 +70,90 @@ def price_sides(spark: SparkSession, base_dir: str, keep: bool = True) -> Sides:
     return keyed_sides(df, all_present(df, FEATURES + [TARGET]), KEY, 0.7, SEED, columns=cols)
 
 
-def _fit(sides: Sides):
-    train = assemble_features(sides.train, FEATURES)
-    model = fit_linear(train, label=TARGET)
-    log_coefficients("house price linear", model, FEATURES)
-    log_history("house price linear", model)
-    return train, model
-
-
 def price_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training and hold-out RMSE and R squared of the elastic-net price model."""
     return linear_workflow(house_sales(spark, base_dir), FEATURES, TARGET, KEY, weight=0.7, seed=SEED)
 
 
+def _model(spark: SparkSession, base_dir: str):
+    """The fitted price model (None without training rows)."""
+    with price_sides(spark, base_dir) as sides:
+        return fit_linear_sides(sides, FEATURES, TARGET)[0]
+
+
 def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and coefficients of the price model, one term per row."""
-    with price_sides(spark, base_dir) as sides:
-        _, model = _fit(sides)
-    return model_coefficients(spark, model, FEATURES)
+    return model_coefficients(spark, _model(spark, base_dir), FEATURES)
 
 
 def linear_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regularized training objective at each solver iteration."""
-    with price_sides(spark, base_dir) as sides:
-        _, model = _fit(sides)
-    return training_history(spark, model)
+    return training_history(spark, _model(spark, base_dir))
 
 
 def price_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Actual price, prediction and residual of each hold-out sale (written to
-    the checkpoint folder before the kept input is released)."""
-    with price_sides(spark, base_dir) as sides:
-        _, model = _fit(sides)
-        scored = model.transform(assemble_features(sides.test, FEATURES))
-        out = residuals(scored, TARGET).select(KEY, TARGET, "prediction", "residual")
-        return written(out)
+    """Actual price, prediction and residual of each hold-out sale, scored as the result is read."""
+    model = _model(spark, base_dir)
+    df = house_sales(spark, base_dir)
+    test = df.filter(all_present(df, FEATURES + [TARGET]) & ~training_side(KEY, 0.7, SEED))
+    scored = model.transform(assemble_features(test, FEATURES))
+    return residuals(scored, TARGET).select(KEY, TARGET, "prediction", "residual")
 
 
 def price_rank_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear fit of the price's frequency rank on every complete sale, in-sample.
 
-    The price dictionary is built over the kept rows and attached to them;
-    the fit has no hold-out.
+    The price dictionary is built over the kept rows; there is no hold-out.
+    A summary of the residuals of all rows is printed.
     """
     raw = house_sales(spark, base_dir)
-    kept = raw.filter(all_present(raw, FEATURES + [TARGET]))
-    dictionary = frequency_index(kept, TARGET, out="rank")
-    ranked, distinct = index_column(kept, dictionary, TARGET, index="rank", out="rank")
-    data = assemble_features(ranked, FEATURES)
-    model = fit_linear(data, label="rank")
-    log_coefficients("house price rank linear", model, FEATURES)
-    log_history("house price rank linear", model)
-    scored = residuals(model.transform(data), "rank")
-    if log.isEnabledFor(logging.INFO):
-        shown = scored.select(KEY, "rank", "prediction", "residual").take(20)
-        log.info("house price rank linear: first residuals %s", [tuple(r) for r in shown])
-    q = regression_quality(scored, "rank").first()
+    ranked, distinct = rank_target(raw, TARGET, all_present(raw, FEATURES + [TARGET]))
+    with keyed_sides(ranked, F.lit(True), KEY, None, columns=[KEY, TARGET] + FEATURES) as sides:
+        model, ((_, rows, rmse, r2), _) = fit_linear_sides(sides, FEATURES, TARGET)
+        if model is not None:
+            scored = residuals(model.transform(assemble_features(sides.train, FEATURES)), TARGET)
+            low, mean, high = scored.agg(F.min("residual"), F.avg("residual"), F.max("residual")).first()
+            print(f"house price rank: residuals from {low:.6g} to {high:.6g}, mean {mean:.6g}")
+    values = [rows, distinct, float(distinct - 1) if distinct else None, model and total_iterations(model), rmse, r2]
     return one_row(
-        spark,
-        [q["rows"], distinct, float(distinct - 1), total_iterations(model), q["rmse"], q["r2"]],
+        spark, values,
         "rows bigint, distinct_prices bigint, max_rank double, iterations int, rmse double, r2 double",
     )
 
 
+def price_outlier_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price model with and without extreme training prices, judged on the same hold-out sales.
+
+    Prices more than three quartile ranges outside the quartiles of the
+    training prices are extreme. One row per variant ('all', 'trimmed'):
+    training rows, intercept, coefficients, and the RMSE over all hold-out
+    sales and over those of typical price. Null where there is nothing to fit
+    or judge.
+    """
+    schema = "variant string, train_rows bigint, intercept double, " + "".join(
+        f"coef_{name} double, " for name in FEATURES
+    ) + "test_rows bigint, rmse double, typical_rows bigint, typical_rmse double"
+    out = []
+    with price_sides(spark, base_dir) as sides:
+        low, high = sides.train.agg(F.percentile(TARGET, F.array(F.lit(0.25), F.lit(0.75)))).first()[0] or (0.0, 0.0)
+        typical = F.col(TARGET).between(low - 3 * (high - low), high + 3 * (high - low))
+        test = assemble_features(sides.test, FEATURES)
+        for variant, train in (("all", sides.train), ("trimmed", sides.train.filter(typical))):
+            rows = train.count()
+            if rows:
+                model = fit_linear(assemble_features(train, FEATURES), label=TARGET)
+                terms = [float(model.intercept), *model.coefficients.toArray().tolist()]
+                error = (F.col(TARGET) - F.col("prediction")) ** 2
+                judged = model.transform(test).agg(
+                    F.count(F.lit(1)), F.sqrt(F.avg(error)), F.count_if(typical), F.sqrt(F.avg(F.when(typical, error)))
+                ).first()
+            else:
+                terms = [None] * (1 + len(FEATURES))
+                judged = (sides.test_rows, None, test.filter(typical).count(), None)
+            out.append((variant, rows, *terms, *judged))
+    return spark.createDataFrame(out, schema)
+
+
 # ------------------------------------------------------------------ reference SQL
 
 FIRST_HOUSE_SALES_SQL = "SELECT * FROM house_sales ORDER BY sale_id LIMIT 20"

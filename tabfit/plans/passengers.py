@@ -22,11 +22,10 @@ from tabfit.operators.cleaning import (
     select_columns,
 )
 from tabfit.operators.features import assemble_features, features_array, frequency_index, index_column
-from tabfit.operators.metrics import regression_quality, roc_auc
+from tabfit.operators.metrics import roc_auc
 from tabfit.operators.models import (
     feature_importances,
     fit_forest,
-    fit_linear,
     fit_logistic,
     model_coefficients,
     score_rows,
@@ -34,20 +33,20 @@ from tabfit.operators.models import (
     with_class_count,
 )
 from tabfit.operators.profiling import missing_profile
-from tabfit.operators.splitting import keyed_split, random_split
+from tabfit.operators.splitting import keyed_split, random_split, training_side
 from tabfit.plans.workflows import (
+    fit_linear_sides,
     Sides,
     binary_report,
     compare_feature_sets,
     fit_and_score,
     forest_workflow,
     keyed_sides,
-    log_coefficients,
+    print_coefficients,
     logistic_workflow,
     one_row,
     quality_report,
 )
-from tabfit.session import written
 from tabfit.sources import cache_table, publish_view, read_table
 from tabfit.plans._sql import decimal_number, key_fraction, present
 
@@ -272,7 +271,8 @@ def logistic_sides(spark: SparkSession, base_dir: str, keep: bool = True) -> Sid
 
 def _logistic(sides: Sides):
     model, scored = fit_and_score(sides, LOGISTIC_FEATURES, fit_logistic)
-    log_coefficients("survival logistic", model, LOGISTIC_FEATURES)
+    if model is not None:
+        print_coefficients("survival logistic", model, LOGISTIC_FEATURES)
     return model, scored
 
 
@@ -305,20 +305,22 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 def logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Margins, survival probability and predicted class of hold-out rows.
 
-    The scored rows are written to the checkpoint folder before the job's
-    kept copy of the input is released, so reading them re-runs nothing.
+    The model is fitted at once; the hold-out rows are scored as the result is
+    read, in one scan.
     """
     margin = F.col("raw")[1]
     with logistic_sides(spark, base_dir) as sides:
-        _, scored = _logistic(sides)
-        return written(scored.select(
-            KEY, "recorded_at", "label",
-            margin.alias("margin"),
-            F.col("raw")[0].alias("raw_0"),
-            margin.alias("raw_1"),
-            F.col("prob")[1].alias("probability_1"),
-            "prediction",
-        ))
+        model, _ = _logistic(sides)
+    df, kept = _logistic_flags(passengers(spark, base_dir))
+    test = df.filter(kept & ~training_side(KEY, 0.7, SEED))
+    return score_rows(model, assemble_features(test, LOGISTIC_FEATURES)).select(
+        KEY, "recorded_at", "label",
+        margin.alias("margin"),
+        F.col("raw")[0].alias("raw_0"),
+        margin.alias("raw_1"),
+        F.col("prob")[1].alias("probability_1"),
+        "prediction",
+    )
 
 
 def logistic_indexed_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -334,7 +336,7 @@ def logistic_indexed_label(spark: SparkSession, base_dir: str) -> DataFrame:
         agrees = dictionary.agg(
             F.coalesce(F.bool_and(F.col("label_index") == F.col("label")), F.lit(True))
         ).first()[0]
-        evaluated, _ = index_column(scored, dictionary, "label", out="label_index")
+        evaluated = scored and index_column(scored, dictionary, "label", out="label_index")[0]
         r = binary_report(evaluated, "label_index")
     return one_row(
         spark,
@@ -386,17 +388,19 @@ def forest_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tree votes, class-1 probability and prediction of hold-out rows (written
-    to the checkpoint folder, as in :func:`logistic_scores`)."""
+    """Tree votes, class-1 probability and prediction of hold-out rows, scored
+    as the result is read (see :func:`logistic_scores`)."""
     with forest_sides(spark, base_dir) as sides:
-        _, scored = fit_and_score(sides, FOREST_FEATURES, fit_forest)
-        return written(scored.select(
-            KEY, "recorded_at", "label",
-            F.col("raw")[0].alias("raw_0"),
-            F.col("raw")[1].alias("raw_1"),
-            F.col("prob")[1].alias("probability_1"),
-            "prediction",
-        ))
+        model, _ = fit_and_score(sides, FOREST_FEATURES, fit_forest)
+    df = _forest_frame(spark, base_dir)
+    test = df.filter(all_present(df) & ~training_side(KEY, 0.69, SEED))
+    return score_rows(model, assemble_features(test, FOREST_FEATURES)).select(
+        KEY, "recorded_at", "label",
+        F.col("raw")[0].alias("raw_0"),
+        F.col("raw")[1].alias("raw_1"),
+        F.col("prob")[1].alias("probability_1"),
+        "prediction",
+    )
 
 
 def forest_depth_choice(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,8 +410,8 @@ def forest_depth_choice(spark: SparkSession, base_dir: str) -> DataFrame:
         train = with_class_count(assemble_features(sides.train, FOREST_FEATURES), "label", 2)
         test = assemble_features(sides.test, FOREST_FEATURES)
         for depth in (4, 5):
-            model = fit_forest(train, max_depth=depth)
-            f1, acc = quality_report(score_rows(model, test))
+            scored = score_rows(fit_forest(train, max_depth=depth), test) if sides.train_rows else None
+            f1, acc = quality_report(scored)
             rows.append((depth, sides.test_rows, f1, acc))
     return spark.createDataFrame(
         rows, "max_depth int, test_rows bigint, weighted_f1 double, accuracy double"
@@ -445,13 +449,10 @@ def feature_set_comparison(
 def survival_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic-net linear fit of the 0/1 label; training-side summary."""
     with forest_sides(spark, base_dir) as sides:
-        train = assemble_features(sides.train, FOREST_FEATURES)
-        model = fit_linear(train)
-        log_coefficients("survival linear", model, FOREST_FEATURES)
-        q = regression_quality(model.transform(train), "label").first()
+        model, ((_, _, rmse, r2), _) = fit_linear_sides(sides, FOREST_FEATURES, "label")
     return one_row(
         spark,
-        [sides.train_rows, total_iterations(model), q["rmse"], q["r2"]],
+        [sides.train_rows, model and total_iterations(model), rmse, r2],
         "train_rows bigint, iterations int, rmse double, r2 double",
     )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
-from tabfit.operators.features import assemble_features
+from tabfit.operators.features import assemble_features, frequency_index, index_column
 from tabfit.operators.metrics import class_quality, confusion_counts, regression_quality, roc_auc
 from tabfit.operators.models import (
     SEED,
@@ -26,9 +25,6 @@ from tabfit.operators.models import (
 from tabfit.operators.splitting import training_side
 from tabfit.sources import cache_table
 
-log = logging.getLogger("tabfit")
-
-
 @dataclass
 class Sides:
     """Cleaned rows split into training and test sides, with their counts.
@@ -61,7 +57,7 @@ def keyed_sides(
     df: DataFrame,
     kept: Column,
     key: str,
-    weight: float = 0.7,
+    weight: float | None = 0.7,
     seed: int = SEED,
     drop: Sequence[str] = (),
     columns: Sequence[str] | None = None,
@@ -69,7 +65,8 @@ def keyed_sides(
     """Flag kept rows and their side, and count all four totals in one pass.
 
     ``kept`` is the cleaning predicate; rows failing it are on neither side.
-    The side depends only on ``key`` (see ``tabfit.operators.splitting``).
+    The side depends only on ``key`` (see ``tabfit.operators.splitting``);
+    without a ``weight`` every kept row is on the training side.
     ``drop`` names helper columns the predicate needed, removed afterwards.
 
     With ``columns``, the one scan that cleans the source also fills a
@@ -79,15 +76,11 @@ def keyed_sides(
     scoring and the metrics then read that copy instead of the source.
     Release it by using the result in a ``with`` block.
     """
-    flagged = df.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn(
-        "_train", training_side(key, weight, seed)
-    )
+    side = F.lit(True) if weight is None else training_side(key, weight, seed)
+    flagged = df.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn("_train", side)
     k, t = F.col("_kept"), F.col("_train")
     cached = None
     if columns is not None:
-        # Not re-partitioned here: the fit spreads its own two-column input,
-        # so jobs with the same training rows train on identical partitions
-        # whatever other columns they carry.
         names = list(dict.fromkeys(columns))
         narrow = flagged.select(*[F.when(k, F.col(n)).alias(n) for n in names], k, t)
         cached = narrow.persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,12 +104,17 @@ def fit_and_score(
     fit: Callable[[DataFrame], object],
     classes: int | None = 2,
     label: str = "label",
-) -> tuple[object, DataFrame]:
+) -> tuple[object | None, DataFrame | None]:
     """Assemble features, fit on the training side and score the test side.
 
+    Without training rows there is no model: both results are None, for which
+    the reports of this module return nulls.
+
     ``classes`` declares the label's class count to the classifier (2 for
     survival or malignancy); pass None for regression targets.
     """
+    if sides.train_rows == 0:
+        return None, None
     train = assemble_features(sides.train, features)
     if classes is not None:
         train = with_class_count(train, label, classes)
@@ -127,22 +125,24 @@ def fit_and_score(
 
 @dataclass
 class BinaryReport:
-    tn: int
-    fp: int
-    fn: int
-    tp: int
-    accuracy: float | None
-    error_rate: float | None
-    roc_auc: float | None
+    tn: int | None = None
+    fp: int | None = None
+    fn: int | None = None
+    tp: int | None = None
+    accuracy: float | None = None
+    error_rate: float | None = None
+    roc_auc: float | None = None
 
 
-def binary_report(scored: DataFrame, label: str = "label", score: Column | None = None) -> BinaryReport:
+def binary_report(scored: DataFrame | None, label: str = "label", score: Column | None = None) -> BinaryReport:
     """Confusion counts, hit and miss ratios and ROC area of scored test rows.
 
     ``score`` defaults to the positive raw score (the margin for logistic
     regression, the class-1 votes for a forest). The scored rows are kept
     for the two passes and released afterwards.
     """
+    if scored is None:
+        return BinaryReport()
     score = F.col("raw")[1] if score is None else score
     kept = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -156,16 +156,20 @@ def binary_report(scored: DataFrame, label: str = "label", score: Column | None
     return BinaryReport(int(c["tn"]), int(c["fp"]), int(c["fn"]), int(c["tp"]), acc, err, area)
 
 
-def quality_report(scored: DataFrame, label: str = "label") -> tuple[float | None, float | None]:
+def quality_report(scored: DataFrame | None, label: str = "label") -> tuple[float | None, float | None]:
     """Weighted F1 and accuracy of scored test rows."""
+    if scored is None:
+        return None, None
     row = class_quality(scored, label).first()
     return row["weighted_f1"], row["accuracy"]
 
 
 def classifier_report(
-    scored: DataFrame, label: str = "label"
+    scored: DataFrame | None, label: str = "label"
 ) -> tuple[float | None, float | None, BinaryReport]:
     """Weighted F1, accuracy and the binary report, from one kept copy of the scores."""
+    if scored is None:
+        return None, None, BinaryReport()
     kept = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         f1, acc = quality_report(kept, label)
@@ -180,17 +184,16 @@ def one_row(spark: SparkSession, values: Sequence, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(values)], schema)
 
 
-def log_coefficients(what: str, model, names: Sequence[str]) -> None:
-    """Log a fitted linear model's intercept and coefficients."""
-    coefs = model.coefficients.toArray().tolist()
-    terms = ", ".join(f"{n}={v:.6g}" for n, v in zip(names, coefs))
-    log.info("%s: intercept=%.6g %s", what, model.intercept, terms)
+def print_coefficients(what: str, model, names: Sequence[str]) -> None:
+    """Print a fitted linear model's intercept and coefficients."""
+    terms = "".join(f"\n  {name}: {value:.6g}" for name, value in zip(names, model.coefficients.toArray()))
+    print(f"{what}: intercept {model.intercept:.6g}, coefficients{terms}")
 
 
-def log_history(what: str, model) -> None:
-    """Log a fitted model's objective value per solver iteration."""
+def print_history(what: str, model) -> None:
+    """Print a fitted model's objective value per solver iteration."""
     history = ", ".join(f"{v:.6g}" for v in model.summary.objectiveHistory)
-    log.info("%s: %d iterations, objective history [%s]", what, model.summary.totalIterations, history)
+    print(f"{what}: {model.summary.totalIterations} iterations, objective history [{history}]")
 
 
 # ---------------------------------------------------------------- generic workflows
@@ -207,7 +210,7 @@ QUALITY_SCHEMA = (
 
 def _sides_for(
     df: DataFrame, features: Sequence[str], label: str, key: str,
-    kept: Column | None, weight: float, seed: int,
+    kept: Column | None, weight: float | None, seed: int,
 ) -> Sides:
     if kept is None:
         kept = all_present(df, list(features) + [label])
@@ -239,7 +242,7 @@ def logistic_workflow(
             return one_row(df.sparkSession, counts + [None] * 7, BINARY_SCHEMA)
         fit = partial(fit_logistic, label=label, **params)
         model, scored = fit_and_score(sides, features, fit, label=label)
-        log_coefficients(f"logistic regression of {label}", model, features)
+        print_coefficients(f"logistic regression of {label}", model, features)
         r = binary_report(scored, label)
     return one_row(
         df.sparkSession,
@@ -277,6 +280,31 @@ def forest_workflow(
     )
 
 
+def fit_linear_sides(sides: Sides, features: Sequence[str], target: str, **params) -> tuple[object | None, list[tuple]]:
+    """Fit a linear model on the training side, print it, and judge it on each side.
+
+    Returns the model and (side, rows, RMSE, R squared) for 'train' and 'test';
+    without training rows no model, and nulls.
+    """
+    if sides.train_rows == 0:
+        return None, [("train", 0, None, None), ("test", sides.test_rows, None, None)]
+    train = assemble_features(sides.train, features)
+    model = fit_linear(train, label=target, **params)
+    print_coefficients(f"linear regression of {target}", model, features)
+    print_history(f"linear regression of {target}", model)
+    frames = [("train", train), ("test", assemble_features(sides.test, features))]
+    return model, [
+        (name, *regression_quality(model.transform(frame), target).first()) for name, frame in frames
+    ]
+
+
+def rank_target(df: DataFrame, target: str, kept: Column) -> tuple[DataFrame, int]:
+    """Kept rows with the target replaced by its frequency rank among them, and the number of ranks."""
+    rows = df.filter(kept)
+    ranked, distinct = index_column(rows, frequency_index(rows, target, out="_rank"), target, index="_rank", out="_target")
+    return ranked.drop(target).withColumnRenamed("_target", target), distinct
+
+
 def linear_workflow(
     df: DataFrame,
     features: Sequence[str],
@@ -286,35 +314,25 @@ def linear_workflow(
     weight: float = 0.7,
     seed: int = SEED,
     holdout: bool = True,
+    index_target: bool = False,
     **params,
 ) -> DataFrame:
     """Clean, split by key, fit elastic-net linear regression, report fit quality.
 
     One row per side ('train', and 'test' with ``holdout``): rows, RMSE and
     R squared on that side. Without ``holdout`` the model is fitted on every
-    kept row and only the in-sample row is returned.
+    kept row and only the in-sample row is returned. With ``index_target`` the
+    target is replaced by its frequency rank (0 for the commonest value).
     """
+    if index_target:
+        df, _ = rank_target(df, target, all_present(df, [*features, target]) if kept is None else kept)
+        kept = F.lit(True)
     data = df.withColumn(target, F.col(target).cast("double"))
-    side_weight = weight if holdout else 1.0
-    with _sides_for(data, features, target, key, kept, side_weight, seed) as sides:
-        if sides.train_rows == 0:
-            names = ["train", "test"] if holdout else ["train"]
-            rows = [(n, 0 if n == "train" else sides.test_rows, None, None) for n in names]
-            return df.sparkSession.createDataFrame(
-                rows, "split string, rows bigint, rmse double, r2 double"
-            )
-        train = assemble_features(sides.train, features)
-        model = fit_linear(train, label=target, **params)
-        log_coefficients(f"linear regression of {target}", model, features)
-        log_history(f"linear regression of {target}", model)
-        frames = [("train", train)]
-        if holdout:
-            frames.append(("test", assemble_features(sides.test, features)))
-        rows = [
-            (name,) + tuple(regression_quality(model.transform(frame), target).first())
-            for name, frame in frames
-        ]
-    return df.sparkSession.createDataFrame(rows, "split string, rows bigint, rmse double, r2 double")
+    with _sides_for(data, features, target, key, kept, weight if holdout else None, seed) as sides:
+        _, rows = fit_linear_sides(sides, features, target, **params)
+    return df.sparkSession.createDataFrame(
+        rows if holdout else rows[:1], "split string, rows bigint, rmse double, r2 double"
+    )
 
 
 def compare_feature_sets(
@@ -351,14 +369,9 @@ def compare_feature_sets(
     def one(compact: DataFrame, i: int, cand: dict) -> tuple:
         feats = list(cand["features"])
         k, t = F.col(f"_kept{i}"), F.col(f"_train{i}")
-        c = compact.agg(
-            F.count_if(k).alias("kept"),
-            F.count_if(k & t).alias("train"),
-            F.count_if(k & ~t).alias("test"),
-        ).first()
         rows = compact.select(key, label, *dict.fromkeys(feats), k.alias("_k"), t.alias("_t"))
         sides = Sides(
-            int(compact_rows), int(c["kept"]), int(c["train"]), int(c["test"]),
+            totals["rows"], totals[f"kept{i}"], totals[f"train{i}"], totals[f"kept{i}"] - totals[f"train{i}"],
             rows.filter("_k AND _t").drop("_k", "_t"), rows.filter("_k AND NOT _t").drop("_k", "_t"),
         )
         f1 = acc = None
@@ -369,7 +382,11 @@ def compare_feature_sets(
         return (str(cand["name"]), sides.rows_kept, sides.train_rows, sides.test_rows, f1, acc)
 
     with cache_table(data.select(*used, *flags)) as compact:
-        compact_rows = compact.count()  # the one scan of the input
+        counts = [F.count(F.lit(1)).alias("rows")]
+        for i in range(len(candidates)):
+            counts.append(F.count_if(f"_kept{i}").alias(f"kept{i}"))
+            counts.append(F.count_if(F.col(f"_kept{i}") & F.col(f"_train{i}")).alias(f"train{i}"))
+        totals = compact.agg(*counts).first()  # the one scan of the input
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
             rows = list(pool.map(lambda ic: one(compact, *ic), enumerate(candidates)))
     return df.sparkSession.createDataFrame(

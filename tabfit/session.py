@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch folders and parallelism."""
+"""Session-level helpers: shared scratch folders and written intermediates."""
 
 from __future__ import annotations
 
@@ -47,22 +47,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give iterative fits at least one partition per core.
-
-    Small inputs often arrive as one or two Parquet splits, which would run a
-    model fit on one or two cores. When the input has fewer partitions than
-    the session's default parallelism it is spread round-robin; large inputs
-    already have many splits and are returned untouched, so no shuffle is
-    added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def written(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written copy.
 
