@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,8 @@ from tokenizers import Tokenizer
 
 LINE = re.compile(r"\n(?=\S)")
 WORD = re.compile(r" (?=\S)")
+#: A control character that parts words for tokenizers that drop white space.
+MARK = "\x01"
 
 
 class Encoder:
@@ -37,21 +40,38 @@ class Encoder:
         self.after: dict[str, bytes] = {}
         # tokenizers that drop white space give a word the same ids with and without it
         self.spaced = self._ids([" a"]) != self._ids(["a"])
+        # ids that begin with a space, and so begin a word
+        self.opens = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        space = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
+        self.opens[[at for token, at in self.tokenizer.get_vocab().items() if self.spaced and token[0] == space]] = True
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 and not self.spaced else None
 
     def _ids(self, words: list[str], together: int = 20) -> list[bytes]:
         """Ids of each word. Many words go in one call, with a special token between them."""
         self.tokenizer.encode_special_tokens = False
         joined = [self.border.join(words[at : at + together]) for at in range(0, len(words), together)]
+        return self._parted(joined, lambda ids: np.flatnonzero(ids == self.border_id), 4)
+
+    def _parted(self, joined: list[str], borders: Callable[[np.ndarray], np.ndarray], skipped: int) -> list[bytes]:
+        """Encode joined words and cut the ids at the borders, leaving out ``skipped`` bytes at each."""
         out: list[bytes] = []
-        for found in self.tokenizer.encode_batch(joined, add_special_tokens=False):
+        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(found.ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.border_id), len(ids)) * 4
             data, start = ids.tobytes(), 0
-            for end in ends.tolist():
+            for end in [*(borders(ids) * 4).tolist(), len(data)]:
                 out.append(data[start:end])
-                start = end + 4
+                start = end + skipped
         return out
 
+    def _spaced_ids(self, words: list[str], together: int = 200) -> list[bytes]:
+        """Ids of words after a space. The words hold no white space, so ordinary text can part them."""
+        self.tokenizer.encode_special_tokens = True
+        parts = [words[at : at + together] for at in range(0, len(words), together)]
+        if self.spaced:
+            return self._parted([" " + " ".join(p) for p in parts], lambda ids: np.flatnonzero(self.opens[ids])[1:], 0)
+        return self._parted([f" {MARK} ".join(p) for p in parts], lambda ids: np.flatnonzero(ids == self.mark), 4)
+
     def _plain(self, words: list[str]) -> list[bytes]:
         """Ids of words that may hold a special token's string, which is ordinary text here."""
         self.tokenizer.encode_special_tokens = True
@@ -62,6 +82,10 @@ class Encoder:
         if len(known) + len(missing) > self.words_kept:
             known.clear()
             missing = words
+        if lead or self.mark is not None:
+            whole = [word for word in missing if word.split() == [word] and MARK not in word]
+            known.update(zip(whole, self._spaced_ids(whole), strict=True))
+            missing = missing.difference(whole)
         marked = [word for word in missing if "<|" in word]
         clean = list(missing.difference(marked))
         known.update(zip(clean, self._ids([lead + word for word in clean]), strict=True))
