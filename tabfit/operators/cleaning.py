@@ -93,6 +93,13 @@ def _parsed_fields(
     return numbers, F.coalesce(ok, F.lit(False))
 
 
+def converts(
+    value: str, n_fields: int, sep: str = ",", marker_field: int | None = 6, marker: str = "?"
+) -> Column:
+    """True for the lines that :func:`parse_records` converts."""
+    return _parsed_fields(F.col(value), n_fields, sep, marker_field, marker)[1]
+
+
 def parse_records(
     lines: DataFrame,
     names: Sequence[str],

@@ -47,7 +47,7 @@ def accuracy_and_error(
 
 
 def class_quality(
-    scored: DataFrame, label: str = "label", prediction: str = "prediction"
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
     """Weighted F1 and accuracy for any number of classes.
 
@@ -55,22 +55,23 @@ def class_quality(
     (true_c + predicted_c). Rows are first counted per (label, prediction)
     pair, so the work after the first aggregate is proportional to the
     number of classes squared, not to the rows. Returns one row:
-    ``rows``, ``weighted_f1``, ``accuracy`` (null with no rows).
+    ``rows``, ``weighted_f1``, ``accuracy`` (null with no rows); with ``by``
+    one such row per group of rows equal in those columns.
     """
     lab = F.col(label).cast("double")
     pred = F.col(prediction).cast("double")
-    pairs = scored.groupBy(lab.alias("_l"), pred.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = scored.groupBy(*by, lab.alias("_l"), pred.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     zero = F.lit(0).cast("bigint")
     hits = F.when(F.col("_l") == F.col("_p"), F.col("_n")).otherwise(zero)
     sides = F.array(
         F.struct(F.col("_l").alias("c"), F.col("_n").alias("t"), zero.alias("p"), hits.alias("h")),
         F.struct(F.col("_p").alias("c"), zero.alias("t"), F.col("_n").alias("p"), zero.alias("h")),
     )
-    per_class = pairs.select(F.inline(sides)).groupBy("c").agg(
+    per_class = pairs.select(*by, F.inline(sides)).groupBy(*by, "c").agg(
         F.sum("t").alias("t"), F.sum("p").alias("p"), F.sum("h").alias("h")
     )
     share = F.col("t") * 2.0 * F.col("h") / (F.col("t") + F.col("p"))
-    return per_class.agg(
+    return per_class.groupBy(*by).agg(
         F.coalesce(F.sum("t"), F.lit(0).cast("bigint")).alias("rows"),
         F.try_divide(F.sum(share), F.sum("t").cast("double")).alias("weighted_f1"),
         F.try_divide(F.sum("h").cast("double"), F.sum("t")).alias("accuracy"),

@@ -7,12 +7,16 @@ Intake lines are comma-separated text: an id, nine scores and the class.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
-from tabfit.operators.cleaning import binarize_label, cast_double, drop_marker_rows, parse_records
-from tabfit.operators.models import fit_forest
+from tabfit.operators.cleaning import binarize_label, cast_double, converts, drop_marker_rows, parse_records
+from tabfit.operators.features import assemble_features
+from tabfit.operators.models import fit_forest, score_rows
 from tabfit.plans.workflows import (
     Sides,
     classifier_report,
@@ -21,6 +25,7 @@ from tabfit.plans.workflows import (
     logistic_workflow,
     one_row,
 )
+from tabfit.session import scratch_dir
 from tabfit.sources import read_table
 from tabfit.plans._sql import decimal_number, present
 
@@ -60,11 +65,9 @@ def malignancy_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("sample_id", "class", "label")
 
 
-def parse_intake_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_intake_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
     """Typed records from intake lines, and the lines that do not parse."""
-    return parse_records(
-        lines, RECORD_FIELDS, value="value", keep=["line_id"], marker_field=MARKER_POSITION
-    )
+    return parse_records(lines, RECORD_FIELDS, value="value", keep=keep, marker_field=MARKER_POSITION)
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,14 +93,68 @@ def malignancy_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def malignancy_sides(spark: SparkSession, base_dir: str) -> Sides:
-    """Complete samples without the missing-value marker, split by patient."""
+def intake_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per intake file: lines that convert, lines that fail by reason, and lines that repeat earlier ones.
+
+    A line that does not convert counts once, under the first reason that
+    fits: blank, a header, a wrong number of fields, a missing-value marker,
+    or fields that are no numbers. Of equal converted lines only the one with
+    the lowest line_id is new, so each distinct line is counted for the file
+    it first stands in, and a file's other converted lines are re-sent.
+    """
+    fields = F.transform(F.split("value", ",", -1), lambda x: F.btrim(x, F.lit(" \t\r")))
+    reason = (
+        F.when(converts("value", len(RECORD_FIELDS) + 1, marker_field=MARKER_POSITION), "converted")
+        .when(F.col("value").rlike(r"^\s*$"), "blank")
+        .when(fields[0] == "id", "headers")
+        .when(F.size(fields) != len(RECORD_FIELDS) + 1, "wrong_length")
+        .when(F.array_contains(F.slice(fields, 2, len(RECORD_FIELDS)), "?"), "markers")
+        .otherwise("not_numbers")
+    )
+    lines = biopsy_lines(spark, base_dir).select("source_file", "line_id", "value", reason.alias("outcome"))
+    outcomes = ["converted", "blank", "headers", "wrong_length", "markers", "not_numbers"]
+    files = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
+    )
+    first = lines.where("outcome = 'converted'").groupBy("value").agg(F.min_by("source_file", "line_id").alias("source_file"))
+    new = first.groupBy("source_file").agg(F.count(F.lit(1)).alias("new"))
+    resent = F.col("converted") - F.coalesce("new", F.lit(0))
+    return files.join(new, "source_file", "left").select("source_file", "lines", *outcomes, resent.alias("resent"))
+
+
+def intake_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of malignancy of every intake line that converts, by a saved forest.
+
+    The forest is trained on all complete typed samples and saved under the
+    session's checkpoint folder; the lines are scored with the copy loaded
+    from there, as a later job would. Scores are null without training rows.
+    """
+    with malignancy_sides(spark, base_dir, weight=None) as sides:
+        model = fit_and_score(sides, SCORES, fit_forest)[0]
+    sample = F.btrim(F.substring_index("value", ",", 1), F.lit(" \t\r"))
+    lines = biopsy_lines(spark, base_dir).withColumn("sample", sample)
+    records = binarize_label(parse_intake_lines(lines, ["line_id", "sample"])[0], "class", MALIGNANT)
+    columns = ["line_id", "sample", "label"]
+    if model is None:
+        missing = F.lit(None).cast("double")
+        return records.select(*columns, missing.alias("probability_1"), missing.alias("prediction"))
+    path = scratch_dir(spark, "malignancy-forest")
+    model.write().save(path)
+    scored = score_rows(RandomForestClassificationModel.load(path), assemble_features(records, SCORES))
+    malignant = F.col("prob")[1]
+    return scored.select(
+        *columns, malignant.alias("probability_1"), (malignant > 0.5).cast("double").alias("prediction")
+    )
+
+
+def malignancy_sides(spark: SparkSession, base_dir: str, weight: float | None = 0.7) -> Sides:
+    """Complete samples without the missing-value marker, split by patient (all for training without a ``weight``)."""
     raw = biopsies(spark, base_dir)
     marker = raw["bare_nuclei"].eqNullSafe(F.lit("?"))
     df = cast_double(raw.withColumn("_marker", marker), ["bare_nuclei"])
     df = binarize_label(df, "class", MALIGNANT)
     kept = ~F.col("_marker") & all_present(df, SCORES)
-    return keyed_sides(df, kept, "sample_id", 0.7, SEED, columns=["sample_id", "label"] + SCORES)
+    return keyed_sides(df, kept, "sample_id", weight, SEED, columns=["sample_id", "label"] + SCORES)
 
 
 def malignancy_forest(spark: SparkSession, base_dir: str) -> DataFrame:

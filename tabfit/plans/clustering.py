@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from tabfit.functions import all_present
 from tabfit.operators.features import assemble_features
 from tabfit.operators.metrics import assign_clusters, cluster_sizes
 from tabfit.operators.models import cluster_centres, fit_kmeans
-from tabfit.sources import read_table
+from tabfit.sources import cache_table, read_table
 
 SEED = 5043
 COORDINATES = ["x", "y", "z"]
@@ -48,6 +51,29 @@ def point_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def cluster_count_choice(spark: SparkSession, base_dir: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:
+    """Cost and silhouette of the points for each number of clusters, and which number to choose.
+
+    The highest silhouette (on squared distances) is chosen, ties to the
+    smaller number. Points that all coincide have silhouette 0. Without points
+    nothing is chosen and both measures are null.
+    """
+    evaluator = ClusteringEvaluator(predictionCol="cluster", distanceMeasure="squaredEuclidean")
+    found = []
+    with cache_table(assemble_features(complete_points(spark, base_dir), COORDINATES)) as points:
+        rows = points.count()
+        for k in counts if rows else ():
+            centres = cluster_centres(fit_kmeans(points, k=k, max_iter=20, seed=SEED))
+            assigned = assign_clusters(points, centres, cols=COORDINATES)
+            cost, used = assigned.agg(F.sum("sq_distance"), F.count_distinct("cluster")).first()
+            found.append((k, rows, cost, evaluator.evaluate(assigned) if used > 1 else 0.0))
+    best = max(found, key=lambda row: (row[3], -row[0]), default=None)
+    return spark.createDataFrame(
+        [(*row, row is best) for row in found] or [(k, 0, None, None, False) for k in counts],
+        "k int, points bigint, cost double, silhouette double, chosen boolean",
+    )
+
+
 def usable_embeddings(spark: SparkSession, base_dir: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Embeddings of the expected length with no null or NaN element, as doubles."""
     df = read_table(spark, base_dir, "embeddings")

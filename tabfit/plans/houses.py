@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
 from tabfit.operators.features import assemble_features, frequency_index
+from tabfit.operators.metrics import regression_quality
 from tabfit.operators.models import (
     fit_linear,
     model_coefficients,
@@ -154,6 +155,30 @@ def price_outlier_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price model as it would be used: for each year, trained on all earlier sales.
+
+    One row per year with complete sales, except the earliest: training and
+    test rows, RMSE, R squared and the mean residual (positive when
+    predictions are too low) over that year's sales.
+    """
+    df = house_sales(spark, base_dir).withColumn("year", F.floor("date").cast("int"))
+    out, earlier = [], 0
+    kept = all_present(df, FEATURES + [TARGET])
+    with keyed_sides(df, kept, KEY, None, columns=["year", TARGET] + FEATURES) as sides:
+        sales = assemble_features(sides.train, FEATURES)
+        for year, rows in sides.train.groupBy("year").count().orderBy("year").collect():
+            if earlier:
+                model = fit_linear(sales.filter(F.col("year") < year), label=TARGET)
+                scored = residuals(model.transform(sales.filter(F.col("year") == year)), TARGET)
+                _, rmse, r2 = regression_quality(scored, TARGET).first()
+                out.append((year, earlier, rows, rmse, r2, scored.agg(F.avg("residual")).first()[0]))
+            earlier += rows
+    return spark.createDataFrame(
+        out, "year int, train_rows bigint, test_rows bigint, rmse double, r2 double, mean_residual double"
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 
 FIRST_HOUSE_SALES_SQL = "SELECT * FROM house_sales ORDER BY sale_id LIMIT 20"

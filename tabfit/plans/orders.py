@@ -1,4 +1,4 @@
-"""Order value job: per-order features from ``lineitem`` and a logistic model."""
+"""Order jobs: which orders are of high value, and how popular ordered parts are."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions import all_present
-from tabfit.plans.workflows import logistic_workflow
+from tabfit.plans.workflows import fit_linear_sides, keyed_sides, logistic_workflow, rank_target
 from tabfit.sources import read_table
 
 SEED = 5043
@@ -44,3 +44,23 @@ def order_value_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("rows_kept").alias("orders"), "train_rows", "test_rows", "tn", "fp", "fn", "tp",
         "accuracy", "roc_auc",
     )
+
+
+def part_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well line and part features predict a part's frequency rank among order lines.
+
+    Rank 0 is the part ordered most often. Lines are split by order. One row
+    per side: rows, mean rank, and RMSE and R squared of the linear model.
+    """
+    features = ["l_quantity", "l_discount", "p_size", "p_retailprice"]
+    part = read_table(spark, base_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_size", "p_retailprice")
+    lines = read_table(spark, base_dir, "lineitem").select("l_orderkey", "l_partkey", "l_quantity", "l_discount")
+    joined = lines.join(part, "l_partkey")
+    ranked, _ = rank_target(joined, "l_partkey", all_present(joined, features))
+    with keyed_sides(ranked, F.lit(True), "l_orderkey", 0.7, SEED, columns=["l_partkey", *features]) as sides:
+        _, judged = fit_linear_sides(sides, features, "l_partkey")
+        means = [side.agg(F.avg("l_partkey")).first()[0] for side in (sides.train, sides.test)]
+    return spark.createDataFrame(
+        [(split, rows, mean, rmse, r2) for (split, rows, rmse, r2), mean in zip(judged, means, strict=True)],
+        "split string, rows bigint, mean_rank double, rmse double, r2 double",
+    )

@@ -22,7 +22,7 @@ from tabfit.operators.cleaning import (
     select_columns,
 )
 from tabfit.operators.features import assemble_features, features_array, frequency_index, index_column
-from tabfit.operators.metrics import roc_auc
+from tabfit.operators.metrics import class_quality, roc_auc
 from tabfit.operators.models import (
     feature_importances,
     fit_forest,
@@ -418,6 +418,37 @@ def forest_depth_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def late_record_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out quality of the complete-rows forest by how late after departure a record was written.
+
+    Bands: 'on_time' (under 48 hours, earlier than departure too), 'late'
+    (under 365 days), 'very_late', and 'unknown' without a logged departure.
+    Each band has a row: test rows, survivors, weighted F1 and accuracy, the
+    last two null without test rows or a model.
+    """
+    df = _forest_frame(spark, base_dir)
+    departed, recorded = F.col("departed_at"), F.col("recorded_at")
+    band = (
+        F.when(departed.isNull(), "unknown")
+        .when(recorded < departed + F.expr("INTERVAL 48 HOURS"), "on_time")
+        .when(recorded < departed + F.expr("INTERVAL 365 DAYS"), "late")
+        .otherwise("very_late")
+    )
+    voyages = read_table(spark, base_dir, "voyages").select("voyage_id", "departed_at")
+    columns = [*ROW_COLUMNS, "voyage_id", *FOREST_FEATURES]
+    with keyed_sides(df, all_present(df), KEY, 0.69, SEED, columns=columns) as sides:
+        model, scored = fit_and_score(sides, FOREST_FEATURES, fit_forest)
+        judged = (sides.test if model is None else scored).join(voyages, "voyage_id", "left").withColumn("band", band)
+        counts = judged.groupBy("band").agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).collect()
+        quality = [] if model is None else class_quality(judged, by=["band"]).drop("rows").collect()
+    rows = {name: row for name, *row in counts}
+    shares = {name: row for name, *row in quality}
+    return spark.createDataFrame(
+        [(b, *rows.get(b, (0, 0)), *shares.get(b, (None, None))) for b in ("on_time", "late", "very_late", "unknown")],
+        "band string, test_rows bigint, survivors bigint, weighted_f1 double, accuracy double",
+    )
+
+
 def feature_set_comparison(
     spark: SparkSession, base_dir: str, concurrent_fits: int = 4
 ) -> DataFrame:
