@@ -44,8 +44,9 @@ class Encoder:
         self.opens = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         space = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
         self.opens[[at for token, at in self.tokenizer.get_vocab().items() if self.spaced and token[0] == space]] = True
-        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.mark = mark[0] if len(mark) == 1 and not self.spaced else None
+        # ordinary text that parts words without changing their ids
+        self.mark = "\n" if self.spaced else f" {MARK} "
+        self.mark_ids = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
 
     def _ids(self, words: list[str], together: int = 20) -> list[bytes]:
         """Ids of each word. Many words go in one call, with a special token between them."""
@@ -58,19 +59,18 @@ class Encoder:
         out: list[bytes] = []
         for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(found.ids, "<u4")
-            data, start = ids.tobytes(), 0
-            for end in [*(borders(ids) * 4).tolist(), len(data)]:
-                out.append(data[start:end])
-                start = end + skipped
+            data, ends = ids.tobytes(), (borders(ids) * 4).tolist()
+            starts = [0, *(end + skipped for end in ends)]
+            out += [data[start:end] for start, end in zip(starts, [*ends, len(data)], strict=True)]
         return out
 
-    def _spaced_ids(self, words: list[str], together: int = 200) -> list[bytes]:
-        """Ids of words after a space. The words hold no white space, so ordinary text can part them."""
+    def _whole_ids(self, words: list[str], lead: str, together: int = 200) -> list[bytes]:
+        """Ids of words without white space, alone or after a space (``lead``), parted by ordinary text."""
         self.tokenizer.encode_special_tokens = True
         parts = [words[at : at + together] for at in range(0, len(words), together)]
-        if self.spaced:
+        if lead:
             return self._parted([" " + " ".join(p) for p in parts], lambda ids: np.flatnonzero(self.opens[ids])[1:], 0)
-        return self._parted([f" {MARK} ".join(p) for p in parts], lambda ids: np.flatnonzero(ids == self.mark), 4)
+        return self._parted([self.mark.join(p) for p in parts], lambda ids: np.flatnonzero(ids == self.mark_ids[0]), 4)
 
     def _plain(self, words: list[str]) -> list[bytes]:
         """Ids of words that may hold a special token's string, which is ordinary text here."""
@@ -82,10 +82,16 @@ class Encoder:
         if len(known) + len(missing) > self.words_kept:
             known.clear()
             missing = words
-        if lead or self.mark is not None:
-            whole = [word for word in missing if word.split() == [word] and MARK not in word]
-            known.update(zip(whole, self._spaced_ids(whole), strict=True))
-            missing = missing.difference(whole)
+        whole = list(missing)
+        joined = " ".join(whole)
+        if len(self.mark_ids) != 1:
+            whole = []
+        elif MARK in joined or joined.split() != whole:
+            whole = [word for word in whole if word.split() == [word] and MARK not in word]
+        known.update(zip(whole, self._whole_ids(whole, lead), strict=True))
+        if len(whole) == len(missing):
+            return
+        missing = missing.difference(whole)
         marked = [word for word in missing if "<|" in word]
         clean = list(missing.difference(marked))
         known.update(zip(clean, self._ids([lead + word for word in clean]), strict=True))
