@@ -40,6 +40,9 @@ class Encoder:
         self.after: dict[str, bytes] = {}
         # tokenizers that drop white space give a word the same ids with and without it
         self.spaced = self._ids([" a"]) != self._ids(["a"])
+        # ids of signs that always stand apart from the letter before them
+        self.ends = dict(zip(",.", self._ids([",", "."]), strict=True))
+        self.lowers = self._ids(["A"]) == self._ids(["a"])
         # ids that begin with a space, and so begin a word
         self.opens = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         space = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
@@ -78,10 +81,19 @@ class Encoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def _learn(self, words: set[str], known: dict[str, bytes], lead: str = "") -> None:
-        missing = words - known.keys()
-        if len(known) + len(missing) > self.words_kept:
+        """Add the ids of ``words`` to ``known``; a word before a comma or full stop is encoded without it."""
+        missing = words.difference(known)
+        ended = [word for word in missing if word[-1:] in self.ends and word[-2:-1].lower().isalpha()]
+        if known and len(known) + len(missing) + len(ended) > self.words_kept:
             known.clear()
-            missing = words
+            self._learn(words, known, lead)
+            return
+        bare = [word[:-1] for word in ended]
+        self._add(missing.difference(ended).union(bare).difference(known), known, lead)
+        ends = self.ends
+        known.update({word: known[start] + ends[word[-1]] for word, start in zip(ended, bare, strict=True)})
+
+    def _add(self, missing: set[str], known: dict[str, bytes], lead: str) -> None:
         whole = list(missing)
         joined = " ".join(whole)
         if len(self.mark_ids) != 1:
@@ -101,6 +113,8 @@ class Encoder:
         """Little-endian ids of each text."""
         alone, after = self.known.__getitem__, self.after.__getitem__
         if not self.spaced:
+            if self.lowers:
+                texts = [text.lower() if text.isascii() else text for text in texts]
             split = [text.replace("\n", " ").split(" ") for text in texts]
             self._learn(set().union(*split), self.known)
             return [b"".join(map(alone, words)) for words in split]

@@ -15,7 +15,7 @@ from tabfit.llm.neighbours import nearest
 from tabfit.llm.packing import pack_documents, plan_packing
 from tabfit.llm.tokens import encoder, tokenizer_file
 
-TEXTS = [None, "", " ", "a  b", "x\n\n y \n z\t", "It's we'll 'A' É́", "<|endoftext|> x", "ab " * 3000, "Σς word\nNext one.\n"]
+TEXTS = [None, "", " ", "a  b", "x\n\n y \n z\t", "It's we'll 'A' É́", "<|endoftext|> x", "ab " * 3000, "Σς word\nNext one.\n", "Ends. ends, İ, 's. 1. ., .."]
 
 
 @pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
