@@ -9,6 +9,9 @@ as raw text. Every job here takes ``(spark, base_dir)``, reads
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -449,6 +452,87 @@ def late_record_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def logistic_penalty_choice(spark: SparkSession, base_dir: str, concurrent_fits: int = 4) -> DataFrame:
+    """Choose the survival logistic model's penalty by cross-validation on its training passengers.
+
+    Six penalties are each fitted on two of three folds and judged on the
+    third; all records of a passenger share a fold. ``mean_roc_auc`` leaves
+    out folds with one class. The best penalty (ties to the stronger one) is
+    fitted again on all training rows and judged on the test rows. An area
+    that can't be computed is null, and without any no penalty is chosen.
+    """
+    fold = (
+        F.when(training_side(KEY, 1 / 3, SEED + 1), 0).when(training_side(KEY, 2 / 3, SEED + 1), 1).otherwise(2)
+    )
+    candidates = list(product((0.01, 0.1, 0.3), (0.0, 0.8)))
+    with logistic_sides(spark, base_dir) as sides:
+        whole = with_class_count(assemble_features(sides.train, LOGISTIC_FEATURES), "label", 2)
+        with cache_table(whole.select("features", "label", fold.alias("fold"))) as train:
+            sizes = dict(train.groupBy("fold").count().collect())
+
+            def area(penalty: tuple[float, float], fitted: DataFrame, judged: DataFrame) -> float | None:
+                model = fit_logistic(fitted, reg_param=penalty[0], elastic_net=penalty[1])
+                return roc_auc(score_rows(model, judged), F.col("raw")[1]).area
+
+            def validated(penalty: tuple[float, float]) -> float | None:
+                areas = [
+                    area(penalty, train.filter(F.col("fold") != n), train.filter(F.col("fold") == n))
+                    for n in sizes if len(sizes) > 1
+                ]
+                known = [a for a in areas if a is not None]
+                return sum(known) / len(known) if known else None
+
+            with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+                means = dict(zip(candidates, pool.map(validated, candidates), strict=True))
+            judged = {penalty: mean for penalty, mean in means.items() if mean is not None}
+            best = max(judged, key=lambda penalty: (judged[penalty], penalty), default=None)
+            final = None if best is None else area(best, train, assemble_features(sides.test, LOGISTIC_FEATURES))
+    return spark.createDataFrame(
+        [(*penalty, mean, penalty == best, final if penalty == best else None) for penalty, mean in means.items()],
+        "reg_param double, elastic_net double, mean_roc_auc double, chosen boolean, test_roc_auc double",
+    )
+
+
+def missing_age_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare three ways to treat missing ages in the survival forest on the same test passengers.
+
+    'drop' trains on rows with a known age, 'omit' on all rows without the age
+    feature, 'fill' on all rows with missing ages filled. A missing age is
+    filled with the median of training rows of equal who and pclass, or of all
+    training rows where that group has none. Test rows always have their ages
+    filled. Quality is null without training or test rows, and for the two
+    policies that need ages if no training row has one.
+    """
+    others = [name for name in FOREST_FEATURES if name != "age"]
+    df = _forest_frame(spark, base_dir).withColumn("age", F.when(~F.isnan("age"), F.col("age")))
+    rows = []
+    with keyed_sides(df, all_present(df, others), KEY, 0.69, SEED, columns=ROW_COLUMNS + FOREST_FEATURES) as sides:
+        overall = sides.train.agg(F.median("age")).first()[0]
+        medians = sides.train.groupBy("who", "pclass").agg(F.median("age").alias("usual_age"))
+
+        def filled(side: DataFrame) -> DataFrame:
+            age = F.coalesce("age", "usual_age", F.lit(overall).cast("double"))
+            return side.join(medians, ["who", "pclass"], "left").withColumn("age", age).drop("usual_age")
+
+        test = filled(sides.test)
+        policies = {
+            "drop": (sides.train.filter(F.col("age").isNotNull()), FOREST_FEATURES),
+            "omit": (sides.train, others),
+            "fill": (filled(sides.train), FOREST_FEATURES),
+        }
+        for policy, (train, features) in policies.items():
+            count, mean_age = train.agg(F.count(F.lit(1)), F.avg("age")).first()
+            usable = count if policy == "omit" or overall is not None else 0
+            own = replace(sides, train=train, test=test, train_rows=usable)
+            _, scored = fit_and_score(own, features, fit_forest)
+            f1, acc = quality_report(scored)
+            rows.append((policy, count, sides.test_rows, None if policy == "omit" else mean_age, f1, acc))
+    return spark.createDataFrame(
+        rows,
+        "policy string, train_rows bigint, test_rows bigint, mean_age double, weighted_f1 double, accuracy double",
+    )
+
+
 def feature_set_comparison(
     spark: SparkSession, base_dir: str, concurrent_fits: int = 4
 ) -> DataFrame:

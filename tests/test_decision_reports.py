@@ -1,10 +1,13 @@
-"""Reports that support a decision: intake files, backtests, late records, cluster counts, part ranks."""
+"""Reports that support a decision: intake files, backtests, late records, penalties, missing ages, cluster counts, part ranks."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabfit.operators.splitting import training_side
 from tabfit.plans import biopsies, clustering, houses, orders, passengers
+from tabfit.plans.passengers import with_numeric_fare
 
 
 def test_intake_files_are_counted_by_reason(spark, workdir):
@@ -52,6 +55,42 @@ def test_late_records_share_the_forest_s_test_rows(spark, data_root):
     assert right / whole.test_rows == pytest.approx(whole.accuracy)
 
 
+def test_penalty_is_chosen_on_training_passengers(spark, data_root):
+    rows = passengers.logistic_penalty_choice(spark, f"{data_root}/sf0.001").collect()
+    assert sorted((row.reg_param, row.elastic_net) for row in rows) == [
+        (0.01, 0.0), (0.01, 0.8), (0.1, 0.0), (0.1, 0.8), (0.3, 0.0), (0.3, 0.8)
+    ]
+    (best,) = [row for row in rows if row.chosen]
+    assert best.mean_roc_auc == max(row.mean_roc_auc for row in rows) > 0.7
+    assert best.test_roc_auc > 0.7
+    assert all(row.test_roc_auc is None for row in rows if not row.chosen)
+
+
+def test_missing_ages_are_filled_from_like_passengers(spark, data_root, workdir):
+    table = spark.read.parquet(f"{data_root}/sf0.001/passengers.parquet").where("fare <> '?' AND fare IS NOT NULL")
+    # made-up ages: women are 30 or 40, men 50; every fourth passenger's age is missing, as null or NaN
+    age = (
+        F.when(F.col("passenger_id") % 8 == 0, None).when(F.col("passenger_id") % 8 == 4, float("nan"))
+        .when(F.col("who") == 1, F.lit(50.0)).when(F.col("passenger_id") % 2 == 0, 30.0).otherwise(40.0)
+    )
+    table.withColumn("age", age).write.parquet(workdir + "/passengers.parquet")
+    drop, omit, fill = passengers.missing_age_policies(spark, workdir).collect()
+    assert (drop.policy, omit.policy, fill.policy) == ("drop", "omit", "fill")
+    assert drop.train_rows < omit.train_rows == fill.train_rows
+    assert drop.test_rows == omit.test_rows == fill.test_rows > 0
+    ages = _filled_ages(table.withColumn("age", age))
+    assert len(ages) == fill.train_rows and fill.mean_age == pytest.approx(sum(ages) / len(ages))
+    assert omit.mean_age is None and all(row.weighted_f1 > 0.6 for row in (drop, omit, fill))
+
+
+def _filled_ages(table):
+    """Training ages filled by pandas."""
+    rows = with_numeric_fare(table).where(training_side("passenger_id", 0.69)).toPandas()
+    rows = rows.dropna(subset=["pclass", "sex", "fare", "class", "who", "alone"])
+    usual = rows.groupby(["who", "pclass"])["age"].transform("median")
+    return rows["age"].fillna(usual).fillna(rows["age"].median()).tolist()
+
+
 def test_two_clear_groups_are_chosen(spark, workdir):
     points = [(n, n % 2 * 100.0 + n % 7, 1.0 * (n % 5), None if n == 0 else 0.5 * (n % 3)) for n in range(90)]
     spark.createDataFrame(points, "point_id long, x double, y double, z double").write.parquet(workdir + "/points.parquet")
@@ -80,6 +119,8 @@ def test_empty_tables_give_nulls(spark, data_root, workdir):
     for name in ("passengers", "voyages", "house_sales", "points", "biopsies", "biopsy_lines", "lineitem", "part"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{workdir}/{name}.parquet")
     assert [tuple(row)[1:] for row in passengers.late_record_drift(spark, workdir).collect()] == [(0, 0, None, None)] * 4
+    assert [tuple(row)[2:] for row in passengers.logistic_penalty_choice(spark, workdir).collect()] == [(None, False, None)] * 6
+    assert [tuple(row)[1:] for row in passengers.missing_age_policies(spark, workdir).collect()] == [(0, 0, None, None, None)] * 3
     assert not any(row.chosen for row in clustering.cluster_count_choice(spark, workdir).collect())
     assert [tuple(row)[1:] for row in orders.part_popularity(spark, workdir).collect()] == [(0, None, None, None)] * 2
     for job in (houses.yearly_backtest, biopsies.intake_scores, biopsies.intake_file_report):
