@@ -55,12 +55,14 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_symbol: int, rounds: int
         if len(frequent) > room:
             frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:room]]
         chosen = np.sort(ordered[edges[frequent]])
-        # a small table of the pairs' hashes leaves few places to look up
-        mixed = pairs * np.uint32(2654435761) >> np.uint32(12)
-        maybe = np.zeros(1 << 20, bool)
-        maybe[chosen * np.uint32(2654435761) >> np.uint32(12)] = True
-        at = np.flatnonzero(maybe[mixed] & joined)
-        rank = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        # a table of the pairs' hashes finds most ranks; pairs that share a hash are searched for
+        hashed = np.full(1 << 20, -1, np.int32)
+        hashed[chosen * np.uint32(2654435761) >> np.uint32(12)] = np.arange(len(chosen))
+        rank = hashed[pairs * np.uint32(2654435761) >> np.uint32(12)]
+        at = np.flatnonzero((rank >= 0) & joined)
+        rank = rank[at]
+        shared = np.flatnonzero(chosen[rank] != pairs[at])
+        rank[shared] = np.minimum(np.searchsorted(chosen, pairs[at[shared]]), len(chosen) - 1)
         hit = chosen[rank] == pairs[at]
         at, rank = at[hit], rank[hit]
         # of overlapping pairs every second one is replaced
