@@ -1,16 +1,18 @@
 """Benchmark passages that leaked into a corpus, paraphrases included.
 
-Passages are TF-IDF vectors, reduced by a randomised singular value
-decomposition. Every stretch of every document is projected into the same
-space and compared with all passages by cosine. Near ones are then checked
-word by word: the longest common subsequence must hold most of the passage,
-and its answer (the last sentence, or the text given as such) must be there.
+Every word weighs as much as it is rare in the corpus. Every stretch of every
+document is compared with all passages by the share of a passage's weight that
+it holds, whatever else it says. Near ones are then checked word by word: the
+longest common subsequence must hold most of the passage, and its answer (the
+last sentence, or the text given as such) must be there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ WORD = re.compile(r"\w+")
 STEP, WINDOW = 8, 32
 #: Longer passages are cut, so a window covers a good part of any.
 PASSAGE = 64
+#: Pairs of a step and a passage whose shares are held at a time.
+CELLS = 1 << 21
 
 
 def common_words(one: list[str], other: list[str]) -> int:
@@ -79,44 +83,69 @@ def _document_frequency(docs: DataFrame, text: str, terms: dict[str, int]) -> tu
     return out[:-1], int(out[-1])
 
 
-def latent_terms(spark: SparkSession, rows: list[tuple[list[int], list[float]]], terms: int, rank: int) -> np.ndarray:
-    """Right singular vectors (term by dimension) of a sparse matrix, by randomised projection.
+class Passages(NamedTuple):
+    """Passages, and for each term the passages that have it and what share of their weight it is there.
 
-    The rows are spread over the cluster. Each pass multiplies them with a
-    matrix of ``terms`` by ``rank`` and back, and adds the products up.
+    ``weights`` has one more entry than ``terms``, for words that no passage has.
     """
-    table = spark.createDataFrame(rows, "at array<int>, value array<double>").repartition(
-        spark.sparkContext.defaultParallelism
-    )
 
-    def product(basis: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast(basis)
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shared.value.shape)
-            for batch in batches:
-                for at, value in zip(batch.column("at"), batch.column("value"), strict=True):
-                    at, value = at.values.to_numpy(), value.values.to_numpy()
-                    total[at] += np.outer(value, value @ shared.value[at])
-            yield pa.RecordBatch.from_pydict({"sum": [total.tobytes()]})
-
-        parts = table.mapInArrow(multiply, "sum binary").toLocalIterator()
-        return sum(np.frombuffer(part[0]).reshape(basis.shape) for part in parts)
-
-    basis = np.random.default_rng(3).standard_normal((terms, min(rank, terms)))
-    for _ in range(3):
-        basis, _ = np.linalg.qr(product(basis))
-    return basis
+    passages: list[tuple]
+    names: pa.Array
+    terms: dict[str, int]
+    weights: np.ndarray
+    offsets: np.ndarray
+    holders: np.ndarray
+    shares: np.ndarray
+
+    def held(self, places: np.ndarray) -> np.ndarray:
+        """Share of each passage (column) held by each step (row) of ``places``, term numbers or -1."""
+        at = np.flatnonzero(places >= 0)
+        begin = self.offsets[places[at]]
+        count = self.offsets[places[at] + 1] - begin
+        entry = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        cell = np.repeat(at // STEP * len(self.passages), count) + self.holders[entry]
+        sums = np.bincount(cell, self.shares[entry], len(places) // STEP * len(self.passages))
+        return sums.reshape(-1, len(self.passages))
+
+    def cosine(self, one: list[str], other: list[str]) -> float:
+        """Cosine of two word lists, each word weighted by its rarity."""
+        first, second = (
+            {word: n * self.weights[self.terms.get(word, -1)] for word, n in Counter(words).items()}
+            for words in (one, other)
+        )
+        product = sum(value * second.get(word, 0.0) for word, value in first.items())
+        sizes = (sum(value**2 for value in side.values()) for side in (first, second))
+        return float(product / np.sqrt(np.prod(list(sizes))))
+
+
+def _indexed(docs: DataFrame, text: str, passages: list[tuple], kind: pa.DataType) -> Passages:
+    """Weigh the passages' words by their rarity in ``docs`` and list the passages of each."""
+    terms = {word: n for n, word in enumerate(sorted({word for _, words, _ in passages for word in words}))}
+    seen, total = _document_frequency(docs, text, terms)
+    # a word that no passage has counts as a rare one
+    weights = np.append(np.log((total + 1) / (seen + 1)), np.log(total + 1)) + 1e-3
+    own = [np.array([terms[word] for word in words]) for _, words, _ in passages]
+    distinct = [np.unique(words) for words in own]
+    term = np.concatenate(distinct)
+    holder = np.repeat(np.arange(len(own)), [len(words) for words in distinct])
+    order = np.argsort(term, kind="stable")
+    term, holder = term[order], holder[order]
+    whole = np.array([weights[words].sum() for words in own])
+    offsets = np.searchsorted(term, np.arange(len(terms) + 1))
+    names = pa.array([name for name, _, _ in passages], kind)
+    return Passages(passages, names, terms, weights, offsets, holder, weights[term] / whole[holder])
 
 
 def find_leaks(
     docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, passage: str, answer: str | None = None,
-    rank: int = 128, least_cosine: float = 0.25, least_common: float = 0.6, block: int = 5_000,
+    least_share: float = 0.2, least_common: float = 0.6, block: int = 5_000,
 ) -> DataFrame:
     """Find the benchmark items that documents contain, word for word or paraphrased.
 
-    Returns ``key``, ``item``, ``cosine`` and ``common`` (the share of the
-    passage's words found in order), once for each pair, by its best passage.
+    Returns ``key``, ``item``, ``cosine`` (of the passage and a stretch of the
+    text) and ``common`` (the share of the passage's words found in order),
+    once for each pair, by its best passage. Stretches that hold less than
+    ``least_share`` of a passage's weight are not checked for its words.
     Words compare without case and punctuation. Null texts hold nothing; items
     without words are passed over. A benchmark of more than ``block`` passages
     is compared in blocks, so what tasks hold of it is bounded.
@@ -128,34 +157,21 @@ def find_leaks(
     found = spark.createDataFrame([], schema)
     for start in range(0, len(passages), block):
         own = passages[start : start + block]
-        terms = {word: n for n, word in enumerate(sorted({word for _, words, _ in own for word in words}))}
-        seen, total = _document_frequency(docs, text, terms)
-        idf = np.log((total + 1) / (seen + 1)) + 1e-3
-        rows = []
-        for _, words, _ in own:
-            at, count = np.unique([terms[word] for word in words], return_counts=True)
-            value = count * idf[at]
-            rows.append((at.tolist(), (value / np.linalg.norm(value)).tolist()))
-        basis = latent_terms(spark, rows, len(terms), rank)
-        points = np.array([np.array(value) @ basis[at] for at, value in rows])
-        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-        weighted = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
-        # a word that no passage has counts as a rare one
-        squares = np.append(idf**2, np.log(total + 1) ** 2).astype(np.float32)
-        names = pa.array([name for name, _, _ in own], to_arrow_type(benchmark.schema[item].dataType))
-        model = spark.sparkContext.broadcast((own, names, terms, weighted, squares, points.T.astype(np.float32)))
+        kind = to_arrow_type(benchmark.schema[item].dataType)
+        model = spark.sparkContext.broadcast(_indexed(docs, text, own, kind))
         plain = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-        found = found.union(plain.mapInArrow(_searched(model, least_cosine, least_common), schema))
+        found = found.union(plain.mapInArrow(_searched(model, least_share, least_common), schema))
     best = found.groupBy("key", "item").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common"))
     return best.select(F.col("key").alias(key), F.col("item").alias(item), "cosine", "common")
 
 
-def _searched(model, least_cosine: float, least_common: float):
+def _searched(model, least_share: float, least_common: float):
     """Task function: compare all windows of every text with all passages, and check the near ones."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages, names, terms, weighted, squares, points = model.value
-        unknown = len(terms)
+        known: Passages = model.value
+        # so many steps are compared at a time; a window reaches over the steps after them
+        several, beyond = -(-CELLS // len(known.passages)), WINDOW // STEP - 1
         for part in (part for batch in batches for part in slices(batch, "text", 1 << 19)):
             texts = [WORD.findall(t.lower()) for t in part.column("text").to_pylist()]
             # every text fills whole steps; the unused places count nothing
@@ -163,31 +179,32 @@ def _searched(model, least_cosine: float, least_common: float):
             places = np.full(int(steps.sum()) * STEP, -1)
             at = np.cumsum(steps) - steps
             for words, begin in zip(texts, at * STEP, strict=True):
-                places[begin : begin + len(words)] = [terms.get(word, unknown) for word in words]
+                places[begin : begin + len(words)] = [known.terms.get(word, -1) for word in words]
+            owner = np.repeat(np.arange(len(texts)), steps)
             hits: dict[tuple[int, int], tuple[float, float]] = {}
-            if len(places):
-                sums = weighted[places].reshape(-1, STEP, weighted.shape[1]).sum(axis=1)
-                sizes = np.where(places < 0, 0, squares[places]).reshape(-1, STEP).sum(axis=1)
-                owner = np.repeat(np.arange(len(texts)), steps)
-                window, size = sums.copy(), sizes.copy()
-                for shift in range(1, WINDOW // STEP):
-                    same = owner[shift:] == owner[:-shift]
-                    window[:-shift] += sums[shift:] * same[:, None]
-                    size[:-shift] += sizes[shift:] * same
-                cosine = window @ points / np.sqrt(np.maximum(size, 1e-9))[:, None]
-                for step, n in zip(*np.nonzero(cosine >= least_cosine), strict=True):
-                    row = owner[step]
-                    _, words, answer = passages[n]
-                    begin = int(step - at[row]) * STEP
+            for first in range(0, len(owner), several):
+                held = known.held(places[first * STEP : (first + several + beyond) * STEP])
+                rows = owner[first : first + several + beyond]
+                window = held.copy()
+                for shift in range(1, beyond + 1):
+                    window[:-shift] += held[shift:] * (rows[shift:] == rows[:-shift])[:, None]
+                likely = np.nonzero(window[:several] >= least_share)
+                for step, n in zip(*(found.tolist() for found in likely), strict=True):
+                    row = int(rows[step])
+                    _, words, answer = known.passages[n]
+                    begin = (first + step - int(at[row])) * STEP
                     near = texts[row][max(0, begin - len(words)) : begin + WINDOW + len(words)]
+                    # words that are not there at all need no comparison in order
+                    if sum(map(set(near).__contains__, words)) < least_common * len(words):
+                        continue
                     common = common_words(words, near) / len(words)
                     if common >= least_common and common_words(answer, near) >= least_common * len(answer):
-                        pair = int(row), int(n)
-                        hits[pair] = max(hits.get(pair, (0.0, 0.0)), (common, float(cosine[step, n])))
+                        cosine = known.cosine(words, texts[row][begin : begin + WINDOW])
+                        hits[row, n] = max(hits.get((row, n), (0.0, 0.0)), (common, cosine))
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("key").take(pa.array([row for row, _ in hits], pa.int64())),
-                    names.take(pa.array([n for _, n in hits], pa.int64())),
+                    known.names.take(pa.array([n for _, n in hits], pa.int64())),
                     pa.array([c for _, c in hits.values()], pa.float64()), pa.array([c for c, _ in hits.values()], pa.float64()),
                 ],
                 ["key", "item", "cosine", "common"],

@@ -188,3 +188,16 @@ def test_leaks_and_paraphrases_are_found(spark):
     assert got == {(50, 1), (51, 3)}
     assert find_leaks(table(spark, docs), "doc_id", "text", bench.limit(0), "item_id", "text").count() == 0
     assert common_words(list("abcde"), list("xaybzcq")) == 3
+
+
+def test_leaks_are_found_among_many_passages(spark):
+    rng = random.Random(8)
+    items = [(n, prose(rng, 40)) for n in range(1500)]
+    docs = []
+    for n in range(0, 1500, 50):
+        words = items[n][1].split()
+        changed = " ".join("other" if at % 10 in (1, 4, 7) else word for at, word in enumerate(words))
+        docs += [(n, prose(rng, 90) + items[n][1] + prose(rng, 90)), (n + 1, prose(rng, 90) + changed + " " + prose(rng, 90))]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    found = find_leaks(table(spark, docs), "doc_id", "text", bench, "item_id", "text")
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n - n % 50) for n, _ in docs}
