@@ -22,8 +22,13 @@ from tabfit.sources import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a text or a letter."""
+    """Drop documents whose language cannot be told: those without a text or a letter.
+
+    Where no document says its language, all others stay too.
+    """
     model = fit_languages(docs, "text", "lang", "doc_id")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labels = label_languages(docs, model, "doc_id", "text").where(F.col("lang_pred") != UNDETERMINED)
     return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
