@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tabfit.llm.batches import slices
+from tabfit.session import stored
 from tabfit.sources import read_table
 
 WORD = re.compile(r"\w+")
@@ -46,19 +47,40 @@ def common_words(one: list[str], other: list[str]) -> int:
     return len(one) - row.bit_count()
 
 
-def _passages(benchmark: DataFrame, item: str, text: str, answer: str | None) -> list[tuple]:
-    """Passages of at most PASSAGE words: (item, words, words of the answer)."""
-    out = []
-    columns = [F.col(item), F.col(text), F.col(answer) if answer else F.lit(None).cast("string")]
-    for name, body, said in benchmark.where(F.col(text).isNotNull()).select(*columns).toLocalIterator():
-        words = WORD.findall(body.lower())
-        parts = -(-len(words) // PASSAGE)
-        sentences = [WORD.findall(part.lower()) for part in re.split(r"[.!?\n]+", body)]
-        last = WORD.findall((said or "").lower()) or next((s for s in reversed(sentences) if s), [])
-        for n in range(parts):
-            own = words[len(words) * n // parts : len(words) * (n + 1) // parts]
-            out.append((name, own, last[-PASSAGE:] if n == parts - 1 else []))
-    return out
+def _passages(benchmark: DataFrame, item: str, text: str, answer: str | None) -> DataFrame:
+    """Distinct passages of at most PASSAGE words: ``item``, ``words`` and the words of the ``answer``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, own, answers = [], [], []
+            bodies = zip(batch.column("text").to_pylist(), batch.column("answer").to_pylist(), strict=True)
+            for row, (body, said) in enumerate(bodies):
+                words = WORD.findall(body.lower())
+                parts = -(-len(words) // PASSAGE)
+                sentences = [WORD.findall(part.lower()) for part in re.split(r"[.!?\n]+", body)]
+                last = WORD.findall((said or "").lower()) or next((s for s in reversed(sentences) if s), [])
+                for n in range(parts):
+                    rows.append(row)
+                    own.append(words[len(words) * n // parts : len(words) * (n + 1) // parts])
+                    answers.append(last[-PASSAGE:] if n == parts - 1 else [])
+            lists = [pa.array(words, pa.list_(pa.string())) for words in (own, answers)]
+            items = batch.column("item").take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([items, *lists], ["item", "words", "answer"])
+
+    said = F.col(answer) if answer else F.lit(None).cast("string")
+    rows = benchmark.where(F.col(text).isNotNull())
+    rows = rows.select(F.col(item).alias("item"), F.col(text).alias("text"), said.alias("answer"))
+    kind = benchmark.schema[item].dataType.simpleString()
+    return rows.mapInArrow(split, f"item {kind}, words array<string>, answer array<string>").distinct()
+
+
+def _blocks(passages: DataFrame, size: int) -> Iterator[list[tuple]]:
+    """Bring the passages to the driver in blocks of about ``size``, one at a time."""
+    blocks = -(-passages.count() // size)
+    for n in range(blocks):
+        own = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(blocks)) == n).collect()
+        if own:
+            yield [tuple(row) for row in own]
 
 
 def _document_frequency(docs: DataFrame, text: str, terms: dict[str, int]) -> tuple[np.ndarray, int]:
@@ -148,15 +170,14 @@ def find_leaks(
     ``least_share`` of a passage's weight are not checked for its words.
     Words compare without case and punctuation. Null texts hold nothing; items
     without words are passed over. A benchmark of more than ``block`` passages
-    is compared in blocks, so what tasks hold of it is bounded.
+    is compared in blocks, so what the driver and tasks hold of it is bounded.
     """
     spark = docs.sparkSession
     kinds = f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}"
     schema = f"{kinds}, cosine double, common double"
-    passages = _passages(benchmark, item, passage, answer)
+    passages = stored(_passages(benchmark, item, passage, answer), "passages")
     found = spark.createDataFrame([], schema)
-    for start in range(0, len(passages), block):
-        own = passages[start : start + block]
+    for own in _blocks(passages, block):
         kind = to_arrow_type(benchmark.schema[item].dataType)
         model = spark.sparkContext.broadcast(_indexed(docs, text, own, kind))
         plain = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))

@@ -13,7 +13,7 @@ import xxhash
 from tabfit.llm.components import connected
 from tabfit.llm.fingerprints import BITS, cover, near_duplicates, near_links
 from tabfit.llm.languages import fit_languages, label_languages
-from tabfit.llm.leaks import common_words, find_leaks
+from tabfit.llm.leaks import _blocks, _passages, common_words, find_leaks
 from tabfit.llm.shards import balanced_shards
 from tabfit.llm.suffixes import multikey_order, remove_repeats
 from tabfit.llm.toxicity import clause_features, fit_toxicity, score_toxicity
@@ -201,3 +201,15 @@ def test_leaks_are_found_among_many_passages(spark):
     bench = spark.createDataFrame(items, "item_id int, text string")
     found = find_leaks(table(spark, docs), "doc_id", "text", bench, "item_id", "text")
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n - n % 50) for n, _ in docs}
+
+
+def test_passages_come_to_the_driver_in_blocks(spark):
+    rng = random.Random(9)
+    items = [(n, prose(rng, 100)) for n in range(200)]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    blocks = list(_blocks(_passages(bench, "item_id", "text", None), 100))
+    assert len(blocks) == -(-sum(map(len, blocks)) // 100) and max(map(len, blocks)) < 150
+    assert {name for block in blocks for name, _, _ in block} == set(range(200))
+    docs = table(spark, [(n, text) for n, text in items[:20]])
+    found = find_leaks(docs, "doc_id", "text", bench, "item_id", "text", block=100)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in range(20)}
