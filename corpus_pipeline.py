@@ -42,9 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take strings of 200 bytes that occur twice out of the texts; drop documents of which nothing is left."""
-    # a cut inside a character leaves bytes that are no text
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    left = remove_repeats(docs, "doc_id", "text").where("n_removed = 0 or n_removed < n_bytes")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    left = remove_repeats(docs, "doc_id", "text", whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
     columns = {name: F.col("row")[name] for name in docs.columns if name != "text"}
     if "n_chars" in columns:
         columns["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)

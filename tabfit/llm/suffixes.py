@@ -268,7 +268,7 @@ def repeated_ranges(texts: DataFrame, match: int) -> DataFrame:
     return settled
 
 
-def _removed(match: int):
+def _removed(match: int, whole_characters: bool):
     """Task function: take the covered bytes out of each text."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,6 +286,9 @@ def _removed(match: int):
                 width = places.values.field("width").to_numpy()
                 change = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + width + match, minlength=len(data) + 1)
                 covered = np.cumsum(change[: len(data)]) > 0
+                if whole_characters:
+                    character = np.cumsum(data & 0xC0 != 0x80)
+                    covered = (np.bincount(character, covered) > 0)[character]
                 gone.append(int(covered.sum()))
                 runs.append(int(np.count_nonzero(covered[1:] & ~covered[:-1])) + int(covered[0]))
                 kept.append(data[~covered].tobytes())
@@ -300,7 +303,9 @@ def _removed(match: int):
     return remove
 
 
-def remove_repeats(docs: DataFrame, key: str, text: str, match: int = 200) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, key: str, text: str, match: int = 200, whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte that a string of ``match`` bytes found elsewhere too covers.
 
     Texts count as UTF-8 bytes, a null one as empty, and no string reaches
@@ -308,7 +313,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str, match: int = 200) -> Da
     other removals leave. Returns one row per input row: ``row`` (a struct of
     all input columns but ``text``), ``n_bytes``, ``n_removed``, ``n_spans``
     (runs of removed bytes) and ``kept`` (the other bytes joined, binary; a cut
-    may fall inside a character). Repeated rows remove each other's bytes.
+    may fall inside a character, unless ``whole_characters`` removes the rest
+    of such a character too). Repeated rows remove each other's bytes.
     """
     row = F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("row")
     plain = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -320,7 +326,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, match: int = 200) -> Da
         "row", "text", F.coalesce("places", F.array().cast("array<struct<at:int,width:short>>")).alias("places")
     )
     schema = f"row {fields}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return joined.mapInArrow(_removed(match), schema)
+    return joined.mapInArrow(_removed(match, whole_characters), schema)
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

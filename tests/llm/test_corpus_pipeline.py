@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import identify_language
+from corpus_pipeline import identify_language, remove_repeated_passages
 
 
 def test_documents_stay_where_no_language_is_given(spark):
     rows = [(1, "some words", None), (2, "ещё слова", None), (3, None, None), (4, " 12 ...", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {row.doc_id for row in identify_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_only_characters_split_by_a_cut_are_dropped(spark):
+    # corrupted text made up for the test; é and è share their first byte, é and ĩ their last
+    shared = "".join(chr(200 + n % 40) + str(n) for n in range(90))
+    rows = [(1, "clean \ufffd text"), (2, "one \ufffd" + "é" + shared + "è end"), (3, "two ĩ" + shared + "é end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {row.doc_id: row.text for row in remove_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: "clean \ufffd text", 2: "one \ufffd end", 3: "two  end"}
