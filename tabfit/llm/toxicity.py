@@ -124,14 +124,18 @@ def fit_toxicity(
     """Learn the grammar's insult entries and weights from labelled texts.
 
     At most about ``sample_rows`` rows are used, chosen by a hash of ``key``.
-    Near copies of one text count once: rows whose word hashes share their
-    smallest value are reduced to one, so a text repeated thousands of times
-    does not turn its ordinary words into insults. Rows with a null text or
+    Near copies of one text count once: rows whose three smallest hashes of
+    three words in a row are the same are reduced to one, so a text repeated
+    thousands of times does not turn its ordinary words into insults. Rows with a null text or
     label are passed over. With only one class (or no rows) every text gets
     the share of toxic rows as its score.
     """
     known = rows.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-    mark = F.array_min(F.transform(F.split(text, r"\s+"), lambda word: F.xxhash64(word)))
+    words = F.split(text, r"\s+")
+    runs = words
+    for after in (2, 3):
+        runs = F.zip_with(runs, F.slice(words, after, F.size(words)), lambda run, word: F.xxhash64(run, word))
+    mark = F.slice(F.array_sort(F.array_distinct(runs)), 1, 3)
     sample = (
         sampled(known, key, sample_rows)
         .select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"), mark.alias("mark"))

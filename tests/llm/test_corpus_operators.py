@@ -169,6 +169,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert fit_toxicity(rows.limit(0), "text", "toxic", "doc_id").insults == {}
 
 
+def test_texts_that_share_common_words_all_count(spark):
+    # the insult is made up for the test
+    rng = random.Random(10)
+    common = [f"word{n}" for n in range(40)]
+    texts = [" ".join(rng.sample(common, 40)) + (" you zzorgling" if n % 2 else "") for n in range(60)]
+    rows = [(n, text, n % 2) for n, text in enumerate(texts)]
+    # near copies of one text still count once
+    rows += [(100 + n, " ".join(f"copied{at}" for at in range(300)), 1) for n in range(50)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), "text", "toxic", "doc_id")
+    assert "zzorgli" in model.insults and "copied1" not in model.insults
+
+
 def test_clause_grammar_tells_states_apart():
     insults = {"zzor": 2.0}
     aimed, negated, reported = (clause_features(t, insults)[:4] for t in ("you zzorg", "you not zzorg", "he said zzorg"))
