@@ -1,8 +1,8 @@
 """Benchmark passages that leaked into a corpus, paraphrases included.
 
-Every word weighs as much as it is rare in the corpus. Every stretch of every
-document is compared with all passages by the share of a passage's weight that
-it holds, whatever else it says. Near ones are then checked word by word: the
+The passages span a latent semantic space, found by a randomised SVD of their
+word weights. Every stretch of every document is projected into that space and
+compared with all passages there. Near ones are then checked word by word: the
 longest common subsequence must hold most of the passage, and its answer (the
 last sentence, or the text given as such) must be there.
 """
@@ -10,17 +10,18 @@ last sentence, or the text given as such) must be there.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tabfit.llm.batches import slices
+from tabfit.llm.latent import latent_space
 from tabfit.session import stored
 from tabfit.sources import read_table
 
@@ -29,8 +30,8 @@ WORD = re.compile(r"\w+")
 STEP, WINDOW = 8, 32
 #: Longer passages are cut, so a window covers a good part of any.
 PASSAGE = 64
-#: Pairs of a step and a passage whose shares are held at a time.
-CELLS = 1 << 21
+#: Pairs of a step and a passage that are compared at a time.
+CELLS = 1 << 19
 
 
 def common_words(one: list[str], other: list[str]) -> int:
@@ -83,91 +84,63 @@ def _blocks(passages: DataFrame, size: int) -> Iterator[list[tuple]]:
             yield [tuple(row) for row in own]
 
 
-def _document_frequency(docs: DataFrame, text: str, terms: dict[str, int]) -> tuple[np.ndarray, int]:
-    """In how many texts each term occurs, counted over all texts, and how many texts there are."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = shared.value
-        seen = np.zeros(len(terms) + 1, np.int64)
-        for batch in batches:
-            for value in batch.column("text"):
-                own = terms.keys() & set(WORD.findall(value.as_py().lower()))
-                seen[[terms[word] for word in own]] += 1
-                seen[-1] += 1
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"term": used, "n": seen[used]})
-
-    out = np.zeros(len(terms) + 1)
-    rows = docs.select(F.coalesce(text, F.lit("")).alias("text"))
-    for term, n in rows.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        out[term] = n
-    return out[:-1], int(out[-1])
-
-
 class Passages(NamedTuple):
-    """Passages, and for each term the passages that have it and what share of their weight it is there.
+    """Passages in their latent space.
 
-    ``weights`` has one more entry than ``terms``, for words that no passage has.
+    ``directions`` has a row for each term, and one of zeros for words that no
+    passage has. ``latent`` has a row for each passage, of length 1, and
+    ``lengths`` what they were before.
     """
 
     passages: list[tuple]
     names: pa.Array
     terms: dict[str, int]
-    weights: np.ndarray
-    offsets: np.ndarray
-    holders: np.ndarray
-    shares: np.ndarray
-
-    def held(self, places: np.ndarray) -> np.ndarray:
-        """Share of each passage (column) held by each step (row) of ``places``, term numbers or -1."""
-        at = np.flatnonzero(places >= 0)
-        begin = self.offsets[places[at]]
-        count = self.offsets[places[at] + 1] - begin
-        entry = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        cell = np.repeat(at // STEP * len(self.passages), count) + self.holders[entry]
-        sums = np.bincount(cell, self.shares[entry], len(places) // STEP * len(self.passages))
-        return sums.reshape(-1, len(self.passages))
-
-    def cosine(self, one: list[str], other: list[str]) -> float:
-        """Cosine of two word lists, each word weighted by its rarity."""
-        first, second = (
-            {word: n * self.weights[self.terms.get(word, -1)] for word, n in Counter(words).items()}
-            for words in (one, other)
-        )
-        product = sum(value * second.get(word, 0.0) for word, value in first.items())
-        sizes = (sum(value**2 for value in side.values()) for side in (first, second))
-        return float(product / np.sqrt(np.prod(list(sizes))))
-
-
-def _indexed(docs: DataFrame, text: str, passages: list[tuple], kind: pa.DataType) -> Passages:
-    """Weigh the passages' words by their rarity in ``docs`` and list the passages of each."""
+    directions: np.ndarray
+    latent: np.ndarray
+    lengths: np.ndarray
+
+    def projected(self, places: np.ndarray) -> np.ndarray:
+        """Latent vector of each step (row) of ``places``, term numbers or -1."""
+        columns = places.reshape(-1, STEP).T
+        out = self.directions[columns[0]]
+        for column in columns[1:]:
+            out += self.directions[column]
+        return out
+
+
+def _latent(spark: SparkSession, passages: list[tuple], kind: pa.DataType) -> Passages:
+    """Weigh the passages' words by their rarity among the passages, and find their latent space.
+
+    The space grows with the square root of the passages, so that different ones stay apart.
+    """
     terms = {word: n for n, word in enumerate(sorted({word for _, words, _ in passages for word in words}))}
-    seen, total = _document_frequency(docs, text, terms)
-    # a word that no passage has counts as a rare one
-    weights = np.append(np.log((total + 1) / (seen + 1)), np.log(total + 1)) + 1e-3
-    own = [np.array([terms[word] for word in words]) for _, words, _ in passages]
-    distinct = [np.unique(words) for words in own]
-    term = np.concatenate(distinct)
-    holder = np.repeat(np.arange(len(own)), [len(words) for words in distinct])
-    order = np.argsort(term, kind="stable")
-    term, holder = term[order], holder[order]
-    whole = np.array([weights[words].sum() for words in own])
-    offsets = np.searchsorted(term, np.arange(len(terms) + 1))
+    own = [np.array([terms[word] for word in words], np.int32) for _, words, _ in passages]
+    held = np.bincount(np.concatenate([np.unique(words) for words in own]), minlength=len(terms))
+    weights = np.log((len(own) + 1) / held)
+    starts = np.cumsum([0, *map(len, own)])
+    entries = pa.table({
+        "terms": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate(own))),
+        "weights": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(weights[np.concatenate(own)])),
+    })
+    space = latent_space(spark.createDataFrame(entries), len(terms), int(9 * np.sqrt(len(own))) + 8)
+    directions = np.vstack([space * weights[:, None], np.zeros(space.shape[1])]).astype(np.float32)
+    latent = np.add.reduceat(directions[np.concatenate(own)], starts[:-1])
+    lengths = np.linalg.norm(latent, axis=1) + 1e-6
     names = pa.array([name for name, _, _ in passages], kind)
-    return Passages(passages, names, terms, weights, offsets, holder, weights[term] / whole[holder])
+    return Passages(passages, names, terms, directions, latent / lengths[:, None], lengths)
 
 
 def find_leaks(
     docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, passage: str, answer: str | None = None,
-    least_share: float = 0.2, least_common: float = 0.6, block: int = 5_000,
+    least_cosine: float = 0.35, least_share: float = 0.28, least_common: float = 0.6, block: int = 5_000,
 ) -> DataFrame:
     """Find the benchmark items that documents contain, word for word or paraphrased.
 
     Returns ``key``, ``item``, ``cosine`` (of the passage and a stretch of the
-    text) and ``common`` (the share of the passage's words found in order),
-    once for each pair, by its best passage. Stretches that hold less than
-    ``least_share`` of a passage's weight are not checked for its words.
+    text, in the latent space) and ``common`` (the share of the passage's words
+    found in order), once for each pair, by its best passage. Stretches below
+    ``least_cosine``, or that reach less than ``least_share`` of the passage's
+    length in its direction, are not checked for its words.
     Words compare without case and punctuation. Null texts hold nothing; items
     without words are passed over. A benchmark of more than ``block`` passages
     is compared in blocks, so what the driver and tasks hold of it is bounded.
@@ -176,17 +149,17 @@ def find_leaks(
     kinds = f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}"
     schema = f"{kinds}, cosine double, common double"
     passages = stored(_passages(benchmark, item, passage, answer), "passages")
-    found = spark.createDataFrame([], schema)
+    plain = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    found = plain.where("false").select("key", F.lit(None).cast(benchmark.schema[item].dataType).alias("item"),
+                                        F.lit(0.0).alias("cosine"), F.lit(0.0).alias("common"))
     for own in _blocks(passages, block):
-        kind = to_arrow_type(benchmark.schema[item].dataType)
-        model = spark.sparkContext.broadcast(_indexed(docs, text, own, kind))
-        plain = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-        found = found.union(plain.mapInArrow(_searched(model, least_share, least_common), schema))
+        known = spark.sparkContext.broadcast(_latent(spark, own, to_arrow_type(benchmark.schema[item].dataType)))
+        found = found.union(plain.mapInArrow(_searched(known, least_cosine, least_share, least_common), schema))
     best = found.groupBy("key", "item").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common"))
     return best.select(F.col("key").alias(key), F.col("item").alias(item), "cosine", "common")
 
 
-def _searched(model, least_share: float, least_common: float):
+def _searched(model: Broadcast, least_cosine: float, least_share: float, least_common: float):
     """Task function: compare all windows of every text with all passages, and check the near ones."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,23 +177,30 @@ def _searched(model, least_share: float, least_common: float):
             owner = np.repeat(np.arange(len(texts)), steps)
             hits: dict[tuple[int, int], tuple[float, float]] = {}
             for first in range(0, len(owner), several):
-                held = known.held(places[first * STEP : (first + several + beyond) * STEP])
                 rows = owner[first : first + several + beyond]
-                window = held.copy()
+                steps_held = known.projected(places[first * STEP : (first + several + beyond) * STEP])
+                window = steps_held.copy()
                 for shift in range(1, beyond + 1):
-                    window[:-shift] += held[shift:] * (rows[shift:] == rows[:-shift])[:, None]
-                likely = np.nonzero(window[:several] >= least_share)
-                for step, n in zip(*(found.tolist() for found in likely), strict=True):
-                    row = int(rows[step])
+                    window[:-shift] += steps_held[shift:] * (rows[shift:] == rows[:-shift])[:, None]
+                window = window[:several]
+                reached = window @ known.latent.T
+                length = np.linalg.norm(window, axis=1)
+                step, n = np.nonzero(reached > least_share * known.lengths)
+                likely = reached[step, n] > least_cosine * length[step]
+                seen = -1
+                for step, n in zip(step[likely].tolist(), n[likely].tolist(), strict=True):
+                    if step != seen:
+                        seen, row = step, int(rows[step])
+                        begin = (first + step - int(at[row])) * STEP
+                        around = set(texts[row][max(0, begin - PASSAGE) : begin + WINDOW + PASSAGE])
                     _, words, answer = known.passages[n]
-                    begin = (first + step - int(at[row])) * STEP
-                    near = texts[row][max(0, begin - len(words)) : begin + WINDOW + len(words)]
                     # words that are not there at all need no comparison in order
-                    if sum(map(set(near).__contains__, words)) < least_common * len(words):
+                    if sum(map(around.__contains__, words)) < least_common * len(words):
                         continue
+                    near = texts[row][max(0, begin - len(words)) : begin + WINDOW + len(words)]
                     common = common_words(words, near) / len(words)
                     if common >= least_common and common_words(answer, near) >= least_common * len(answer):
-                        cosine = known.cosine(words, texts[row][begin : begin + WINDOW])
+                        cosine = float(reached[step, n] / length[step])
                         hits[row, n] = max(hits.get((row, n), (0.0, 0.0)), (common, cosine))
             yield pa.RecordBatch.from_arrays(
                 [

@@ -12,6 +12,7 @@ import xxhash
 
 from tabfit.llm.components import connected
 from tabfit.llm.fingerprints import BITS, cover, near_duplicates, near_links
+from tabfit.llm.latent import latent_space
 from tabfit.llm.languages import fit_languages, label_languages
 from tabfit.llm.leaks import _blocks, _passages, common_words, find_leaks
 from tabfit.llm.shards import balanced_shards
@@ -215,6 +216,63 @@ def test_leaks_are_found_among_many_passages(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n - n % 50) for n, _ in docs}
 
 
+def test_latent_space_is_that_of_a_plain_svd(spark):
+    rng = np.random.default_rng(4)
+    texts = [(rng.integers(0, 60, 30).tolist(), rng.uniform(0.5, 2, 30).tolist()) for _ in range(200)]
+    matrix = np.zeros((len(texts), 60))
+    for row, (terms, weights) in enumerate(texts):
+        np.add.at(matrix[row], terms, weights)
+    # a few strong directions among many weak ones
+    rows = spark.createDataFrame([([*terms, *range(5)], [*weights, *(9.0 * (n % k == 0) for k in range(2, 7))]) for n, (terms, weights) in enumerate(texts)],
+                                 "terms array<int>, weights array<double>").repartition(3)
+    matrix[:, :5] += [[9.0 * (n % k == 0) for k in range(2, 7)] for n in range(len(texts))]
+    strongest = np.linalg.svd(matrix)[2][:5]
+    found = latent_space(rows, 60, 5)
+    assert np.allclose(found.T @ found, np.eye(5), atol=1e-3)
+    assert np.linalg.norm(strongest @ found) ** 2 > 4.99
+
+
+def leaks_by_brute_force(docs, items, least=0.6):
+    """All pairs where some stretch of the text, as long as twice the passage, holds most of its words in order."""
+    def common(one, other):
+        row = [0] * (len(other) + 1)
+        for word in one:
+            row = [0, *row[1:]] if not other else _next_row(row, word, other)
+        return row[-1]
+
+    def _next_row(above, word, other):
+        now = [0]
+        for at, its in enumerate(other):
+            now.append(above[at] + 1 if word == its else max(now[-1], above[at + 1]))
+        return now
+
+    words = {key: (text or "").lower().split() for key, text in [*docs]}
+    found = set()
+    for item, text in items:
+        own = (text or "").lower().split()
+        for key, its in words.items():
+            starts = range(0, max(1, len(its) - len(own) + 1), max(1, len(own) // 2))
+            if own and any(common(own, its[s : s + 2 * len(own)]) >= least * len(own) for s in starts):
+                found.add((key, item))
+    return found
+
+
+def test_leaks_match_brute_force(spark):
+    rng = random.Random(12)
+    items = [(n, prose(rng, rng.randint(15, 50))) for n in range(12)]
+    docs = []
+    for n, (_, text) in enumerate(items * 2):
+        words = text.split()
+        kept = 1 - 0.15 * (n % 7)
+        docs.append((n, prose(rng, 80) + " ".join(w if rng.random() < kept else "other" for w in words) + " " + prose(rng, 80)))
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(table(spark, docs), "doc_id", "text", bench, "item_id", "text").collect()}
+    sure, possible = (leaks_by_brute_force(docs, items, least) for least in (0.7, 0.6))
+    # between the two, it matters which stretches are looked at, and whether the answer is among the changed words
+    assert len(sure) > 10 and got <= possible
+    assert len(sure - got) <= 1
+
+
 def test_passages_come_to_the_driver_in_blocks(spark):
     rng = random.Random(9)
     items = [(n, prose(rng, 100)) for n in range(200)]
