@@ -32,6 +32,12 @@ SCRIPT_NUMBERS = np.array([number for _, number in SCRIPTS], np.uint8)
 SCRIPT_COUNT = int(SCRIPT_NUMBERS.max()) + 1
 
 GRAM_BUCKETS = 1 << 16
+#: Numbers of languages.
+NUMBER = np.uint16
+#: White space put after every text, so that its last letters are scored without those of the next one.
+APART = "   "
+#: Bytes of text labelled at a time.
+PART = 1 << 20
 UNDETERMINED = "und"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -101,17 +107,19 @@ def fit_languages(docs: DataFrame, text: str, lang: str, key: str, sample_rows:
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in set(names):
                 own = batch.filter(pa.array(names == name))
-                for part in slices(own, "text"):
-                    data, _ = utf8(part.column("text"))
+                for part in slices(own, "text", PART):
+                    data, ends = utf8(part.column("text"))
+                    inside = np.ones(len(data), bool)
+                    inside[ends[1:, None] - np.arange(1, len(APART) + 1)] = False
                     seen = totals.setdefault(name, np.zeros(GRAM_BUCKETS + SCRIPT_COUNT, np.int64))
-                    seen[:GRAM_BUCKETS] += np.bincount(_grams(data), minlength=GRAM_BUCKETS)
+                    seen[:GRAM_BUCKETS] += np.bincount(_grams(data)[inside], minlength=GRAM_BUCKETS)
                     seen[GRAM_BUCKETS:] += np.bincount(_scripts(data), minlength=SCRIPT_COUNT)
         for name, seen in totals.items():
             used = np.flatnonzero(seen)
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(used), "slot": used, "n": seen[used]})
 
     counted = (
-        rows.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+        rows.select(F.col(lang).cast("string").alias("lang"), F.concat(text, F.lit(APART)).alias("text"))
         .mapInArrow(count, "lang string, slot long, n long")
         .groupBy("lang", "slot")
         .agg(F.sum("n").alias("n"))
@@ -129,9 +137,10 @@ def fit_languages(docs: DataFrame, text: str, lang: str, key: str, sample_rows:
     return LanguageModel(list(map(str, languages)), grams.astype(np.float32), scripts)
 
 
-def _word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Score of each word (row) for each language (column)."""
-    scores = np.add.reduceat(model.grams[_grams(data)], starts, axis=0)
+def _word_scores(model: LanguageModel, data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Score of each word (row) for each language (column), from the bytes up to the next word or the text's end."""
+    borders = np.union1d(starts, ends[1:] - len(APART))
+    scores = np.add.reduceat(model.grams[_grams(data)], borders, axis=0)[np.searchsorted(borders, starts)]
     script = np.maximum.reduceat(_scripts(data), starts)
     allowed = model.scripts[script]
     allowed |= ~allowed.any(axis=1, keepdims=True) | (script == 0)[:, None]
@@ -147,8 +156,8 @@ def _best_path(scores: np.ndarray, ends: np.ndarray, penalty: float) -> np.ndarr
     lengths = np.diff(ends)
     order = np.argsort(-lengths, kind="stable")
     begin, lengths = ends[:-1][order], lengths[order]
-    came = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    came = np.zeros(scores.shape, NUMBER)
+    own = np.arange(scores.shape[1], dtype=NUMBER)
     alive = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
     total = np.zeros((len(lengths), scores.shape[1]), np.float64)
     for step, n in enumerate(alive.tolist()):
@@ -160,7 +169,7 @@ def _best_path(scores: np.ndarray, ends: np.ndarray, penalty: float) -> np.ndarr
             came[at] = np.where(change, best[:, None], own)
             now = np.where(change, switched[:, None], now)
         total[:n] = now + scores[at]
-    path = np.zeros(len(scores), np.uint8)
+    path = np.zeros(len(scores), NUMBER)
     state = total.argmax(axis=1)
     for step in range(len(alive) - 1, -1, -1):
         at = begin[: alive[step]] + step
@@ -186,18 +195,18 @@ def label_languages(
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (part for batch in batches for part in slices(batch, "text", PART)):
             data, ends = utf8(part.column("text"))
             starts = _words(data, ends)
             words = np.searchsorted(starts, ends)
             share = np.zeros(len(part))
             winner = np.full(len(part), len(model.languages))
             firsts = np.zeros(0, np.int64)
-            marks, path = words * 0, np.zeros(0, np.uint8)
+            marks, path = words * 0, np.zeros(0, NUMBER)
             if len(starts) and model.languages:
-                path = _best_path(_word_scores(model, data, starts), words, switch_penalty)
+                path = _best_path(_word_scores(model, data, ends, starts), words, switch_penalty)
                 owner = np.searchsorted(words, np.arange(len(starts)), side="right") - 1
-                stops = np.minimum(np.append(starts[1:], len(data)), ends[owner + 1])
+                stops = np.minimum(np.append(starts[1:], len(data)), ends[owner + 1] - len(APART))
                 size = np.zeros((len(part), len(model.languages)))
                 np.add.at(size, (owner, path), stops - starts)
                 known = part.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & (size.sum(axis=1) > 0)
@@ -232,7 +241,7 @@ def label_languages(
 
     rows = docs.select(
         F.col(key).alias("key"),
-        F.coalesce(text, F.lit("")).alias("text"),
+        F.concat(F.coalesce(text, F.lit("")), F.lit(APART)).alias("text"),
         F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
     )
     kind = docs.schema[key].dataType.simpleString()

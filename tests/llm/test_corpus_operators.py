@@ -157,6 +157,28 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in label_languages(table(spark, asked), untrained, "doc_id", "text").collect()} == {"und"}
 
 
+def test_a_text_is_labelled_alike_beside_any_other(spark):
+    rng = random.Random(14)
+    kinds = {f"l{n}": "".join(rng.sample("abcdefghijkl", 5)) for n in range(5)}
+    rows = [(n, prose(rng, 30, letters), lang) for n, (lang, letters) in enumerate([*kinds.items()] * 30)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "text", "lang", "doc_id")
+    asked = [(n, prose(rng, rng.randint(1, 2), "abcdefghijkl").strip(" \n") + " " * (n % 3)) for n in range(150)]
+    asked += [(200, "   "), (201, ""), (202, "  cd")]
+    orders = [asked, asked[::-1], rng.sample(asked, len(asked))]
+    first, *others = ({tuple(r) for r in label_languages(table(spark, own).coalesce(1), model, "doc_id", "text")
+                       .select("doc_id", "lang_pred", "score").collect()} for own in orders)
+    assert all(first == other for other in others)
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    rng = random.Random(15)
+    rows = [(n, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) + " ", f"l{n:03}") for n in range(300)]
+    docs = spark.createDataFrame([(n, text * 9, lang) for n, text, lang in rows], "doc_id long, text string, lang string")
+    model = fit_languages(docs, "text", "lang", "doc_id")
+    got = {r.doc_id: r.lang_pred for r in label_languages(docs, model, "doc_id", "text").collect()}
+    assert sum(got[n] == lang for n, _, lang in rows) > 290
+
+
 def test_toxicity_of_held_out_texts(spark):
     # the insults are made up for the test
     rng = random.Random(4)
