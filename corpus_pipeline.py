@@ -29,15 +29,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = fit_languages(docs, "text", "lang", "doc_id")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labels = label_languages(docs, model, "doc_id", "text").where(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    # the whole row goes along as the key, so nothing has to be joined to it afterwards
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return label_languages(rows, model, "row", "text").where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest doc_id."""
-    groups = near_duplicates(docs, "doc_id", "text")
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows that repeat a doc_id count as copies of each other. Documents without a doc_id all stay.
+    """
+    groups = near_duplicates(docs, "doc_id", "text").where(F.col("doc_id").isNotNull())
+    own = groups.groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
+    )
+    known = stored(own.where("rows > 1 or not first"), "copies")
+    # fewer documents go than stay, so Spark can often send out their ids instead of moving all texts
+    single = docs.join(known, "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(known.where("first"), "doc_id", "left_semi").select(docs.columns)
+    return single.union(again.dropDuplicates(["doc_id"])) if known.where("first").take(1) else single
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +64,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that contain a benchmark item."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     leaks = find_leaks(docs, "doc_id", "text", benchmark, "item_id", "text")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = stored(leaks.select("doc_id").distinct(), "leaks")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
