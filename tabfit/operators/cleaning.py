@@ -55,6 +55,18 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.filter(all_present(df, subset))
 
 
+def outcome_is(
+    correct: bool, predicted: float | None = None, label: str = "label", prediction: str = "prediction"
+) -> Column:
+    """True for rightly (``correct=True``) or wrongly classified rows, of one predicted class if given.
+
+    Comparison is numeric; the test is null where either value is.
+    """
+    hit = F.col(label).cast("double") == F.col(prediction).cast("double")
+    cond = hit if correct else ~hit
+    return cond if predicted is None else cond & (F.col(prediction) == F.lit(float(predicted)))
+
+
 def filter_outcomes(
     scored: DataFrame,
     correct: bool,
@@ -62,16 +74,8 @@ def filter_outcomes(
     label: str = "label",
     prediction: str = "prediction",
 ) -> DataFrame:
-    """Select rightly (``correct=True``) or wrongly classified rows.
-
-    ``predicted`` narrows the selection to one predicted class. Comparison
-    is numeric.
-    """
-    hit = F.col(label).cast("double") == F.col(prediction).cast("double")
-    cond = hit if correct else ~hit
-    if predicted is not None:
-        cond = cond & (F.col(prediction) == F.lit(float(predicted)))
-    return scored.filter(cond)
+    """Select rightly or wrongly classified rows (see :func:`outcome_is`, which can tell several kinds in one scan)."""
+    return scored.filter(outcome_is(correct, predicted, label, prediction))
 
 
 def binarize_label(df: DataFrame, column: str, positive: float, out: str = "label") -> DataFrame:

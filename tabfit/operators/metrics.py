@@ -179,8 +179,11 @@ def assign_clusters(
 
     Coordinates come from ``cols`` or from one ``array<double>`` column
     ``vector``. The centres are literals in the expression (k rows, a size
-    fixed by the model), so assignment is a projection with no join.
+    fixed by the model), so assignment is a projection with no join. Without
+    centres both columns are null.
     """
+    if not centres:
+        return df.withColumn("cluster", F.lit(None).cast("int")).withColumn("sq_distance", F.lit(None).cast("double"))
     if vector is not None:
         dists = [array_squared_distance(vector, c) for c in centres]
     else:
@@ -209,9 +212,10 @@ def cluster_sizes(
     """Per centre: its number, optionally its coordinates, size and wssse.
 
     Every centre gets a row, with size 0 when no point is nearest to it.
+    Without centres there are no rows.
     """
     spark = assigned.sparkSession
-    dims = len(centres[0]) if centres else 0
+    dims = len(centres[0]) if centres else 3
     rows = [(i, [float(v) for v in c]) for i, c in enumerate(centres)]
     table = spark.createDataFrame(rows, "cluster int, centre array<double>")
     stats = assigned.groupBy("cluster").agg(

@@ -6,6 +6,9 @@ Defaults are those of the survival, price and tumour jobs: 10 iterations, regula
 and elastic-net mix 0.8 for the linear models; 20 trees of depth 5 with
 Gini impurity, 32 bins and seed 5043 for the forest; k-means with 20
 iterations.
+
+Without training rows there is no model: the fits return None, for which rows
+are scored null and the reports hold nulls or no rows.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def training_frame(train: DataFrame, features: str, label: str | None) -> Iterat
 
 def _fit(estimator, train: DataFrame, features: str, label: str | None):
     with training_frame(train, features, label) as kept:
-        return estimator.fit(kept)
+        return None if kept.isEmpty() else estimator.fit(kept)
 
 
 def with_class_count(df: DataFrame, label: str, classes: int) -> DataFrame:
@@ -74,7 +77,7 @@ def fit_logistic(
     elastic_net: float = 0.8,
     family: str = "auto",
     **params,
-) -> LogisticRegressionModel:
+) -> LogisticRegressionModel | None:
     """Elastic-net logistic regression with an intercept on standardized features.
 
     With the defaults the L1 weight is 0.24 and the L2 weight 0.06;
@@ -100,7 +103,7 @@ def fit_forest(
     num_trees: int = 20,
     max_depth: int = 5,
     **params,
-) -> RandomForestClassificationModel:
+) -> RandomForestClassificationModel | None:
     """Random-forest classifier: Gini, 32 bins, bootstrap, automatic feature subsets."""
     rf = RandomForestClassifier(
         featuresCol=features,
@@ -111,7 +114,8 @@ def fit_forest(
         **params,
     )
     # forests keep their own compact copy of the rows
-    return rf.fit(train.select(features, label))
+    rows = train.select(features, label)
+    return None if rows.isEmpty() else rf.fit(rows)
 
 
 def fit_linear(
@@ -122,7 +126,7 @@ def fit_linear(
     reg_param: float = 0.3,
     elastic_net: float = 0.8,
     **params,
-) -> LinearRegressionModel:
+) -> LinearRegressionModel | None:
     """Elastic-net least squares with an intercept on standardized features."""
     lin = LinearRegression(
         featuresCol=features,
@@ -142,7 +146,7 @@ def fit_kmeans(
     max_iter: int = 20,
     seed: int = SEED,
     **params,
-) -> KMeansModel:
+) -> KMeansModel | None:
     """Euclidean k-means (k-means|| initialisation)."""
     km = KMeans(featuresCol=features, k=k, maxIter=max_iter, seed=seed, **params)
     return _fit(km, df, features, None)
@@ -153,8 +157,12 @@ def score_rows(model, df: DataFrame) -> DataFrame:
     ``rawPrediction`` and ``probability``.
 
     A classifier's two vector columns are also returned as ``raw`` and
-    ``prob`` arrays of doubles, which any SQL engine can read.
+    ``prob`` arrays of doubles, which any SQL engine can read. Without a
+    model (None) every row stays, with nulls in ``raw``, ``prob`` and ``prediction``.
     """
+    if model is None:
+        kinds = {"raw": "array<double>", "prob": "array<double>", "prediction": "double"}
+        return df.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
     scored = model.transform(df)
     arrays = {
         out: vector_to_array(F.col(src))
@@ -175,11 +183,10 @@ def model_coefficients(
 
     ``(position, term, value)``: position 0 is the intercept, then one row
     per feature slot in order (repeated names stay separate slots). Values
-    are on the original feature scale.
+    are on the original feature scale, and null without a model.
     """
-    coefs = model.coefficients.toArray().tolist()
-    rows = [(0, "intercept", float(model.intercept))]
-    rows += [(i + 1, n, float(v)) for i, (n, v) in enumerate(zip(names, coefs))]
+    values = [None] * (len(names) + 1) if model is None else [model.intercept, *model.coefficients.toArray()]
+    rows = [(i, n, None if v is None else float(v)) for i, (n, v) in enumerate(zip(["intercept", *names], values))]
     return _table(spark, rows, "position int, term string, value double")
 
 
@@ -189,8 +196,8 @@ def nonzero_coefficients(model: LogisticRegressionModel) -> int:
 
 
 def training_history(spark: SparkSession, model) -> DataFrame:
-    """Objective value per solver iteration, from 0 (the starting point)."""
-    history = list(model.summary.objectiveHistory)
+    """Objective value per solver iteration, from 0 (the starting point); no rows without a model."""
+    history = [] if model is None else model.summary.objectiveHistory
     rows = [(i, float(v)) for i, v in enumerate(history)]
     return _table(spark, rows, "iteration int, objective double")
 
@@ -201,15 +208,15 @@ def total_iterations(model) -> int:
 
 
 def feature_importances(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
-    """Normalized impurity-decrease importance per feature slot (1-based)."""
-    values = model.featureImportances.toArray().tolist()
-    rows = [(i + 1, n, float(v)) for i, (n, v) in enumerate(zip(names, values))]
+    """Normalized impurity-decrease importance per feature slot (1-based); null without a model."""
+    values = [None] * len(names) if model is None else model.featureImportances.toArray().tolist()
+    rows = [(i + 1, n, v) for i, (n, v) in enumerate(zip(names, values))]
     return _table(spark, rows, "slot int, feature string, importance double")
 
 
-def cluster_centres(model: KMeansModel) -> list[list[float]]:
-    """The fitted centres, in the model's cluster numbering."""
-    return [list(map(float, c)) for c in model.clusterCenters()]
+def cluster_centres(model: KMeansModel | None) -> list[list[float]]:
+    """The fitted centres, in the model's cluster numbering; none without a model."""
+    return [] if model is None else [list(map(float, c)) for c in model.clusterCenters()]
 
 
 def residuals(scored: DataFrame, target: str, prediction: str = "prediction") -> DataFrame:

@@ -16,6 +16,7 @@ from tabfit.operators.models import (
     fit_linear,
     model_coefficients,
     residuals,
+    score_rows,
     total_iterations,
     training_history,
 )
@@ -97,7 +98,7 @@ def price_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     model = _model(spark, base_dir)
     df = house_sales(spark, base_dir)
     test = df.filter(all_present(df, FEATURES + [TARGET]) & ~training_side(KEY, 0.7, SEED))
-    scored = model.transform(assemble_features(test, FEATURES))
+    scored = score_rows(model, assemble_features(test, FEATURES))
     return residuals(scored, TARGET).select(KEY, TARGET, "prediction", "residual")
 
 

@@ -5,6 +5,19 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tabfit.operators.features import assemble_features
+from tabfit.operators.metrics import assign_clusters, cluster_sizes
+from tabfit.operators.models import (
+    cluster_centres,
+    feature_importances,
+    fit_forest,
+    fit_kmeans,
+    fit_linear,
+    fit_logistic,
+    model_coefficients,
+    score_rows,
+    training_history,
+)
 from tabfit.plans import biopsies, flowers, houses, passengers
 from tabfit.plans.workflows import linear_workflow
 
@@ -76,3 +89,19 @@ def test_forest_does_not_depend_on_shuffle_settings(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def test_without_training_rows_reports_are_null_and_rows_stay(spark):
+    rows = spark.createDataFrame([(1, 2.0, 1.0)], "id long, x double, label double")
+    train, test = assemble_features(rows.limit(0), ["x"]), assemble_features(rows, ["x"])
+    fits = fit_logistic(train), fit_forest(train), fit_linear(train), fit_kmeans(train)
+    assert fits == (None,) * 4
+    scored = score_rows(None, test).first()
+    assert (scored.id, scored.prediction, scored.raw, scored.prob) == (1, None, None, None)
+    assert [tuple(r) for r in model_coefficients(spark, None, ["x"]).collect()] == [(0, "intercept", None), (1, "x", None)]
+    assert training_history(spark, None).count() == 0
+    assert [tuple(r) for r in feature_importances(spark, None, ["x"]).collect()] == [(1, "x", None)]
+    centres = cluster_centres(None)
+    assigned = assign_clusters(rows, centres, cols=["x"])
+    assert assigned.first().cluster is None
+    assert cluster_sizes(assigned.limit(0), centres, with_coordinates=True).collect() == []
