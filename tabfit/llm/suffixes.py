@@ -7,8 +7,8 @@ start in the texts are compared through a sorted suffix table:
 * Each start belongs to an anchor, the position with the smallest hash within
   the next ``WINDOW`` bytes. Equal strings have equal anchors, so only the
   suffixes at anchors are sorted, one for some fifty starts.
-* Sampled splitters deal the suffixes into ranges by their leading bytes and
-  what follows them. Each range is sorted by multikey quicksort, and suffixes
+* Sampled splitters deal the suffixes into ranges by the bytes they begin with.
+  Each range is sorted by those bytes with a multikey quicksort, and suffixes
   are compared with their neighbours, also across the borders of ranges.
 * An anchor whose surroundings repeat as a whole settles all its starts. One
   that repeats in part is divided, and its parts are compared in the same way
@@ -33,8 +33,8 @@ WINDOW = 128
 GRAM = 8
 #: Starts that an unsettled part of an anchor's range holds at most, from pass to pass.
 PARTS = (16, 1)
-BLOCK = 1 << 20
-SUFFIX = "head long, tail long, doc long, at int, width short, reach short"
+BLOCK = 1 << 18
+SUFFIX = "head binary, tail long, doc long, at int, width short, reach short"
 
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -62,24 +62,22 @@ class Digests:
 
     def __init__(self, data: np.ndarray) -> None:
         padded = np.concatenate([data, np.zeros(GRAM, np.uint8)])
-        self.words = np.ndarray((len(data),), "<u8", padded, strides=(1,)).copy()
-        self.hashes = _mixed(self.words)
+        self.data = data
+        self.hashes = _mixed(np.ndarray((len(data),), "<u8", padded, strides=(1,)))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.hashes * POWERS[: len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[stop - GRAM + 1] - self.sums[start]) * INVERSES[start])
 
-    def suffixes(self, core: tuple, around: tuple, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sort keys: the bytes all starts of a row share, then all the bytes that any of them covers.
+    def suffixes(self, core: np.ndarray, size: int, around: tuple, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sort keys: the ``size`` bytes at ``core``, which all starts of a row share, and a digest of the others.
 
-        ``head`` leads with the first three bytes at ``core``; ``tail`` also
-        tells how the row's starts lie around the anchor.
+        The digest covers all bytes that any start of the row reaches, and how the starts lie around the anchor.
         """
-        lead = self.words[core[0]].byteswap() >> np.uint64(40) << np.uint64(40)
-        head = lead | self.of(*core) >> np.uint64(24)
+        head = np.lib.stride_tricks.sliding_window_view(self.data, size)[core]
         place = (anchor - around[0]).astype(np.uint64) << np.uint64(32) | (around[1] - around[0]).astype(np.uint64)
-        return head.view(np.int64), _mixed(self.of(*around) + _mixed(place)).view(np.int64)
+        return head, _mixed(self.of(*around) + _mixed(place)).view(np.int64)
 
 
 def multikey_order(*keys: np.ndarray) -> np.ndarray:
@@ -90,6 +88,8 @@ def multikey_order(*keys: np.ndarray) -> np.ndarray:
         ranked = key[order]
         run[1:] = np.cumsum((ranked[1:] != ranked[:-1]) | (run[1:] != run[:-1]))
         tied = np.flatnonzero(np.bincount(run, minlength=len(run))[run] > 1) if len(run) else run
+        if not len(tied):
+            break
         rows = order[tied]
         order[tied] = rows[np.lexsort((after[rows], run[tied]))]
     return order
@@ -121,7 +121,7 @@ def _anchored(match: int):
                     # the range that the block's end may cut is left to the next block
                     first, final = first[:-1], final[:-1]
                 low, high, anchor = start[first], start[final], anchor[first]
-                head, tail = digests.suffixes((anchor, anchor - WINDOW + 1 + match), (low, high + match), anchor)
+                head, tail = digests.suffixes(anchor, match - WINDOW + 1, (low, high + match), anchor)
                 yield head, tail, low + begin, high - low, anchor - low
                 begin = total if last else begin + int(start[final[-1]]) + 1
             else:
@@ -140,9 +140,20 @@ def _anchored(match: int):
 
 def _suffix_rows(head, tail, doc, at, width, reach) -> pa.RecordBatch:
     """One row per suffix: sort keys, text, first start, starts after it, distance to the anchor."""
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16())
-    columns = [pa.array(c, kind) for c, kind in zip((head, tail, doc, at, width, reach), kinds, strict=True)]
-    return pa.RecordBatch.from_arrays(columns, ["head", "tail", "doc", "at", "width", "reach"])
+    ends = np.arange(len(head) + 1, dtype=np.int32) * head.shape[1]
+    heads = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(head))])
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16())
+    columns = [pa.array(c, kind) for c, kind in zip((tail, doc, at, width, reach), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays([heads, *columns], ["head", "tail", "doc", "at", "width", "reach"])
+
+
+def leading_words(heads: pa.ChunkedArray) -> list[np.ndarray]:
+    """Strings of equal length as columns of eight bytes each, whose numbers sort as the bytes do."""
+    data, ends = utf8(pa.concat_arrays(heads.chunks))
+    size = int(ends[1])
+    padded = np.zeros((len(heads), -(-size // 8) * 8), np.uint8)
+    padded[:, :size] = data.reshape(-1, size)
+    return list(padded.view(">u8").astype(np.uint64).T.copy())
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +168,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
     table = pa.Table.from_batches(held)
-    head, tail = table["head"].to_numpy(), table["tail"].to_numpy()
-    order = multikey_order(head, tail)
-    head, tail = head[order], tail[order]
-    shared = np.r_[False, head[1:] == head[:-1]]
+    keys = [*leading_words(table["head"]), table["tail"].to_numpy()]
+    order = multikey_order(*keys)
+    *head, tail = (key[order] for key in keys)
+    shared = np.r_[False, np.all([word[1:] == word[:-1] for word in head], axis=0)]
     whole = shared & np.r_[False, tail[1:] == tail[:-1]]
     state = (shared | np.r_[shared[1:], False]).astype(np.int8) + (whole | np.r_[whole[1:], False])
     run = np.cumsum(~shared) - 1
@@ -231,8 +242,7 @@ def _divided(match: int, size: int):
             anchor = reach[row] + ends[row]
             low = np.maximum(anchor - size * (k + 1) + 1, ends[row])
             high = np.minimum(anchor - size * k, ends[row] + width[row])
-            core = (anchor - size * k, anchor - size * (k + 1) + 1 + match)
-            head, tail = digests.suffixes(core, (low, high + match), anchor)
+            head, tail = digests.suffixes(anchor - size * k, match - size + 1, (low, high + match), anchor)
             yield _suffix_rows(head, tail, doc[row], low - ends[row] + at[row], high - low, anchor - low)
 
     return divide

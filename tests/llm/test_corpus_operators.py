@@ -7,8 +7,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark import TaskContext
 
 from tabfit.llm.components import connected
 from tabfit.llm.fingerprints import BITS, cover, near_duplicates, near_links
@@ -16,7 +18,7 @@ from tabfit.llm.latent import latent_space
 from tabfit.llm.languages import fit_languages, label_languages
 from tabfit.llm.leaks import _blocks, _passages, common_words, find_leaks
 from tabfit.llm.shards import balanced_shards
-from tabfit.llm.suffixes import multikey_order, remove_repeats
+from tabfit.llm.suffixes import SUFFIX, _anchored, leading_words, multikey_order, remove_repeats
 from tabfit.llm.toxicity import clause_features, fit_toxicity, score_toxicity
 
 #: Columns whose names operators use themselves; they must not get in the way.
@@ -125,6 +127,24 @@ def test_multikey_order_sorts_by_all_keys():
     assert ranked == sorted(ranked)
 
 
+def test_suffixes_are_in_byte_order_within_and_across_ranges(spark):
+    rng = random.Random(16)
+    shared = prose(rng, 40)
+    docs = [(n, (prose(rng, 300) + shared * (n % 3)).encode()) for n in range(30)]
+    suffixes = spark.createDataFrame(docs, "doc long, text binary").mapInArrow(_anchored(200), SUFFIX)
+
+    def ranked(batches):
+        own = pa.Table.from_batches([batch for batch in batches if len(batch)])
+        heads = own["head"].take(pa.array(multikey_order(*leading_words(own["head"]))))
+        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()] * len(own), pa.int32()), "head": heads.combine_chunks()})
+
+    dealt = suffixes.repartitionByRange(5, "head", "tail", "doc", "at").mapInArrow(ranked, "part int, head binary")
+    got = [(r.part, bytes(r["head"])) for r in dealt.collect()]
+    texts = dict(docs)
+    assert len({part for part, _ in got}) == 5 and [head for _, head in got] == sorted(head for _, head in got)
+    assert all(any(head in text for text in texts.values()) for _, head in got[::50])
+
+
 def test_shards_are_even_and_slots_gapless(spark, texts):
     docs = [(key, text) for key, text in texts] + [(1000 + n, "copy of one text") for n in range(500)]
     got = balanced_shards(table(spark, docs), "doc_id", "text", shards=4).collect()
