@@ -10,7 +10,8 @@ Files are Parquet, one row per block, so any store that Spark reaches will do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from tabfit.llm.tokens import encoder, tokenizer_file
 from tabfit.session import scratch_dir
 from tabfit.sources import read_table
 
-#: Symbols are stored in 16 bits where they fit.
-NARROW = 1 << 16
+#: Symbols take 16 bits where the vocabulary leaves room for enough rules, else 32.
+NARROW, ROOM = 1 << 16, 1 << 12
+#: Rules of a block at most, beside a vocabulary that needs 32 bits.
+RULES = 1 << 16
 BLOCK_IDS = 1 << 21
 
 
@@ -33,18 +36,24 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_symbol: int, rounds: int
 
     ``starts`` are the places where texts begin. Each round counts all pairs
     and replaces the most frequent ones, from the left where they overlap,
-    as long as they occur ``least`` times and symbols fit in 16 bits. Returns
-    the symbols, the place of each text among them and the rules (a pair each).
+    as long as they occur ``least`` times and there is room for their rules.
+    Returns the symbols, the place of each text among them and the rules (a pair each).
     """
     symbols = ids.astype(np.uint32)
     begins = np.zeros(len(ids) + 1, bool)
     begins[starts] = True
     rules = np.zeros((0, 2), np.uint32)
+    if first_symbol + ROOM <= NARROW:
+        bits, limit, factor = np.uint32(16), NARROW, np.uint32(2654435761)
+    else:
+        bits, limit, factor = np.uint64(32), first_symbol + RULES, np.uint64(0x9E3779B97F4A7C15)
+    # the highest 20 bits of a product
+    spread = bits.dtype.type(2 * int(bits) - 20)
     for left in range(rounds, 0, -1):
-        room = (NARROW - first_symbol - len(rules)) // left
+        room = (limit - first_symbol - len(rules)) // left
         if room <= 0 or len(symbols) < 2:
             break
-        pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
+        pairs = symbols[:-1].astype(bits.dtype) << bits | symbols[1:]
         joined = ~begins[1 : len(symbols)]
         ordered = np.sort(pairs[joined])
         edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]) if len(ordered) else np.zeros(1, int)
@@ -57,8 +66,8 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_symbol: int, rounds: int
         chosen = np.sort(ordered[edges[frequent]])
         # a table of the pairs' hashes finds most ranks; pairs that share a hash are searched for
         hashed = np.full(1 << 20, -1, np.int32)
-        hashed[chosen * np.uint32(2654435761) >> np.uint32(12)] = np.arange(len(chosen))
-        rank = hashed[pairs * np.uint32(2654435761) >> np.uint32(12)]
+        hashed[chosen * factor >> spread] = np.arange(len(chosen))
+        rank = hashed[pairs * factor >> spread]
         at = np.flatnonzero((rank >= 0) & joined)
         rank = rank[at]
         shared = np.flatnonzero(chosen[rank] != pairs[at])
@@ -72,7 +81,8 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_symbol: int, rounds: int
         symbols[at] = first_symbol + len(rules) + rank
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        rules = np.concatenate([rules, np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1)])
+        second = chosen & (bits.dtype.type(1) << bits) - bits.dtype.type(1)
+        rules = np.concatenate([rules, np.stack([chosen >> bits, second], axis=1).astype(np.uint32)])
         symbols, begins = symbols[kept], np.append(begins[:-1][kept], False)
     return symbols, np.flatnonzero(begins), rules
 
@@ -104,6 +114,16 @@ def expand(symbols: np.ndarray, table: tuple[np.ndarray, np.ndarray], first_symb
     return out
 
 
+def unfold(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
+    """Ids that a few ``symbols`` stand for, from the rules that they need and no others."""
+    while (ruled := symbols >= first_symbol).any():
+        place = np.cumsum(1 + ruled)[ruled] - 2
+        pairs = rules[symbols[ruled].astype(np.int64) - first_symbol]
+        symbols = np.repeat(symbols.astype(np.uint32), 1 + ruled)
+        symbols[place], symbols[place + 1] = pairs[:, 0], pairs[:, 1]
+    return symbols.astype(np.uint32)
+
+
 BLOCK_SCHEMA = (
     "part int, ids_before long, n_ids long, first_symbol int, rules binary, rule_lengths binary, symbols binary, "
     "text_starts binary, keys array<{kind}>"
@@ -162,6 +182,61 @@ def write_token_files(docs: DataFrame, path: str, key: str, text: str, tokenizer
     ordered.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
 
 
+class Block(NamedTuple):
+    """One block of a token file. ``reached`` counts the ids before each symbol, and all of them."""
+
+    keys: pa.Array
+    first_symbol: int
+    rules: np.ndarray
+    symbols: np.ndarray
+    starts: np.ndarray
+    reached: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.RecordBatch) -> Block:
+        value = {name: row.column(name)[0] for name in row.schema.names}
+        first = value["first_symbol"].as_py()
+        rules = np.frombuffer(value["rules"].as_buffer(), "<u4").reshape(-1, 2)
+        width = "<u2" if first + len(rules) <= NARROW else "<u4"
+        symbols = np.frombuffer(value["symbols"].as_buffer(), width)
+        starts = np.frombuffer(value["text_starts"].as_buffer(), "<u4").astype(np.int64)
+        sizes = np.concatenate([np.ones(first, np.int64), np.frombuffer(value["rule_lengths"].as_buffer(), "<u4")])
+        return cls(value["keys"].values, first, rules, symbols, starts, np.append(0, np.cumsum(sizes[symbols])))
+
+    def ids(self, text: int, first: int = 0, count: int | None = None) -> np.ndarray:
+        """Up to ``count`` ids of one text from its ``first`` on; only the symbols that hold them are expanded."""
+        low = self.reached[self.starts[text]]
+        high = self.reached[-1] if text + 1 == len(self.starts) else self.reached[self.starts[text + 1]]
+        low = min(low + first, high)
+        high = high if count is None else min(low + count, high)
+        begin, end = np.searchsorted(self.reached, low, side="right") - 1, np.searchsorted(self.reached, high)
+        ids = unfold(self.symbols[begin:end], self.rules, self.first_symbol)
+        return ids[low - self.reached[begin] :][: high - low]
+
+
+def read_texts(
+    spark: SparkSession, path: str, key: str, wanted: Sequence, first: int = 0, count: int | None = None
+) -> DataFrame:
+    """Read a few texts out of token files: ``key`` and ``ids`` (little-endian) of those whose key is ``wanted``.
+
+    With ``first`` and ``count``, only that stretch of each text's ids. The other texts of a block stay
+    compressed. A key that several texts share gives a row for each, an unknown one gives none.
+    """
+    files = spark.read.parquet(path)
+    sought = set(wanted)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+            block = Block.of(row)
+            own = [n for n, name in enumerate(block.keys.to_pylist()) if name in sought]
+            ids = [block.ids(n, first, count).astype("<u4").tobytes() for n in own]
+            yield pa.RecordBatch.from_arrays([block.keys.take(pa.array(own, pa.int64())), pa.array(ids, pa.binary())], ["key", "ids"])
+
+    kind = files.schema["keys"].dataType.elementType.simpleString()
+    held = files.where(F.exists("keys", lambda name: name.isin(*sought)) if sought else F.lit(False))
+    return held.mapInArrow(decode, f"key {kind}, ids binary").withColumnRenamed("key", key)
+
+
 def read_token_files(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read token files back: ``key``, ``start`` (ids of all texts before), ``n_tokens`` and ``ids`` (little-endian)."""
     files = spark.read.parquet(path)
@@ -172,24 +247,17 @@ def read_token_files(spark: SparkSession, path: str, key: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-            value = {name: row.column(name)[0] for name in row.schema.names}
-            first = value["first_symbol"].as_py()
-            rules = np.frombuffer(value["rules"].as_buffer(), "<u4").reshape(-1, 2)
-            width = "<u2" if first + len(rules) <= NARROW else "<u4"
-            symbols = np.frombuffer(value["symbols"].as_buffer(), width)
-            starts = np.frombuffer(value["text_starts"].as_buffer(), "<u4").astype(np.int64)
-            sizes = np.concatenate([np.ones(first, np.int64), np.frombuffer(value["rule_lengths"].as_buffer(), "<u4")])
-            reached = np.concatenate([[0], np.cumsum(sizes[symbols])])
-            lengths = np.diff(np.append(reached[starts], reached[-1]))
-            data = expand(symbols, expansions(rules, first), first).astype("<u4")
-            begin = reached[starts]
-            base = before[value["part"].as_py()] + value["ids_before"].as_py()
+            block = Block.of(row)
+            data = expand(block.symbols, expansions(block.rules, block.first_symbol), block.first_symbol).astype("<u4")
+            begin = block.reached[block.starts]
+            lengths = np.diff(np.append(begin, block.reached[-1]))
+            base = before[row.column("part")[0].as_py()] + row.column("ids_before")[0].as_py()
             step = 2000
-            for at in range(0, len(starts), step):
+            for at in range(0, len(begin), step):
                 own = slice(at, at + step)
                 ids = [data[a : a + n].tobytes() for a, n in zip(begin[own], lengths[own], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [value["keys"].values.slice(at, step), pa.array(begin[own] + base), pa.array(lengths[own]), pa.array(ids, pa.binary())],
+                    [block.keys.slice(at, step), pa.array(begin[own] + base), pa.array(lengths[own]), pa.array(ids, pa.binary())],
                     ["key", "start", "n_tokens", "ids"],
                 )
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tabfit.llm.chats import canonical_turns, format_turns, formatted_conversations, read_turns
-from tabfit.llm.grammar import compress, expand, expansions, read_token_files, write_token_files
+from tabfit.llm.grammar import compress, expand, expansions, read_texts, read_token_files, unfold, write_token_files
 from tabfit.llm.neighbours import nearest
 from tabfit.llm.packing import pack_documents, plan_packing
 from tabfit.llm.tokens import encoder, tokenizer_file
@@ -49,6 +49,29 @@ def test_token_files_read_back(spark, tokenizer, workdir):
     assert Counter((r.doc_id, bytes(r.ids)) for r in got) == want
 
 
+def test_texts_are_read_without_the_rest_of_their_block(spark, tokenizer, workdir):
+    docs = [(n, text) for n, text in enumerate(TEXTS)] + [(4, "again")]
+    path = workdir + "/files"
+    write_token_files(spark.createDataFrame(docs, "doc_id long, text string"), path, "doc_id", "text", tokenizer, 2)
+    want = {key: np.array([*plain_ids(tokenizer, text), 2]) for key, text in docs[:-1]}
+    for first, count in ((0, None), (3, 5), (1, 0), (2000, 900), (10**6, 1)):
+        stop = None if count is None else first + count
+        got = read_texts(spark, path, "doc_id", [3, 4, 7, 99], first, count).collect()
+        assert len(got) == 4
+        assert {(r.doc_id, bytes(r.ids)) for r in got} >= {(k, want[k][first:stop].astype("<u4").tobytes()) for k in (3, 7)}
+
+
+def test_grammar_of_a_wide_vocabulary():
+    rng = np.random.default_rng(2)
+    words = rng.integers(0, 100_000, (500, 4))
+    ids = words[rng.integers(0, 500, 20_000)].ravel().astype("<u4")
+    starts = np.arange(0, len(ids), 90)
+    symbols, at, rules = compress(ids, starts, 100_000)
+    assert len(symbols) < 0.4 * len(ids) and rules.max() >= 100_000
+    assert np.array_equal(expand(symbols, expansions(rules, 100_000), 100_000), ids)
+    assert np.array_equal(unfold(symbols[at[5] : at[6]], rules, 100_000), ids[450:540])
+
+
 def test_grammar_expands_to_its_input():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(0, 9, 5000), np.zeros(999, int), np.array([], int), np.array([3])):
