@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-A first transducer maps words to marks: insults, threats, targets (people
-addressed or spoken of), negations and verbs of reporting. A second one reads
-the marks of a clause and moves between states, so an insult is told apart
-when it is aimed at somebody, negated, or only reported. A text is scored by
-what its clauses matched, not by isolated words. The insult entries (word
-stems) and all weights are learned from labelled texts.
+One transducer maps words to marks: insults, threats, targets (people addressed
+or spoken of), negations and verbs of reporting. Three small machines watch the
+marks of a clause, one each for a target, a negation and reported speech.
+Composed, they tell an insult that is aimed at somebody from one that is
+negated or only reported. A text is scored by what its clauses matched, not by
+isolated words. The insult entries (word stems) and all weights are learned
+from labelled texts.
 """
 
 from __future__ import annotations
@@ -22,61 +23,61 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm.batches import held_out, sampled
+from tabfit.llm.batches import held_out, sampled, slices
+from tabfit.llm.transducers import Composed, Lexicon, Machine, either, joined
 from tabfit.sources import read_table
 
-TOKEN = re.compile(r"\w+|[.!?;\n]")
-#: Characters that end a clause.
-CLAUSE_END = frozenset(".!?;\n")
+WORD = re.compile(r"\w+")
+CLAUSE_END = re.compile(r"[.!?;\n]+")
 #: Lengths of the word beginnings tried as insult entries, longest first.
 STEMS = (7, 6, 5, 4)
 #: Marks of function words, in English, German, French and Spanish.
 WORDS = {
-    "threat": "kill hurt destroy burn shoot die töten vernichten sterben tuer détruire mourir matar destruir morir",
     "target": "you your he she they them him her du dich ihr sie er tu toi vous il elle ils tú usted él ella ellos",
     "negation": "not no never neither nicht kein keine nie pas jamais aucun nunca jamás ningún",
     "report": "said says say told wrote called quoted sagte schrieb nannte dit disait écrit appelé dijo escribió llamó",
 }
-MARKS = {word: mark for mark, words in WORDS.items() for word in words.split()}
-
-#: The clause transducer: from a state, a mark leads to a state. Marks without an arc keep the state.
-ARCS = {
-    ("plain", "target"): "aimed",
-    ("plain", "negation"): "negated",
-    ("plain", "report"): "reported",
-    ("aimed", "negation"): "negated",
-    ("aimed", "report"): "reported",
-    ("negated", "report"): "reported",
-}
-STATES = ("plain", "aimed", "negated", "reported")
+#: Stems of threats in the same languages, and the endings that inflect them.
+THREATS = "kill hurt destroy burn shoot die dying töt vernicht sterb stirb tue tué détrui mour meur mata destru mor muer"
+ENDINGS = frozenset(
+    " s d ed ing er e en et est te ten t st r re ez ent ons ons is it ra ras ir ir é ée és r ré ré an as a o ar ir emos irá ás".split(" ")
+)
+FUNCTION_WORDS = Lexicon({word: (mark, 1.0) for mark, words in WORDS.items() for word in words.split()}, frozenset([""]))
+THREAT_WORDS = Lexicon({stem: ("threat", 1.0) for stem in THREATS.split()}, ENDINGS)
+
+#: What has come before in the clause: somebody to aim at, a negation, a verb of reporting.
+CLAUSE = joined(
+    Machine("plain", {("plain", "target"): "aimed"}),
+    Machine("plain", {("plain", "negation"): "negated"}),
+    Machine("plain", {("plain", "report"): "reported"}),
+)
+STATES = CLAUSE.states
+AIMED = [n for n, state in enumerate(STATES) if state.startswith("aimed")]
 #: What is counted for a text: insult weight and threats by state, the strongest insult, matched clauses.
 FEATURES = 2 * len(STATES) + 2
 
 
-def clause_features(text: str, insults: dict[str, float]) -> list[float]:
-    """Run the composed transducers over ``text`` and return what its clauses matched."""
+def grammar(insults: dict[str, float]) -> Composed:
+    """The clause grammar with these insult stems, which any ending may follow."""
+    stems = Lexicon({stem: ("insult", weight) for stem, weight in insults.items()}, None, STEMS[-1])
+    return Composed(either(stems, FUNCTION_WORDS, THREAT_WORDS), CLAUSE)
+
+
+def clause_features(text: str, clauses: Composed) -> list[float]:
+    """Run the composed transducers over every clause of ``text`` and return what they matched."""
     out = [0.0] * FEATURES
-    state, matched = "plain", False
-    for token in TOKEN.findall(text.lower()):
-        if token in CLAUSE_END:
-            out[-1] += matched
-            state, matched = "plain", False
-            continue
-        if len(token) >= STEMS[-1]:
-            weight = next((insults[token[:n]] for n in STEMS if token[:n] in insults), 0.0)
-            if weight:
-                out[STATES.index(state)] += weight
+    for clause in CLAUSE_END.split(text.lower()):
+        matched = False
+        for state, mark, weight in clauses.run(WORD.findall(clause)):
+            if mark == "insult":
+                out[state] += weight
                 out[-2] = max(out[-2], weight)
                 matched = True
-                continue
-        mark = MARKS.get(token)
-        if mark == "threat":
-            # a threat counts on its own only when it is aimed at somebody
-            out[len(STATES) + STATES.index(state)] += 1.0
-            matched = matched or state == "aimed"
-        elif mark:
-            state = ARCS.get((state, mark), state)
-    out[-1] += matched
+            elif mark == "threat":
+                # a threat matches a clause on its own only when it is aimed at somebody
+                out[len(STATES) + state] += weight
+                matched = matched or state in AIMED
+        out[-1] += matched
     return [*np.log1p(out[:-2]).tolist(), out[-2], float(np.log1p(out[-1]))]
 
 
@@ -96,7 +97,7 @@ def _learn_insults(rows: DataFrame, least_texts: int, least_weight: float) -> di
         seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = {w for w in TOKEN.findall(text.lower()) if len(w) >= STEMS[-1]}
+                words = {w for w in WORD.findall(text.lower()) if len(w) >= STEMS[-1]}
                 for stem in {w[:n] for w in words for n in STEMS}:
                     seen[stem][toxic] += 1
         if seen:
@@ -139,8 +140,8 @@ def fit_toxicity(
     sample = (
         sampled(known, key, sample_rows)
         .select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"), mark.alias("mark"))
-        .dropDuplicates(["mark", "toxic"])
-        .select("text", "toxic")
+        .groupBy("mark", "toxic")
+        .agg(F.min("text").alias("text"))  # whichever copy stays, it is the same one every time
         .persist()
     )
     try:
@@ -163,10 +164,11 @@ def _features(rows: DataFrame, insults: dict[str, float], key: str, kind: str) -
     shared = rows.sparkSession.sparkContext.broadcast(insults)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [clause_features(text.as_py() or "", shared.value) for text in batch.column("text")]
+        clauses = grammar(shared.value)
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            found = [clause_features(text.as_py() or "", clauses) for text in part.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(found, pa.list_(pa.float64()))], ["key", "features"]
+                [part.column("key"), pa.array(found, pa.list_(pa.float64()))], ["key", "features"]
             )
 
     columns = rows.select(F.col(key).alias("key"), F.col("text"))

@@ -19,7 +19,8 @@ from tabfit.llm.languages import fit_languages, label_languages
 from tabfit.llm.leaks import _blocks, _passages, common_words, find_leaks
 from tabfit.llm.shards import balanced_shards
 from tabfit.llm.suffixes import SUFFIX, _anchored, leading_words, multikey_order, remove_repeats
-from tabfit.llm.toxicity import clause_features, fit_toxicity, score_toxicity
+from tabfit.llm.toxicity import STATES, clause_features, fit_toxicity, grammar, score_toxicity
+from tabfit.llm.transducers import Machine, joined
 
 #: Columns whose names operators use themselves; they must not get in the way.
 EXTRA = "bits long, size int, doc string, shard int"
@@ -225,10 +226,43 @@ def test_texts_that_share_common_words_all_count(spark):
 
 
 def test_clause_grammar_tells_states_apart():
-    insults = {"zzor": 2.0}
-    aimed, negated, reported = (clause_features(t, insults)[:4] for t in ("you zzorg", "you not zzorg", "he said zzorg"))
-    assert [np.argmax(f) for f in (aimed, negated, reported)] == [1, 2, 3]
-    assert clause_features("he said. zzorg", insults)[0] > 0
+    # the insult is made up for the test
+    clauses = grammar({"zzor": 2.0})
+    texts = {"zzorg": "", "you zzorg": "aimed", "you not zzorg": "aimed negated", "he said you zzorg": "aimed reported", "said. zzorg": ""}
+    for text, watched in texts.items():
+        found = clause_features(text, clauses)
+        assert {*STATES[int(np.argmax(found[: len(STATES)]))].split("+")} - {"plain"} == {*watched.split()}
+
+
+def test_threats_match_in_all_their_forms():
+    clauses = grammar({})
+    for word in ("kill", "kills", "killed", "killing", "tötet", "vernichten", "mataré", "détruire"):
+        assert sum(clause_features(f"you {word}", clauses)[len(STATES) : -2]) > 0, word
+    assert not any(clause_features("your skills, a killjoy and the dice", clauses))
+
+
+def test_composed_machines_do_what_each_does_alone():
+    rng = random.Random(17)
+    machines = [Machine("0", {("0", "a"): "1", ("1", "b"): "0"}), Machine("x", {("x", "b"): "y", ("y", "c"): "z"})]
+    whole = joined(*machines)
+    states, together = [m.start for m in machines], whole.start
+    for sign in rng.choices("abcd", k=500):
+        states = [m.arcs.get((state, sign), state) for m, state in zip(machines, states, strict=True)]
+        together = whole.arcs.get((together, sign), together)
+        assert together == "+".join(states)
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    # the insult is made up for the test
+    rng = random.Random(18)
+    made = [(n, prose(rng, 30) + (" you zzorgling. " if n % 4 == 0 else " "), int(n % 4 == 0)) for n in range(200)]
+    made += [(500 + n, made[n % 8][1] + "again" * (n % 3), made[n % 8][2]) for n in range(60)]
+    scores = []
+    for parts in (1, 7):
+        rows = spark.createDataFrame(made, "doc_id long, text string, toxic int").repartition(parts)
+        model = fit_toxicity(rows, "text", "toxic", "doc_id")
+        scores.append({r.doc_id: r.score for r in score_toxicity(rows, model, "doc_id", "text").collect()})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
 
 
 def test_leaks_and_paraphrases_are_found(spark):
