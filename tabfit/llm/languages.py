@@ -37,7 +37,7 @@ NUMBER = np.uint16
 #: White space put after every text, so that its last letters are scored without those of the next one.
 APART = "   "
 #: Bytes of text labelled at a time.
-PART = 1 << 20
+PART = 4 << 20
 UNDETERMINED = "und"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
