@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,6 +19,8 @@ from tabfit.session import stored
 from tabfit.sources import read_table
 
 PLACES = 1 << 63
+#: Bytes of text that one task numbers, about.
+PART_BYTES = 128 << 20
 
 
 def _below(measured: DataFrame, probes: np.ndarray) -> np.ndarray:
@@ -71,6 +73,18 @@ def splitters(measured: DataFrame, shards: int, tolerance: float = 0.001, probes
                     high[at], over[at] = place, bytes_
 
 
+def _range_of(place: Column, borders: list[int]) -> Column:
+    """Number of the last of the sorted ``borders`` that is not above ``place``, found by halving them."""
+
+    def search(first: int, end: int) -> Column:
+        if end - first == 1:
+            return F.lit(first)
+        middle = (first + end) // 2
+        return F.when(place < borders[middle], search(first, middle)).otherwise(search(middle, end))
+
+    return search(0, len(borders))
+
+
 def balanced_shards(docs: DataFrame, key: str, text: str, shards: int = 16, tolerance: float = 0.001) -> DataFrame:
     """Deal all rows into ``shards`` shards whose sizes are nearly equal.
 
@@ -89,18 +103,22 @@ def balanced_shards(docs: DataFrame, key: str, text: str, shards: int = 16, tole
     measured = stored(placed.select("place", "size"), "sizes")
     borders = [0, *splitters(measured, shards, tolerance), PLACES]
     # each shard is numbered in several even parts, as places are spread evenly
-    each = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
-    starts = [a + (b - a) * n // each for a, b in zip(borders, borders[1:], strict=False) for n in range(each)]
-    before = _below(measured, np.array(starts, np.int64))[:, 1].tolist()
-    parts = spark.createDataFrame(
-        [(n, n // each, before[n] - before[n - n % each]) for n in range(len(starts))],
-        "part int, shard int, first long",
-    )
-    border = F.array(*[F.lit(b).cast("long") for b in starts])
-    dealt = placed.withColumn("part", F.size(F.filter(border, lambda b: b <= F.col("place"))) - 1)
+    total = measured.agg(F.sum("size")).first()[0] or 0
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES)
+    each = max(-(-wanted // shards), 2)
+    steps = [(b - a) // each + 1 for a, b in zip(borders, borders[1:], strict=False)]
+    starts = [min(borders[n] + steps[n] * k, borders[n + 1], PLACES - 1) for n in range(shards) for k in range(each)]
+    before = _below(measured, np.array(starts, np.int64))[:, 1]
+    part = np.arange(len(starts), dtype=np.int32)
+    parts = spark.createDataFrame(pa.table({"part": part, "first": before - before[part - part % each]}))
+
+    first, step = (F.array(*[F.lit(n).cast("long") for n in of]) for of in (borders[:-1], steps))
+    dealt = placed.withColumn("shard", _range_of(F.col("place"), borders[:-1])).select(
+        "*", first[F.col("shard")].alias("low"), step[F.col("shard")].alias("step")
+    ).select("row", "place", "size", "shard", F.expr(f"int(shard * {each} + (place - low) div step)").alias("part"))
     order = Window.partitionBy("part").orderBy("place", F.col("row")[key])
-    numbered = dealt.withColumn("slot", F.row_number().over(order) - 1)
-    return numbered.join(F.broadcast(parts), "part").select("row", "size", "shard", (F.col("slot") + F.col("first")).alias("slot"))
+    numbered = dealt.repartitionById(len(starts), "part").withColumn("slot", F.row_number().over(order) - 1)
+    return numbered.join(F.broadcast(parts), "part", "left").select("row", "size", "shard", (F.col("slot") + F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
