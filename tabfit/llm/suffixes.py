@@ -34,7 +34,9 @@ GRAM = 8
 #: Starts that an unsettled part of an anchor's range holds at most, from pass to pass.
 PARTS = (16, 1)
 BLOCK = 1 << 18
-SUFFIX = "head binary, tail long, doc long, at int, width short, reach short"
+#: Suffixes that one task sorts, about.
+RANGE_ROWS = 1_000_000
+SUFFIX = "head binary, tail long, doc binary, at int, width short, reach short"
 
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -130,10 +132,10 @@ def _anchored(match: int):
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", BLOCK)):
             data, ends = utf8(part.column("text"))
-            docs = part.column("doc").to_numpy()
+            docs = part.column("doc")
             for head, tail, low, width, reach in ranges(data, ends):
                 owner = np.searchsorted(ends, low, side="right") - 1
-                yield _suffix_rows(head, tail, docs[owner], low - ends[owner], width, reach)
+                yield _suffix_rows(head, tail, docs.take(pa.array(owner)), low - ends[owner], width, reach)
 
     return suffixes
 
@@ -142,9 +144,9 @@ def _suffix_rows(head, tail, doc, at, width, reach) -> pa.RecordBatch:
     """One row per suffix: sort keys, text, first start, starts after it, distance to the anchor."""
     ends = np.arange(len(head) + 1, dtype=np.int32) * head.shape[1]
     heads = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(head))])
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16())
-    columns = [pa.array(c, kind) for c, kind in zip((tail, doc, at, width, reach), kinds, strict=True)]
-    return pa.RecordBatch.from_arrays([heads, *columns], ["head", "tail", "doc", "at", "width", "reach"])
+    kinds = (pa.int32(), pa.int16(), pa.int16())
+    places = [pa.array(c, kind) for c, kind in zip((at, width, reach), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays([heads, pa.array(tail), doc, *places], ["head", "tail", "doc", "at", "width", "reach"])
 
 
 def leading_words(heads: pa.ChunkedArray) -> list[np.ndarray]:
@@ -187,10 +189,13 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows.combine_chunks().to_batches(max_chunksize=100_000)
 
 
-def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
-    """Suffixes that equal another one: ``doc``, ``at``, ``width``, ``reach``, ``state`` and ``open``."""
+def repeated_suffixes(suffixes: DataFrame, expected: int) -> DataFrame:
+    """Suffixes that equal another one: ``doc``, ``at``, ``width``, ``reach``, ``state`` and ``open``.
+
+    ``expected`` is about how many suffixes there are; the number of ranges grows with it.
+    """
     spark = suffixes.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), expected // RANGE_ROWS)
     # the text and place break ties, so many equal suffixes spread over several ranges
     dealt = suffixes.repartitionByRange(ranges, "head", "tail", "doc", "at")
     found = stored(dealt.mapInArrow(_compared, SUFFIX + ", state byte, open boolean, edge boolean"), "suffixes")
@@ -216,7 +221,7 @@ def _surroundings(match: int):
                 view = memoryview(data)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([doc.as_py()] * len(at), pa.int64()),
+                        pa.array([doc.as_py()] * len(at), pa.binary()),
                         places.field("at"), places.field("width"), places.field("reach"),
                         pa.array([bytes(view[a : a + w + match]) for a, w in zip(at, width, strict=True)], pa.binary()),
                     ],
@@ -232,7 +237,7 @@ def _divided(match: int, size: int):
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "bytes", BLOCK)):
             data, ends = utf8(part.column("bytes"))
-            doc, at, width, reach = (part.column(c).to_numpy().astype(np.int64) for c in ("doc", "at", "width", "reach"))
+            at, width, reach = (part.column(c).to_numpy().astype(np.int64) for c in ("at", "width", "reach"))
             digests = Digests(data)
             # a part holds the starts whose distance to the anchor is size * k to size * (k + 1) - 1
             near, far = (reach - width) // size, reach // size
@@ -243,7 +248,8 @@ def _divided(match: int, size: int):
             low = np.maximum(anchor - size * (k + 1) + 1, ends[row])
             high = np.minimum(anchor - size * k, ends[row] + width[row])
             head, tail = digests.suffixes(anchor - size * k, match - size + 1, (low, high + match), anchor)
-            yield _suffix_rows(head, tail, doc[row], low - ends[row] + at[row], high - low, anchor - low)
+            doc = part.column("doc").take(pa.array(row))
+            yield _suffix_rows(head, tail, doc, low - ends[row] + at[row], high - low, anchor - low)
 
     return divide
 
@@ -251,19 +257,21 @@ def _divided(match: int, size: int):
 def repeated_ranges(texts: DataFrame, match: int) -> DataFrame:
     """Places (``doc``, ``at``, ``width``) where strings of ``match`` repeated bytes start.
 
-    ``texts`` has ``doc`` (long) and ``text`` (binary). Starts ``at`` to
+    ``texts`` has ``doc`` (binary) and ``text`` (binary). Starts ``at`` to
     ``at + width`` are all repeated.
     """
     if match < WINDOW + GRAM:
         raise ValueError(f"match must be at least {WINDOW + GRAM} bytes")
-    found = repeated_suffixes(texts.mapInArrow(_anchored(match), SUFFIX))
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    found = repeated_suffixes(texts.mapInArrow(_anchored(match), SUFFIX), 2 * total // WINDOW)
     settled = found.where("state = 2").select("doc", "at", "width")
     place = F.struct("at", "width", "reach")
     unclear = found.where("open").groupBy("doc").agg(F.collect_set(place).alias("parts"))
-    fields = "doc long, at int, width short, reach short, bytes binary"
+    fields = "doc binary, at int, width short, reach short, bytes binary"
     around = stored(texts.join(unclear, "doc").mapInArrow(_surroundings(match), fields), "surroundings")
     for size in PARTS:
-        found = repeated_suffixes(around.mapInArrow(_divided(match, size), SUFFIX))
+        parts = int(around.agg(F.sum(F.col("width") / size + 1)).first()[0] or 0)
+        found = repeated_suffixes(around.mapInArrow(_divided(match, size), SUFFIX), parts)
         settled = settled.union(found.where("state = 2").select("doc", "at", "width"))
         if size > 1:
             # cut each unclear part out of its anchor's surroundings
@@ -328,7 +336,9 @@ def remove_repeats(
     """
     row = F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("row")
     plain = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    texts = docs.select(F.xxhash64(key, text).alias("doc"), plain.alias("text"), row)
+    # equal digests mean equal texts; the key only spreads copies of a text over the tasks
+    doc = F.unhex(F.md5(F.concat(F.md5(plain), F.coalesce(F.col(key).cast("string"), F.lit(""))).cast("binary")))
+    texts = docs.select(doc.alias("doc"), plain.alias("text"), row)
     long = texts.where(F.length("text") >= match).select("doc", "text")
     places = repeated_ranges(long, match).groupBy("doc").agg(F.collect_set(F.struct("at", "width")).alias("places"))
     fields = docs.select(row).schema["row"].dataType.simpleString()

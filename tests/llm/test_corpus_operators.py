@@ -120,6 +120,14 @@ def test_repeats_match_brute_force(spark, texts):
     assert remove_repeats(table(spark, []), "doc_id", "text").count() == 0
 
 
+def test_repeats_do_not_depend_on_the_number_of_ranges(spark, texts, monkeypatch):
+    fields = ["row.doc_id", "n_removed", "n_spans", "kept"]
+    few = remove_repeats(table(spark, texts), "doc_id", "text").select(fields).collect()
+    monkeypatch.setattr("tabfit.llm.suffixes.RANGE_ROWS", 20)
+    many = remove_repeats(table(spark, texts), "doc_id", "text").select(fields).collect()
+    assert sorted(many, key=repr) == sorted(few, key=repr) and any(row.n_removed for row in few)
+
+
 def test_multikey_order_sorts_by_all_keys():
     rng = np.random.default_rng(0)
     keys = [rng.integers(0, 5, 500) for _ in range(3)]
@@ -132,7 +140,8 @@ def test_suffixes_are_in_byte_order_within_and_across_ranges(spark):
     rng = random.Random(16)
     shared = prose(rng, 40)
     docs = [(n, (prose(rng, 300) + shared * (n % 3)).encode()) for n in range(30)]
-    suffixes = spark.createDataFrame(docs, "doc long, text binary").mapInArrow(_anchored(200), SUFFIX)
+    named = [(str(n).encode(), text) for n, text in docs]
+    suffixes = spark.createDataFrame(named, "doc binary, text binary").mapInArrow(_anchored(200), SUFFIX)
 
     def ranked(batches):
         own = pa.Table.from_batches([batch for batch in batches if len(batch)])
@@ -146,7 +155,9 @@ def test_suffixes_are_in_byte_order_within_and_across_ranges(spark):
     assert all(any(head in text for text in texts.values()) for _, head in got[::50])
 
 
-def test_shards_are_even_and_slots_gapless(spark, texts):
+@pytest.mark.parametrize("part_bytes", [2_000, 128 << 20])
+def test_shards_are_even_and_slots_gapless(spark, texts, monkeypatch, part_bytes):
+    monkeypatch.setattr("tabfit.llm.shards.PART_BYTES", part_bytes)
     docs = [(key, text) for key, text in texts] + [(1000 + n, "copy of one text") for n in range(500)]
     got = balanced_shards(table(spark, docs), "doc_id", "text", shards=4).collect()
     assert sorted(r.size for r in got) == sorted(len((text or "").encode()) + 1 for _, text in docs)
