@@ -38,6 +38,8 @@ NUMBER = np.uint16
 APART = "   "
 #: Bytes of text labelled at a time.
 PART = 4 << 20
+#: Bytes whose n-grams are looked up at a time; the scores of each take many times its size.
+PIECE = 1 << 17
 UNDETERMINED = "und"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -107,7 +109,7 @@ def fit_languages(docs: DataFrame, text: str, lang: str, key: str, sample_rows:
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in set(names):
                 own = batch.filter(pa.array(names == name))
-                for part in slices(own, "text", PART):
+                for part in slices(own, "text", PIECE):
                     data, ends = utf8(part.column("text"))
                     inside = np.ones(len(data), bool)
                     inside[ends[1:, None] - np.arange(1, len(APART) + 1)] = False
@@ -140,11 +142,20 @@ def fit_languages(docs: DataFrame, text: str, lang: str, key: str, sample_rows:
 def _word_scores(model: LanguageModel, data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Score of each word (row) for each language (column), from the bytes up to the next word or the text's end."""
     borders = np.union1d(starts, ends[1:] - len(APART))
-    scores = np.add.reduceat(model.grams[_grams(data)], borders, axis=0)[np.searchsorted(borders, starts)]
-    script = np.maximum.reduceat(_scripts(data), starts)
+    scores = np.empty((len(borders), len(model.languages)), np.float32)
+    script = np.empty(len(borders), np.uint8)
+    cuts = np.unique(np.append(np.searchsorted(borders, np.arange(0, len(data), PIECE)), len(borders)))
+    for first, end in zip(cuts, cuts[1:], strict=False):
+        low, high = borders[first], borders[end] if end < len(borders) else len(data)
+        piece, at = data[low : high + 3], borders[first:end] - low
+        scores[first:end] = np.add.reduceat(model.grams[_grams(piece)[: high - low]], at, axis=0)
+        script[first:end] = np.maximum.reduceat(_scripts(piece)[: high - low], at)
+    word = np.searchsorted(borders, starts)
+    scores, script = scores[word], script[word]
     allowed = model.scripts[script]
     allowed |= ~allowed.any(axis=1, keepdims=True) | (script == 0)[:, None]
-    return np.where(allowed, scores, scores - 50)
+    scores[~allowed] -= 50
+    return scores
 
 
 def _best_path(scores: np.ndarray, ends: np.ndarray, penalty: float) -> np.ndarray:

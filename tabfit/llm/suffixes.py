@@ -155,7 +155,7 @@ def leading_words(heads: pa.ChunkedArray) -> list[np.ndarray]:
     size = int(ends[1])
     padded = np.zeros((len(heads), -(-size // 8) * 8), np.uint8)
     padded[:, :size] = data.reshape(-1, size)
-    return list(padded.view(">u8").astype(np.uint64).T.copy())
+    return list(padded.view(">u8").T.astype(np.uint64, order="C"))
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
