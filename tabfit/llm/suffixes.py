@@ -151,11 +151,15 @@ def _suffix_rows(head, tail, doc, at, width, reach) -> pa.RecordBatch:
 
 def leading_words(heads: pa.ChunkedArray) -> list[np.ndarray]:
     """Strings of equal length as columns of eight bytes each, whose numbers sort as the bytes do."""
-    data, ends = utf8(pa.concat_arrays(heads.chunks))
-    size = int(ends[1])
-    padded = np.zeros((len(heads), -(-size // 8) * 8), np.uint8)
-    padded[:, :size] = data.reshape(-1, size)
-    return list(padded.view(">u8").T.astype(np.uint64, order="C"))
+    size = len(heads[0].as_py())
+    words = np.empty((-(-size // 8), len(heads)), np.uint64)
+    done = 0
+    for chunk in heads.chunks:
+        padded = np.zeros((len(chunk), 8 * len(words)), np.uint8)
+        padded[:, :size] = utf8(chunk)[0].reshape(-1, size)
+        words[:, done : done + len(chunk)] = padded.view(">u8").T
+        done += len(chunk)
+    return list(words)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +174,14 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
     table = pa.Table.from_batches(held)
-    keys = [*leading_words(table["head"]), table["tail"].to_numpy()]
-    order = multikey_order(*keys)
-    *head, tail = (key[order] for key in keys)
-    shared = np.r_[False, np.all([word[1:] == word[:-1] for word in head], axis=0)]
-    whole = shared & np.r_[False, tail[1:] == tail[:-1]]
+    *head, tail = *leading_words(table["head"]), table["tail"].to_numpy()
+    order = multikey_order(*head, tail)
+    shared = np.ones(len(order), bool)
+    shared[0] = False
+    for word in head:
+        shared[1:] &= np.diff(word[order]) == 0
+    whole = shared.copy()
+    whole[1:] &= np.diff(tail[order]) == 0
     state = (shared | np.r_[shared[1:], False]).astype(np.int8) + (whole | np.r_[whole[1:], False])
     run = np.cumsum(~shared) - 1
     several = np.bincount(run, ~whole) > 1
@@ -290,9 +297,9 @@ def _removed(match: int, whole_characters: bool):
     """Task function: take the covered bytes out of each text."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, "text", BLOCK)):
             sizes, gone, runs, kept = [], [], [], []
-            for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
+            for text, places in zip(part.column("text"), part.column("places"), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 sizes.append(len(data))
                 if places.values is None or not len(places.values):
@@ -312,7 +319,7 @@ def _removed(match: int, whole_characters: bool):
                 kept.append(data[~covered].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()),
+                    part.column("row"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()),
                     pa.array(runs, pa.int64()), pa.array(kept, pa.binary()),
                 ],
                 ["row", "n_bytes", "n_removed", "n_spans", "kept"],
