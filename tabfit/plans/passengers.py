@@ -502,17 +502,22 @@ def missing_age_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     training rows where that group has none. Test rows always have their ages
     filled. Quality is null without training or test rows, and for the two
     policies that need ages if no training row has one.
+
+    The medians, one row per who and pclass, are computed once and sent to the
+    passengers: a shuffle would put everyone of equal who and pclass in one task.
     """
     others = [name for name in FOREST_FEATURES if name != "age"]
     df = _forest_frame(spark, base_dir).withColumn("age", F.when(~F.isnan("age"), F.col("age")))
     rows = []
-    with keyed_sides(df, all_present(df, others), KEY, 0.69, SEED, columns=ROW_COLUMNS + FOREST_FEATURES) as sides:
+    with (
+        keyed_sides(df, all_present(df, others), KEY, 0.69, SEED, columns=ROW_COLUMNS + FOREST_FEATURES) as sides,
+        cache_table(sides.train.groupBy("who", "pclass").agg(F.median("age").alias("usual_age"))) as medians,
+    ):
         overall = sides.train.agg(F.median("age")).first()[0]
-        medians = sides.train.groupBy("who", "pclass").agg(F.median("age").alias("usual_age"))
 
         def filled(side: DataFrame) -> DataFrame:
             age = F.coalesce("age", "usual_age", F.lit(overall).cast("double"))
-            return side.join(medians, ["who", "pclass"], "left").withColumn("age", age).drop("usual_age")
+            return side.join(F.broadcast(medians), ["who", "pclass"], "left").withColumn("age", age).drop("usual_age")
 
         test = filled(sides.test)
         policies = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tabfit.operators.models import fit_forest
 from tabfit.operators.splitting import training_side
 from tabfit.plans import biopsies, clustering, houses, orders, passengers
 from tabfit.plans.passengers import with_numeric_fare
@@ -91,6 +92,27 @@ def _filled_ages(table):
     return rows["age"].fillna(usual).fillna(rows["age"].median()).tolist()
 
 
+def test_filling_ages_leaves_passengers_in_their_partitions(spark, data_root, workdir, monkeypatch):
+    table = spark.read.parquet(f"{data_root}/sf0.001/passengers.parquet")
+    table.repartition(4, "passenger_id").write.parquet(workdir + "/passengers.parquet")
+    sizes = []
+
+    def fit(train):
+        sizes.append(train.select("features").rdd.glom().map(len).collect())
+        return fit_forest(train)
+
+    monkeypatch.setattr(passengers, "fit_forest", fit)
+    # large tables are beyond the size up to which Spark avoids a shuffle by itself
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        passengers.missing_age_policies(spark, workdir).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    _, omit, fill = sizes
+    assert fill == omit
+
+
 def test_two_clear_groups_are_chosen(spark, workdir):
     points = [(n, n % 2 * 100.0 + n % 7, 1.0 * (n % 5), None if n == 0 else 0.5 * (n % 3)) for n in range(90)]
     spark.createDataFrame(points, "point_id long, x double, y double, z double").write.parquet(workdir + "/points.parquet")
